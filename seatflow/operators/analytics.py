@@ -15,7 +15,7 @@ from datetime import date as _date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatflow.functions.numeric import exact_mean, mean_decimal, mean_even, mean_half_up, py_round
+from seatflow.functions.numeric import decimal_sum, exact_mean, mean_decimal, mean_even, mean_half_up, py_round
 from seatflow.functions.times import hours_between, instant_days_before, midnight_days_before, ts_lit
 from seatflow.plans.stored import STORED_TABLES_SQL as _S
 from seatflow.plans.stored import Stored, facts
@@ -259,7 +259,10 @@ def history_points(stored: Stored, n: int = 50) -> DataFrame:
     return (
         recent_history(stored, n)
         .groupBy("route_id", "seat_type")
-        .agg(F.count(F.lit(1)).cast("int").alias("history_points"), exact_mean("fare").alias("history_mean_fare"))
+        .agg(
+            F.count(F.lit(1)).cast("int").alias("history_points"),
+            (decimal_sum("fare").cast("double") / F.count(F.lit(1))).alias("history_mean_fare"),
+        )
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seatflow.operators import analytics as A
 from seatflow.operators import dimensions as D
 from seatflow.operators import ingest as I
+from seatflow.operators import pricing as P
 from seatflow.plans.stored import build_stored
 from seatflow.sources.inputs import read_inputs
 
@@ -189,3 +190,40 @@ def routes_ranked_30d(spark, data_dir, as_of=None, days=30):
 def booking_pace(spark, data_dir):
     """Seat sales between successive snapshots."""
     return A.booking_pace(_stored(spark, data_dir).occupancy)
+
+
+# ------------------------------------------------------------------ pricing
+
+
+def _requests(spark, data_dir):
+    return read_inputs(spark, data_dir).quote_requests
+
+
+def invalid_quote_requests(spark, data_dir):
+    """Quote requests that cannot be priced, with every reason."""
+    return P.invalid_quote_requests(_requests(spark, data_dir), _stored(spark, data_dir).routes)
+
+
+def quote_fares(spark, data_dir):
+    """The served quote for every valid request."""
+    return P.quote_fares(_requests(spark, data_dir), _stored(spark, data_dir))
+
+
+def record_quotes(spark, data_dir):
+    """Served quotes in the pricing-results layout, unrounded."""
+    return P.pricing_results(_requests(spark, data_dir), _stored(spark, data_dir))
+
+
+def suggest_fares(spark, data_dir):
+    """The model formula for every request on a stored route."""
+    return P.suggest_fares(_requests(spark, data_dir), _stored(spark, data_dir)).select(*P.MODEL_COLUMNS)
+
+
+def reprice_latest_snapshots(spark, data_dir, as_of=None):
+    """A model-formula fare for every schedule and seat type still to depart."""
+    return P.reprice_latest_snapshots(_stored(spark, data_dir, as_of), as_of)
+
+
+def formula_comparison(spark, data_dir):
+    """Quote formula against model formula on the same requests."""
+    return P.formula_comparison(_requests(spark, data_dir), _stored(spark, data_dir))

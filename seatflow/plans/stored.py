@@ -99,7 +99,7 @@ s_operators AS (
     AND coalesce(length(contact_email) <= 100, TRUE) AND coalesce(length(phone) <= 20, TRUE)
   QUALIFY row_number() OVER (PARTITION BY operator_id ORDER BY rn) = 1),
 sched_pos AS (
-  SELECT source_file, record_index, landed_at, schedule_id, route_id, operator_id,
+  SELECT source_file, record_index, timezone('UTC', landed_at) AS landed_at, schedule_id, route_id, operator_id,
          {sql_feed_time('departure_time')} AS departure_time,
          {sql_feed_time('arrival_time')} AS arrival_time,
          CASE WHEN regexp_full_match(date, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN TRY_CAST(date AS DATE) END AS date
@@ -115,7 +115,7 @@ s_schedules AS (
     AND operator_id IN (SELECT operator_id FROM s_operators)
   QUALIFY row_number() OVER (PARTITION BY schedule_id ORDER BY source_file, record_index) = 1),
 occ_pos AS (
-  SELECT source_file, record_index, landed_at, schedule_id, seat_type, total_seats,
+  SELECT source_file, record_index, timezone('UTC', landed_at) AS landed_at, schedule_id, seat_type, total_seats,
          occupied_seats AS raw_occupied_seats,
          CASE WHEN occupied_seats > total_seats THEN total_seats ELSE occupied_seats END AS occupied_seats,
          fare, {sql_feed_time('"timestamp"')} AS ts

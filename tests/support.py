@@ -36,6 +36,8 @@ def _norm(v):
         return float(v)
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
