@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from seatflow.operators import analytics as A
 from seatflow.operators import dimensions as D
 from seatflow.operators import ingest as I
+from seatflow.operators import lookups as L
+from seatflow.operators import merge as M
 from seatflow.operators import pricing as P
-from seatflow.plans.stored import build_stored
+from seatflow.operators import quality as Q
+from seatflow.operators import sketches as K
+from seatflow.plans.stored import build_stored, facts
 from seatflow.sources.inputs import read_inputs
 
 
@@ -227,3 +231,139 @@ def reprice_latest_snapshots(spark, data_dir, as_of=None):
 def formula_comparison(spark, data_dir):
     """Quote formula against model formula on the same requests."""
     return P.formula_comparison(_requests(spark, data_dir), _stored(spark, data_dir))
+
+
+# ------------------------------------------------------------------ quality
+
+
+def batch_quality_issues(spark, data_dir, as_of=None):
+    """One data-quality log row per failing batch rule."""
+    inputs = read_inputs(spark, data_dir)
+    return Q.batch_quality_issues(inputs.schedules, inputs.occupancy, as_of)
+
+
+def quality_issue_summary(spark, data_dir, as_of=None, days_back=7):
+    """Recent logged issues per type with a severity."""
+    stored = _stored(spark, data_dir, as_of)
+    return Q.quality_issue_summary(read_inputs(spark, data_dir).quality_log, stored.occupancy, as_of, days_back)
+
+
+def quality_report(spark, data_dir, as_of=None, days_back=7):
+    """One data-quality report over a recent window."""
+    stored = _stored(spark, data_dir, as_of)
+    return Q.quality_report(read_inputs(spark, data_dir).quality_log, stored.occupancy, as_of, days_back)
+
+
+def data_quality_metrics(spark, data_dir):
+    """Daily issue counts per type and their share of the day."""
+    return Q.data_quality_metrics(read_inputs(spark, data_dir).quality_log)
+
+
+def unresolved_issue_backlog(spark, data_dir, as_of=None):
+    """Issues still open at a point in time."""
+    return Q.unresolved_issue_backlog(read_inputs(spark, data_dir).quality_log, as_of)
+
+
+def issue_resolution_times(spark, data_dir):
+    """How long issues take to resolve, per type."""
+    return Q.issue_resolution_times(read_inputs(spark, data_dir).quality_log)
+
+
+def file_quality_scorecard(spark, data_dir, as_of=None):
+    """Per occupancy feed file: records read, repeated, stored and rejected."""
+    raw = read_inputs(spark, data_dir).occupancy
+    return Q.file_quality_scorecard(raw, _occupancy_ingest(spark, data_dir, as_of).tagged)
+
+
+def late_arrivals(spark, data_dir, lateness_hours=48):
+    """Occupancy files carrying snapshots that landed late."""
+    return Q.late_arrivals(read_inputs(spark, data_dir).occupancy, lateness_hours)
+
+
+def duplicate_deliveries(spark, data_dir):
+    """Feed files with records delivered more than once."""
+    inputs = read_inputs(spark, data_dir)
+    return Q.duplicate_deliveries(inputs.schedules, inputs.occupancy)
+
+
+def republished_schedules(spark, data_dir):
+    """Schedules sent in more than one file."""
+    return Q.republished_schedules(read_inputs(spark, data_dir).schedules)
+
+
+def occupancy_before_schedule(spark, data_dir, as_of=None):
+    """Stored snapshots whose schedule landed after them."""
+    return Q.occupancy_before_schedule(_stored(spark, data_dir, as_of))
+
+
+def orphan_records(spark, data_dir, as_of=None):
+    """Feed records whose foreign keys point to no stored parent."""
+    inputs = read_inputs(spark, data_dir)
+    return Q.orphan_records(inputs.schedules, inputs.occupancy, _stored(spark, data_dir, as_of))
+
+
+def quality_dimension_scores(spark, data_dir, as_of=None):
+    """Completeness, accuracy, consistency, timeliness and outlier scores."""
+    inputs = read_inputs(spark, data_dir)
+    return Q.quality_dimension_scores(inputs.schedules, inputs.occupancy, inputs.quality_log, _stored(spark, data_dir, as_of))
+
+
+# ------------------------------------------------------------------ lookups and merges
+
+
+def route_by_id(spark, data_dir, route_ids=(1001, 1002, 99999)):
+    """Stored routes looked up by id."""
+    return L.route_by_id(_stored(spark, data_dir).routes, route_ids)
+
+
+def active_operators(spark, data_dir, skip=0, limit=100):
+    """One page of active stored operators."""
+    return L.active_operators(_stored(spark, data_dir).operators, skip, limit)
+
+
+def route_listing(spark, data_dir, page=1, size=100):
+    """One page of stored routes with the page count."""
+    return L.route_listing(_stored(spark, data_dir).routes, page, size)
+
+
+def schedules_for_route(spark, data_dir, route_id=1001, date="2024-05-29", skip=0, limit=100):
+    """Active schedules of one route on one service date."""
+    return L.schedules_for_route(_stored(spark, data_dir), route_id, date, skip, limit)
+
+
+def schedule_with_occupancy(spark, data_dir, schedule_id=None):
+    """Each stored schedule with its snapshots nested in time order."""
+    return L.schedule_with_occupancy(_stored(spark, data_dir), schedule_id)
+
+
+def schedule_occupancy_summary(spark, data_dir):
+    """The flat schedule-occupancy view."""
+    return L.schedule_occupancy_summary(_stored(spark, data_dir))
+
+
+def upsert_routes(spark, data_dir, as_of=None):
+    """The routes snapshot after applying route change requests."""
+    return M.upsert_routes(_stored(spark, data_dir, as_of).routes, read_inputs(spark, data_dir).route_changes)
+
+
+def upsert_operators(spark, data_dir, as_of=None):
+    """The operators snapshot after applying operator change requests."""
+    return M.upsert_operators(_stored(spark, data_dir, as_of).operators, read_inputs(spark, data_dir).operator_changes)
+
+
+# ------------------------------------------------------------------ sketches
+
+
+def approx_distinct_schedules_by_route(spark, data_dir):
+    """Estimated distinct schedules with snapshots per route."""
+    return K.approx_distinct_schedules_by_route(facts(_stored(spark, data_dir)))
+
+
+def approx_fare_quantiles(spark, data_dir):
+    """Approximate median and 95th-percentile fares."""
+    return K.approx_fare_quantiles(facts(_stored(spark, data_dir)))
+
+
+def heavy_hitter_schedules(spark, data_dir):
+    """Schedules dominating the raw occupancy feed."""
+    return K.heavy_hitter_schedules(read_inputs(spark, data_dir).occupancy)
