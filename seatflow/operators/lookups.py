@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatflow.operators.analytics import check_date
+from seatflow.plans.stored import STORED_TABLES_SQL as _S
 from seatflow.plans.stored import Stored
 
 
@@ -186,3 +187,54 @@ def schedule_occupancy_summary(stored: Stored) -> DataFrame:
     ]:
         without = without.withColumn(name, F.lit(None).cast(dtype))
     return with_snaps.select(*SUMMARY_COLUMNS).unionByName(without.select(*SUMMARY_COLUMNS))
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements of the default calls above over the raw tables as views.
+
+ROUTE_BY_ID_SQL = f"""WITH {_S}
+SELECT route_id, origin, destination, distance_km, created_at, updated_at FROM s_routes
+WHERE route_id IN (1001, 1002, 99999)"""
+
+ACTIVE_OPERATORS_SQL = f"""WITH {_S}
+SELECT operator_id, name, contact_email, contact_phone, is_active, created_at, updated_at
+FROM s_operators WHERE is_active ORDER BY operator_id LIMIT 100 OFFSET 0"""
+
+ROUTE_LISTING_SQL = f"""WITH {_S}
+SELECT route_id, origin, destination, distance_km, (SELECT count(*) FROM s_routes) AS total,
+       CAST(ceil((SELECT count(*) FROM s_routes) / 100) AS BIGINT) AS pages
+FROM s_routes ORDER BY route_id LIMIT 100 OFFSET 0"""
+
+SCHEDULES_FOR_ROUTE_SQL = f"""WITH {_S}
+SELECT s.schedule_id, s.departure_time, s.arrival_time, s.date,
+       struct_pack(route_id := r.route_id, origin := r.origin, destination := r.destination,
+                   distance_km := r.distance_km) AS route,
+       CASE WHEN o.operator_id IS NOT NULL THEN
+         struct_pack(operator_id := o.operator_id, name := o.name, contact_email := o.contact_email,
+                     contact_phone := o.contact_phone, is_active := o.is_active) END AS operator
+FROM s_schedules s LEFT JOIN s_routes r USING (route_id) LEFT JOIN s_operators o USING (operator_id)
+WHERE s.is_active AND s.route_id = 1001 AND s.date = DATE '2024-05-29'
+ORDER BY s.schedule_id LIMIT 100 OFFSET 0"""
+
+SCHEDULE_WITH_OCCUPANCY_SQL = f"""WITH {_S},
+snaps AS (SELECT schedule_id,
+                 list(struct_pack(seat_type := seat_type, total_seats := total_seats, occupied_seats := occupied_seats,
+                                  fare := fare, occupancy_rate := occupancy_rate, "timestamp" := "timestamp")
+                      ORDER BY "timestamp", source_file, record_index) AS seat_occupancy
+          FROM s_occupancy GROUP BY schedule_id)
+SELECT s.schedule_id, s.route_id, s.operator_id, s.departure_time, s.arrival_time, s.date,
+       CASE WHEN r.route_id IS NOT NULL THEN struct_pack(route_id := r.route_id, origin := r.origin,
+            destination := r.destination, distance_km := r.distance_km) END AS route,
+       CASE WHEN o.operator_id IS NOT NULL THEN struct_pack(operator_id := o.operator_id, name := o.name,
+            is_active := o.is_active) END AS operator,
+       coalesce(n.seat_occupancy, []) AS seat_occupancy
+FROM s_schedules s LEFT JOIN s_routes r ON r.route_id = s.route_id
+LEFT JOIN s_operators o ON o.operator_id = s.operator_id LEFT JOIN snaps n ON n.schedule_id = s.schedule_id"""
+
+SCHEDULE_OCCUPANCY_SUMMARY_SQL = f"""WITH {_S}
+SELECT s.schedule_id, s.route_id, s.operator_id, s.departure_time, s.arrival_time, s.date, r.origin, r.destination,
+       r.distance_km, o.name AS operator_name, c.seat_type, c.total_seats, c.occupied_seats, c.occupancy_rate, c.fare,
+       c."timestamp" AS occupancy_timestamp
+FROM s_schedules s JOIN s_routes r ON r.route_id = s.route_id JOIN s_operators o ON o.operator_id = s.operator_id
+LEFT JOIN s_occupancy c ON c.schedule_id = s.schedule_id
+WHERE s.is_active AND o.is_active"""

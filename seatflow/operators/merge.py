@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatflow.operators.rules import bad_name, not_positive, text_length_over
+from seatflow.plans.stored_sql import STORED_TABLES_SQL
 
 
 def insert_if_absent(incoming: DataFrame, current: DataFrame | None, key: str | list[str]) -> DataFrame:
@@ -139,3 +140,54 @@ def upsert_operators(current: DataFrame, changes: DataFrame) -> DataFrame:
         F.col("last.changed_at").alias("updated_at"),
     )
     return updated.unionByName(inserted)
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements of both upserts applied to the stored tables as of the
+# default load time, over the raw tables as views.
+
+
+def _upsert_routes_sql() -> str:
+    return f"""WITH {STORED_TABLES_SQL},
+valid AS (SELECT seq, origin, destination, distance_km, timezone('UTC', changed_at) AS changed_at FROM route_changes
+          WHERE length(origin) BETWEEN 1 AND 100 AND length(destination) BETWEEN 1 AND 100
+            AND distance_km IS NOT NULL AND NOT isnan(distance_km) AND distance_km > 0),
+per_key AS (SELECT origin, destination, min(seq) AS first_seq, arg_max(distance_km, seq) AS dist,
+                   arg_max(changed_at, seq) AS last_at, arg_min(changed_at, seq) AS first_at, count(*) AS n
+            FROM valid GROUP BY origin, destination),
+target AS (SELECT origin, destination, min(route_id) AS tid FROM s_routes GROUP BY origin, destination),
+matched AS (SELECT t.tid, p.dist, p.last_at FROM per_key p JOIN target t USING (origin, destination))
+SELECT r.route_id, r.origin, r.destination, coalesce(m.dist, r.distance_km) AS distance_km, r.created_at,
+       CASE WHEN m.tid IS NOT NULL THEN m.last_at ELSE r.updated_at END AS updated_at
+FROM s_routes r LEFT JOIN matched m ON m.tid = r.route_id
+UNION ALL
+SELECT (SELECT max(route_id) FROM s_routes) + row_number() OVER (ORDER BY p.first_seq), p.origin, p.destination,
+       p.dist, p.first_at, CASE WHEN p.n > 1 THEN p.last_at END
+FROM per_key p ANTI JOIN target t USING (origin, destination)"""
+
+
+def _upsert_operators_sql() -> str:
+    return f"""WITH {STORED_TABLES_SQL},
+valid AS (SELECT seq, name, contact_email, contact_phone, timezone('UTC', changed_at) AS changed_at
+          FROM operator_changes
+          WHERE length(name) BETWEEN 1 AND 100 AND coalesce(length(contact_email) <= 100, TRUE)
+            AND coalesce(length(contact_phone) <= 20, TRUE)),
+per_key AS (SELECT name, min(seq) AS first_seq, arg_max_null(contact_email, seq) AS email,
+                   arg_max_null(contact_phone, seq) AS phone, arg_max(changed_at, seq) AS last_at,
+                   arg_min(changed_at, seq) AS first_at
+            FROM valid GROUP BY name),
+target AS (SELECT name, min(operator_id) AS tid FROM s_operators GROUP BY name),
+matched AS (SELECT t.tid, p.email, p.phone, p.last_at FROM per_key p JOIN target t USING (name))
+SELECT o.operator_id, o.name,
+       CASE WHEN m.tid IS NOT NULL THEN m.email ELSE o.contact_email END AS contact_email,
+       CASE WHEN m.tid IS NOT NULL THEN m.phone ELSE o.contact_phone END AS contact_phone,
+       o.is_active, o.created_at, CASE WHEN m.tid IS NOT NULL THEN m.last_at ELSE o.updated_at END AS updated_at
+FROM s_operators o LEFT JOIN matched m ON m.tid = o.operator_id
+UNION ALL
+SELECT (SELECT max(operator_id) FROM s_operators) + row_number() OVER (ORDER BY p.first_seq), p.name, p.email,
+       p.phone, TRUE, p.first_at, p.last_at
+FROM per_key p ANTI JOIN target t USING (name)"""
+
+
+UPSERT_ROUTES_SQL = _upsert_routes_sql()
+UPSERT_OPERATORS_SQL = _upsert_operators_sql()

@@ -22,7 +22,8 @@ from seatflow.operators.ingest import (
     parse_schedules,
 )
 from seatflow.operators.rules import failed
-from seatflow.plans.stored import Stored
+from seatflow.plans.stored import STORED_TABLES_SQL as _S
+from seatflow.plans.stored import Stored, sql_feed_time
 
 # The three batch rules, their issue texts ({n} is the count) and detail tags.
 BATCH_ISSUES = (
@@ -449,3 +450,124 @@ def quality_dimension_scores(
         row("issue_resolution", c("res_n"), c("res_ok")),
     )
     return one.select(F.inline(rows))
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements of the reports above over the raw tables as views.
+
+_LOG = """log AS (SELECT * REPLACE (timezone('UTC', detected_at) AS detected_at,
+                                  timezone('UTC', resolved_at) AS resolved_at) FROM quality_log)"""
+
+BATCH_QUALITY_ISSUES_SQL = f"""WITH {_S},
+counts AS (
+  SELECT 'invalid_schedule' AS issue_type, count(*) AS n, '{{n}} records had invalid data' AS d,
+         'schedule_validation' AS details
+  FROM sched_pos
+  WHERE schedule_id IS NULL OR route_id IS NULL OR operator_id IS NULL OR departure_time IS NULL
+        OR arrival_time IS NULL OR arrival_time <= departure_time
+  UNION ALL
+  SELECT 'invalid_fare', count(*), '{{n}} records with fares outside valid range', 'fare_validation'
+  FROM occ_pos WHERE fare IS NULL OR isnan(fare) OR fare <= 1 OR fare >= 100000
+  UNION ALL
+  SELECT 'impossible_occupancy', count(*), '{{n}} records with occupied > total seats', 'occupancy_validation'
+  FROM occ_pos
+  WHERE NOT (fare IS NULL OR isnan(fare) OR fare <= 1 OR fare >= 100000) AND raw_occupied_seats > total_seats)
+SELECT issue_type, replace(d, '{{n}}', CAST(n AS VARCHAR)) AS description, details, n AS affected_rows,
+       'medium' AS severity, FALSE AS resolved, 'batch_20240520_000000' AS record_id, 'etl_job' AS source_file,
+       'logged' AS action_taken, TIMESTAMP '2024-05-20 00:00:00' AS detected_at
+FROM counts WHERE n > 0"""
+
+_SUMMARY = f"""{_LOG},
+win AS (SELECT * FROM log WHERE detected_at >= TIMESTAMP '2024-05-13 00:00:00'),
+big_n AS (SELECT count(*) AS n FROM s_occupancy WHERE landed_at >= TIMESTAMP '2024-05-13 00:00:00'),
+summary AS (
+  SELECT issue_type, count(*) AS issue_count,
+         CASE WHEN count(*) > 0.1 * (SELECT n FROM big_n) THEN 'high'
+              WHEN count(*) > 0.05 * (SELECT n FROM big_n) THEN 'medium' ELSE 'low' END AS severity,
+         'Issues of type ' || issue_type || ' found in data' AS description
+  FROM win GROUP BY issue_type)"""
+
+QUALITY_ISSUE_SUMMARY_SQL = f"""WITH {_S}, {_SUMMARY}
+SELECT issue_type, issue_count, severity, description FROM summary"""
+
+QUALITY_REPORT_SQL = f"""WITH {_S}, {_SUMMARY}
+SELECT n AS total_records_processed, (SELECT count(*) FROM win) AS invalid_records,
+       n - (SELECT count(*) FROM win) AS valid_records,
+       CASE WHEN n = 0 THEN 1.0
+            ELSE CAST(printf('%.3f', greatest(0.0, 1.0 - (SELECT count(*) FROM win) / n)) AS DOUBLE) END
+         AS quality_score,
+       (SELECT list(struct_pack(issue_type := issue_type, issue_count := issue_count, severity := severity,
+                                description := description) ORDER BY issue_type) FROM summary) AS issues
+FROM big_n"""
+
+DATA_QUALITY_METRICS_SQL = f"""WITH {_LOG},
+daily AS (SELECT CAST(detected_at AS DATE) AS report_date, issue_type, count(*) AS issue_count FROM log GROUP BY ALL)
+SELECT report_date, issue_type, issue_count,
+       issue_count * 100 / sum(issue_count) OVER (PARTITION BY report_date) AS percentage_of_daily_issues
+FROM daily ORDER BY report_date DESC, issue_count DESC, issue_type"""
+
+UNRESOLVED_ISSUE_BACKLOG_SQL = f"""WITH {_LOG}
+SELECT issue_type, severity, count(*) AS open_issues, min(detected_at) AS oldest_detected_at,
+       (epoch_us(TIMESTAMP '2024-05-20 00:00:00') - epoch_us(min(detected_at))) / 3600e6 AS max_age_hours
+FROM log
+WHERE detected_at <= TIMESTAMP '2024-05-20 00:00:00'
+  AND (NOT resolved OR resolved_at IS NULL OR resolved_at > TIMESTAMP '2024-05-20 00:00:00')
+GROUP BY issue_type, severity"""
+
+ISSUE_RESOLUTION_TIMES_SQL = f"""WITH {_LOG},
+r AS (SELECT issue_type, resolved_at IS NOT NULL AND resolved_at >= detected_at AS good,
+             epoch_us(resolved_at) - epoch_us(detected_at) AS us FROM log WHERE resolved)
+SELECT issue_type, count(*) FILTER (WHERE good) AS resolved_count,
+       avg(us) FILTER (WHERE good) / 3600e6 AS mean_hours, max(us) FILTER (WHERE good) / 3600e6 AS max_hours,
+       count(*) FILTER (WHERE NOT good) AS inconsistent
+FROM r GROUP BY issue_type"""
+
+FILE_QUALITY_SCORECARD_SQL = f"""WITH {_S},
+tagged AS (
+  SELECT *, fare IS NULL OR isnan(fare) OR fare <= 1 OR fare >= 100000 AS bad_fare,
+         schedule_id IS NULL OR seat_type IS NULL OR total_seats IS NULL OR occupied_seats IS NULL OR ts IS NULL
+           AS incomplete,
+         coalesce(total_seats <= 0 OR occupied_seats < 0, FALSE) AS bad_seats,
+         schedule_id IS NOT NULL AND schedule_id NOT IN (SELECT schedule_id FROM s_schedules) AS unknown
+  FROM occ_pos),
+rows AS (SELECT source_file, count(*) AS n FROM occupancy GROUP BY source_file)
+SELECT t.source_file, max(t.landed_at) AS landed_at, count(*) AS records, any_value(rows.n) - count(*) AS redelivered,
+       count(*) FILTER (WHERE NOT (bad_fare OR incomplete OR bad_seats OR unknown)) AS stored,
+       count(*) FILTER (WHERE bad_fare) AS invalid_fare, count(*) FILTER (WHERE incomplete) AS incomplete,
+       count(*) FILTER (WHERE bad_seats) AS invalid_seats, count(*) FILTER (WHERE unknown) AS unknown_schedule,
+       count(*) FILTER (WHERE NOT bad_fare AND raw_occupied_seats > total_seats) AS overbooked
+FROM tagged t JOIN rows USING (source_file) GROUP BY t.source_file"""
+
+LATE_ARRIVALS_SQL = f"""WITH {_S},
+d AS (SELECT source_file, (epoch_us(landed_at) - epoch_us(ts)) / 3600e6 AS h FROM occ_pos WHERE ts IS NOT NULL)
+SELECT source_file, count(*) AS late_records, max(h) AS max_delay_hours FROM d WHERE h > 48 GROUP BY source_file"""
+
+DUPLICATE_DELIVERIES_SQL = """WITH
+s AS (SELECT source_file, record_index, count(*) AS n FROM schedules GROUP BY ALL HAVING count(*) > 1),
+o AS (SELECT source_file, record_index, count(*) AS n FROM occupancy GROUP BY ALL HAVING count(*) > 1)
+SELECT 'schedules' AS feed, source_file, count(*) AS repeated_positions, CAST(sum(n - 1) AS BIGINT) AS extra_rows
+FROM s GROUP BY source_file
+UNION ALL
+SELECT 'occupancy', source_file, count(*), CAST(sum(n - 1) AS BIGINT) FROM o GROUP BY source_file"""
+
+REPUBLISHED_SCHEDULES_SQL = f"""WITH {_S},
+raw AS (SELECT schedule_id, source_file, {sql_feed_time('departure_time')} AS dep FROM schedules
+        WHERE schedule_id IS NOT NULL)
+SELECT schedule_id, count(DISTINCT source_file) AS files, min(source_file) AS first_file,
+       count(DISTINCT dep) > 1 AS departure_changed
+FROM raw GROUP BY schedule_id HAVING count(DISTINCT source_file) > 1"""
+
+OCCUPANCY_BEFORE_SCHEDULE_SQL = f"""WITH {_S}
+SELECT o.source_file, o.record_index, o.schedule_id, o.landed_at AS occupancy_landed_at,
+       s.landed_at AS schedule_landed_at
+FROM s_occupancy o JOIN s_schedules s USING (schedule_id) WHERE s.landed_at > o.landed_at"""
+
+ORPHAN_RECORDS_SQL = f"""WITH {_S}
+SELECT 'schedules' AS child, source_file, record_index, 'route_id' AS fk_column, route_id AS fk_value FROM sched_pos
+WHERE route_id IS NOT NULL AND route_id NOT IN (SELECT route_id FROM s_routes)
+UNION ALL
+SELECT 'schedules', source_file, record_index, 'operator_id', operator_id FROM sched_pos
+WHERE operator_id IS NOT NULL AND operator_id NOT IN (SELECT operator_id FROM s_operators)
+UNION ALL
+SELECT 'occupancy', source_file, record_index, 'schedule_id', schedule_id FROM occ_pos
+WHERE schedule_id IS NOT NULL AND schedule_id NOT IN (SELECT schedule_id FROM s_schedules)"""

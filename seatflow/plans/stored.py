@@ -61,81 +61,28 @@ def facts(stored: Stored) -> DataFrame:
     return stored.occupancy.join(sched, "schedule_id", "inner")
 
 
-# ------------------------------------------------------------------ reference SQL
-# DuckDB text that states the stored tables independently of the code above,
-# for tests that compare a query with a plain SQL statement of it. The raw
-# tables are visible as views under their own names.
-
-_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-
-
-def sql_feed_time(col: str) -> str:
-    """DuckDB expression: ISO feed text to a naive UTC timestamp, else null."""
-    return (
-        f"CASE WHEN regexp_full_match({col}, '{_TIME_PATTERN}') THEN timezone('UTC', TRY_CAST("
-        f"CASE WHEN regexp_matches({col}, '(Z|[+-]\\d{{2}}:\\d{{2}})$') THEN {col} ELSE {col} || 'Z' END"
-        f" AS TIMESTAMPTZ)) END"
-    )
-
-
-def stored_tables_sql(as_of=None) -> str:
-    """CTEs s_routes, s_operators, s_schedules, s_occupancy (without WITH)."""
-    t = f"TIMESTAMP '{as_of_text(as_of)}'"
-    return f"""
-r_ordered AS (SELECT *, row_number() OVER () AS rn FROM routes),
-s_routes AS (
-  SELECT route_id, origin, destination, distance_km, {t} AS created_at, CAST(NULL AS TIMESTAMP) AS updated_at
-  FROM r_ordered
-  WHERE route_id IS NOT NULL AND origin IS NOT NULL AND destination IS NOT NULL
-    AND length(origin) BETWEEN 1 AND 100 AND length(destination) BETWEEN 1 AND 100
-    AND distance_km IS NOT NULL AND NOT isnan(distance_km) AND distance_km > 0
-  QUALIFY row_number() OVER (PARTITION BY route_id ORDER BY rn) = 1),
-o_ordered AS (SELECT *, row_number() OVER () AS rn FROM operators),
-s_operators AS (
-  SELECT operator_id, name, contact_email, phone AS contact_phone, TRUE AS is_active,
-         {t} AS created_at, {t} AS updated_at
-  FROM o_ordered
-  WHERE operator_id IS NOT NULL AND name IS NOT NULL AND length(name) BETWEEN 1 AND 100
-    AND coalesce(length(contact_email) <= 100, TRUE) AND coalesce(length(phone) <= 20, TRUE)
-  QUALIFY row_number() OVER (PARTITION BY operator_id ORDER BY rn) = 1),
-sched_pos AS (
-  SELECT source_file, record_index, timezone('UTC', landed_at) AS landed_at, schedule_id, route_id, operator_id,
-         {sql_feed_time('departure_time')} AS departure_time,
-         {sql_feed_time('arrival_time')} AS arrival_time,
-         CASE WHEN regexp_full_match(date, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN TRY_CAST(date AS DATE) END AS date
-  FROM schedules
-  QUALIFY row_number() OVER (PARTITION BY source_file, record_index) = 1),
-s_schedules AS (
-  SELECT schedule_id, route_id, operator_id, departure_time, arrival_time, date, source_file,
-         TRUE AS is_active, {t} AS created_at, {t} AS updated_at, record_index, landed_at
-  FROM sched_pos
-  WHERE schedule_id IS NOT NULL AND route_id IS NOT NULL AND operator_id IS NOT NULL
-    AND departure_time IS NOT NULL AND arrival_time IS NOT NULL AND arrival_time > departure_time
-    AND route_id IN (SELECT route_id FROM s_routes)
-    AND operator_id IN (SELECT operator_id FROM s_operators)
-  QUALIFY row_number() OVER (PARTITION BY schedule_id ORDER BY source_file, record_index) = 1),
-occ_pos AS (
-  SELECT source_file, record_index, timezone('UTC', landed_at) AS landed_at, schedule_id, seat_type, total_seats,
-         occupied_seats AS raw_occupied_seats,
-         CASE WHEN occupied_seats > total_seats THEN total_seats ELSE occupied_seats END AS occupied_seats,
-         fare, {sql_feed_time('"timestamp"')} AS ts
-  FROM occupancy
-  QUALIFY row_number() OVER (PARTITION BY source_file, record_index) = 1),
-s_occupancy AS (
-  SELECT source_file, record_index, schedule_id,
-         CASE WHEN seat_type IN ('regular', 'premium', 'sleeper') THEN seat_type ELSE 'regular' END AS seat_type,
-         total_seats, occupied_seats,
-         CAST(round(CAST(CAST(fare AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS fare,
-         CAST(occupied_seats AS DOUBLE) / total_seats AS occupancy_rate,
-         ts AS "timestamp", {t} AS created_at, landed_at
-  FROM occ_pos
-  WHERE fare IS NOT NULL AND NOT isnan(fare) AND fare > 1 AND fare < 100000
-    AND schedule_id IS NOT NULL AND seat_type IS NOT NULL AND total_seats IS NOT NULL
-    AND occupied_seats IS NOT NULL AND ts IS NOT NULL AND total_seats > 0 AND occupied_seats >= 0
-    AND schedule_id IN (SELECT schedule_id FROM s_schedules)),
-s_facts AS (
-  SELECT o.*, s.route_id, s.operator_id, s.departure_time, s.date, s.is_active AS schedule_active
-  FROM s_occupancy o JOIN s_schedules s USING (schedule_id))"""
-
-
-STORED_TABLES_SQL = stored_tables_sql()
+from seatflow.plans.stored_sql import (
+    INGEST_SCHEDULES_SQL,
+    LOAD_OPERATORS_SQL,
+    LOAD_ROUTES_SQL,
+    QUARANTINE_OCCUPANCY_SQL,
+    QUARANTINE_SCHEDULES_SQL,
+    STORED_TABLES_SQL,
+    sql_feed_time,
+    stored_tables_sql,
+)
+
+__all__ = [
+    "INGEST_SCHEDULES_SQL",
+    "LOAD_OPERATORS_SQL",
+    "LOAD_ROUTES_SQL",
+    "QUARANTINE_OCCUPANCY_SQL",
+    "QUARANTINE_SCHEDULES_SQL",
+    "STORED_TABLES_SQL",
+    "Stored",
+    "build_stored",
+    "facts",
+    "sql_feed_time",
+    "stored_from_dir",
+    "stored_tables_sql",
+]
