@@ -105,12 +105,12 @@ def schedule_record_rules(parsed: DataFrame) -> dict:
 def _key_known(df: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
     """Add ``flag``: true when the non-null ``key`` exists in ``parent``.
 
-    Rows with a null key skip the join, so they cannot pile up in one task.
+    A left join keeps every record on the streamed side; a hot key (or many
+    null keys) makes one large partition there, which adaptive execution
+    splits, or the join is broadcast when the parent proves small.
     """
     ids = parent.select(key).distinct().withColumn(flag, F.lit(True))
-    keyed = df.filter(F.col(key).isNotNull()).join(ids, key, "left")
-    unkeyed = df.filter(F.col(key).isNull()).withColumn(flag, F.lit(None).cast("boolean"))
-    return keyed.unionByName(unkeyed).withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    return df.join(ids, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def tag_schedules(raw: DataFrame, routes: DataFrame, operators: DataFrame) -> DataFrame:

@@ -19,12 +19,12 @@ from seatflow.operators import merge as M
 from seatflow.operators import pricing as P
 from seatflow.operators import quality as Q
 from seatflow.operators import sketches as K
-from seatflow.plans.stored import build_stored, facts
+from seatflow.plans.stored import facts, materialized_stored
 from seatflow.sources.inputs import read_inputs
 
 
 def _stored(spark: SparkSession, data_dir: str, as_of=None):
-    return build_stored(read_inputs(spark, data_dir), as_of)
+    return materialized_stored(spark, data_dir, as_of)
 
 
 # ------------------------------------------------------------ loads and ingest

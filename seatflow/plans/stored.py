@@ -12,6 +12,7 @@ came from, which the freshness and late-arrival reports need.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from seatflow.config import as_of_text
 from seatflow.operators.dimensions import load_operators, load_routes
 from seatflow.operators.ingest import ingest_occupancy, ingest_schedules
+from seatflow.session import configure_session, is_local, local_path, scratch_path
 from seatflow.sources.inputs import Inputs, read_inputs
 
 
@@ -43,6 +45,74 @@ def stored_from_dir(spark: SparkSession, base_dir: str, as_of=None) -> Stored:
     return build_stored(read_inputs(spark, base_dir), as_of)
 
 
+STORED_TABLES = ("routes", "operators", "schedules", "occupancy")
+_MATERIALIZED: dict = {}
+
+
+def _input_signature(base_dir: str) -> tuple:
+    """Sizes and modification times of the raw feed tables (local paths only)."""
+    if not is_local(base_dir):
+        return ()
+    sig = []
+    for name in STORED_TABLES:
+        root = local_path(f"{base_dir.rstrip('/')}/{name}.parquet")
+        if os.path.isdir(root):
+            for dirpath, _, files in sorted(os.walk(root)):
+                for f in sorted(files):
+                    st = os.stat(os.path.join(dirpath, f))
+                    sig.append((f, st.st_size, st.st_mtime_ns))
+        elif os.path.exists(root):
+            st = os.stat(root)
+            sig.append((name, st.st_size, st.st_mtime_ns))
+    return tuple(sig)
+
+
+def _write_read(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def load_and_write(inputs: Inputs, location: str, as_of=None) -> Stored:
+    """Run the batch load in dependency order, writing each table below
+    ``location`` before the next step reads it back, so no step recomputes
+    the ones before it."""
+    routes = _write_read(load_routes(inputs.routes, as_of).table, f"{location}/routes")
+    operators = _write_read(load_operators(inputs.operators, as_of).table, f"{location}/operators")
+    schedules = _write_read(
+        ingest_schedules(inputs.schedules, routes, operators, as_of).table, f"{location}/schedules"
+    )
+    occupancy = _write_read(ingest_occupancy(inputs.occupancy, schedules, as_of).table, f"{location}/occupancy")
+    return Stored(routes, operators, schedules, occupancy)
+
+
+def materialized_stored(spark: SparkSession, base_dir: str, as_of=None) -> Stored:
+    """The stored tables, built once per session and input version.
+
+    When the session names a shared ``spark.checkpoint.dir``, the batch load
+    is written there once (a fresh folder per build) and later jobs in the
+    session read the written tables, so each report starts from stored data
+    rather than re-running the load. Without that setting the tables stay
+    lazy and every job derives them from the raw inputs.
+    """
+    configure_session(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        return stored_from_dir(spark, base_dir, as_of)
+    key = (
+        spark.sparkContext.applicationId,
+        root,
+        os.path.realpath(local_path(base_dir)) if is_local(base_dir) else base_dir,
+        as_of_text(as_of),
+        _input_signature(base_dir),
+    )
+    cached = _MATERIALIZED.get(key)
+    if cached is not None:
+        return cached
+    built = load_and_write(read_inputs(spark, base_dir), scratch_path(spark, "stored"), as_of)
+    _MATERIALIZED[key] = built
+    return built
+
+
 def facts(stored: Stored) -> DataFrame:
     """Stored snapshots joined to their schedules (inactive ones included).
 
