@@ -67,10 +67,16 @@ def invalid_quote_requests(requests: DataFrame, routes: DataFrame) -> DataFrame:
     return request_reasons(requests, routes).filter(F.size("reasons") > 0).select("request_id", "reasons")
 
 
-def _with_route_and_history(requests: DataFrame, stored: Stored, depth: int) -> DataFrame:
-    """Join each request to its route's distance and its history aggregate."""
-    routes = stored.routes.select("route_id", "distance_km")
-    history = history_points(stored, depth)
+def _with_route_and_history(
+    requests: DataFrame, stored: Stored | None, depth: int, history: DataFrame | None = None, routes: DataFrame | None = None
+) -> DataFrame:
+    """Join each request to its route's distance and its history aggregate.
+
+    Both are small (one row per route, and per route and seat type); a
+    caller pricing many batches passes them precomputed.
+    """
+    routes = (routes if routes is not None else stored.routes).select("route_id", "distance_km")
+    history = history if history is not None else history_points(stored, depth)
     return requests.join(routes, "route_id", "inner").join(history, ["route_id", "seat_type"], "left").withColumn(
         "history_points", F.coalesce(F.col("history_points"), F.lit(0))
     )
@@ -156,16 +162,23 @@ def quote_prices(df: DataFrame, tariff: QuoteTariff = QUOTE_TARIFF) -> DataFrame
     )
 
 
-def priced_quotes(requests: DataFrame, stored: Stored, tariff: QuoteTariff = QUOTE_TARIFF) -> DataFrame:
+def priced_quotes(
+    requests: DataFrame, stored: Stored | None, tariff: QuoteTariff = QUOTE_TARIFF, history=None, routes=None
+) -> DataFrame:
     """Valid requests with the quote formula's unrounded results."""
-    valid = request_reasons(requests, stored.routes).filter(F.size("reasons") == 0).drop("reasons")
-    joined = _with_route_and_history(valid, stored, tariff.history_depth).withColumn("now", F.col("requested_at"))
+    routes = routes if routes is not None else stored.routes
+    valid = request_reasons(requests, routes).filter(F.size("reasons") == 0).drop("reasons")
+    joined = _with_route_and_history(valid, stored, tariff.history_depth, history, routes).withColumn(
+        "now", F.col("requested_at")
+    )
     return quote_prices(joined, tariff)
 
 
-def quote_fares(requests: DataFrame, stored: Stored, tariff: QuoteTariff = QUOTE_TARIFF) -> DataFrame:
+def quote_fares(
+    requests: DataFrame, stored: Stored | None, tariff: QuoteTariff = QUOTE_TARIFF, history=None, routes=None
+) -> DataFrame:
     """The served quote for every valid request, rounded as published."""
-    return priced_quotes(requests, stored, tariff).select(
+    return priced_quotes(requests, stored, tariff, history, routes).select(
         "request_id",
         "route_id",
         "seat_type",
@@ -181,9 +194,11 @@ def quote_fares(requests: DataFrame, stored: Stored, tariff: QuoteTariff = QUOTE
     )
 
 
-def pricing_results(requests: DataFrame, stored: Stored, tariff: QuoteTariff = QUOTE_TARIFF) -> DataFrame:
+def pricing_results(
+    requests: DataFrame, stored: Stored | None, tariff: QuoteTariff = QUOTE_TARIFF, history=None, routes=None
+) -> DataFrame:
     """Served quotes in the pricing-results layout, before any rounding."""
-    return priced_quotes(requests, stored, tariff).select(
+    return priced_quotes(requests, stored, tariff, history, routes).select(
         "request_id",
         F.lit(None).cast("long").alias("schedule_id"),
         "seat_type",

@@ -387,3 +387,11 @@ def etl_batch_run(spark, data_dir, as_of=None):
     if spark.conf.get("spark.checkpoint.dir", None):
         return run_batch_load(spark, *raw, scratch_path(spark, "batch-load"), as_of)
     return batch_counts(*raw, as_of)
+
+
+def sql_route_functions(spark, data_dir, as_of=None):
+    """Register the SQL surface and call both route functions for every route."""
+    from seatflow.plans.sql import register_sql, route_functions_for_all_routes
+
+    register_sql(spark, _stored(spark, data_dir, as_of), read_inputs(spark, data_dir).quality_log, as_of)
+    return route_functions_for_all_routes(spark)
