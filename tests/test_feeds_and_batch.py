@@ -95,3 +95,41 @@ def test_batch_load_is_idempotent(spark, small_dir, tmp_path):
     second = {r.feed: r for r in run_batch_load(spark, *raw, target).collect()}
     assert second["schedules"].records_read == 0 and second["occupancy"].records_read == 0
     assert sizes == {t: spark.read.parquet(f"{target}/{t}").count() for t in sizes}
+
+
+def test_pricing_results_recorded_once(spark, small_dir, tmp_path):
+    from seatflow.sources.sinks import record_pricing_results
+
+    results = jobs.record_quotes(spark, small_dir)
+    path = str(tmp_path / "pricing_results")
+    record_pricing_results(results, path)
+    record_pricing_results(results, path)
+    assert spark.read.parquet(path).count() == results.count()
+    # a write that cannot happen (the target is a plain file) still returns the quotes
+    blocker = tmp_path / "not_a_folder"
+    blocker.write_text("x")
+    assert record_pricing_results(results, str(blocker / "t")).count() == results.count()
+
+
+def test_json_stream_loads_and_archives(spark, small_dir, feed_dir, tmp_path):
+    import shutil
+
+    from seatflow.operators.dimensions import load_operators, load_routes
+    from seatflow.streaming.incremental import start_incremental_ingest, stored_occupancy
+    from seatflow.streaming.sources import json_feed_stream
+
+    landing = tmp_path / "landing"
+    shutil.copytree(feed_dir, landing)
+    for broken in ("occupancy_20990101_bad.json", "occupancy_20990102_empty.json", "schedules_20990103_noarray.json"):
+        (landing / broken).unlink()
+    target, archive = str(tmp_path / "target"), str(tmp_path / "archive")
+    inputs = read_inputs(spark, small_dir)
+    load_routes(inputs.routes).table.write.parquet(f"{target}/routes")
+    load_operators(inputs.operators).table.write.parquet(f"{target}/operators")
+    stream = json_feed_stream(spark, str(landing), max_files_per_trigger=60, archive_dir=archive)
+    start_incremental_ingest(stream, target, str(tmp_path / "ckpt"), json_files=True, available_now=True).awaitTermination()
+    cols = ["source_file", "schedule_id", "seat_type", "total_seats", "occupied_seats", "fare", "timestamp"]
+    got = sorted(map(tuple, stored_occupancy(spark, target).select(*cols).collect()), key=str)
+    want = sorted(map(tuple, jobs.ingest_occupancy(spark, small_dir).select(*cols).collect()), key=str)
+    assert got == want
+    assert os.path.isdir(archive) and any(True for _ in os.walk(archive))
