@@ -473,22 +473,74 @@ def lead_time_fill(stored: Stored) -> DataFrame:
     )
 
 
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict) -> DataFrame:
+    """Exact continuous percentiles of ``value`` per group, and the group size.
+
+    For probability p the position is p (n - 1) in ascending order, and the
+    result interpolates linearly between the neighbouring values. Computed
+    from a histogram of (group, value) counts -- a partial aggregation, so
+    repeated values shrink map-side -- whose running counts give every
+    value's rank range. The only per-group window runs over distinct values,
+    not rows: for fares (2 decimals, below the 100,000 cap) that is at most
+    10^7 rows per group however many snapshots the group has.
+    """
+    hist = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = hist.withColumn("_hi", F.sum("_c").over(running)).withColumn("_lo", F.col("_hi") - F.col("_c"))
+    sizes = hist.groupBy(*keys).agg(F.sum("_c").alias("n"))
+    wanted = []
+    for name, p in probs.items():
+        pos = F.lit(float(p)) * (F.col("n") - 1)
+        wanted.append(
+            sizes.select(
+                *keys,
+                "n",
+                F.lit(name).alias("_q"),
+                pos.alias("_pos"),
+                F.floor(pos).cast("long").alias("_k0"),
+                F.ceil(pos).cast("long").alias("_k1"),
+            )
+        )
+    targets = wanted[0]
+    for w in wanted[1:]:
+        targets = targets.unionByName(w)
+
+    def value_at(k: str, alias: str) -> DataFrame:
+        return (
+            targets.join(ranked, keys)
+            .filter((F.col(k) >= F.col("_lo")) & (F.col(k) < F.col("_hi")))
+            .select(*keys, "_q", F.col(value).alias(alias))
+        )
+
+    lo, hi = value_at("_k0", "_v0"), value_at("_k1", "_v1")
+    interp = (
+        targets.join(lo, [*keys, "_q"])
+        .join(hi, [*keys, "_q"])
+        .select(
+            *keys,
+            "n",
+            "_q",
+            F.when(F.col("_k0") == F.col("_k1"), F.col("_v0"))
+            .otherwise(
+                (F.col("_k1") - F.col("_pos")) * F.col("_v0") + (F.col("_pos") - F.col("_k0")) * F.col("_v1")
+            )
+            .alias("_x"),
+        )
+    )
+    return interp.groupBy(*keys, "n").pivot("_q", list(probs)).agg(F.first("_x"))
+
+
 def fare_outliers(stored: Stored, min_group: int = 10) -> DataFrame:
     """Snapshots outside [q1 - 1.5 IQR, q3 + 1.5 IQR] of their (route, seat type).
 
     Quartiles are exact continuous percentiles over groups of at least
-    ``min_group`` snapshots. The per-group bounds are one row per route and
-    seat type, so joining them back is a small-side join.
+    ``min_group`` snapshots (see ``exact_quantiles``). The per-group bounds
+    are one row per route and seat type, so joining them back is a
+    small-side join.
     """
     f = facts(stored).select("source_file", "record_index", "route_id", "seat_type", "fare")
-    bounds = (
-        f.groupBy("route_id", "seat_type")
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.percentile("fare", F.lit(0.25)).alias("q1"),
-            F.percentile("fare", F.lit(0.75)).alias("q3"),
-        )
-        .filter(F.col("_n") >= int(min_group))
+    bounds = exact_quantiles(f, ["route_id", "seat_type"], "fare", {"q1": 0.25, "q3": 0.75}).filter(
+        F.col("n") >= int(min_group)
     )
     iqr = F.col("q3") - F.col("q1")
     return (
@@ -559,25 +611,52 @@ def routes_ranked_30d(stored: Stored, as_of=None, days: int = 30) -> DataFrame:
     )
 
 
+def lag_within_groups(df: DataFrame, keys: list[str], order: list[str], payload: list[str], bucket: Column) -> DataFrame:
+    """Add ``_p``: the previous row's ``payload`` within ``keys`` in ``order``.
+
+    A plain window partitioned by ``keys`` sorts a hot group in one task.
+    Here the window is partitioned by ``keys`` plus ``bucket`` (a coarsening
+    of the first ordering column that preserves order), so a hot group is
+    spread over many tasks. The first row of each bucket takes as predecessor
+    the last row of the group's previous non-empty bucket, found on a summary
+    of one row per (group, bucket).
+    """
+    row = F.struct(*order, *[c for c in payload if c not in order])
+    rows = df.withColumn("_b", bucket)
+    local = rows.withColumn("_p", F.lag(row).over(Window.partitionBy(*keys, "_b").orderBy(*order)))
+    ends = rows.groupBy(*keys, "_b").agg(F.max_by(row, F.struct(*order)).alias("_last"))
+    carry = ends.select(
+        *keys, "_b", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_b")).alias("_carry")
+    )
+    firsts = (
+        local.filter(F.col("_p").isNull())
+        .join(carry, [*keys, "_b"], "left")
+        .withColumn("_p", F.col("_carry"))
+        .drop("_carry")
+    )
+    return local.filter(F.col("_p").isNotNull()).unionByName(firsts).drop("_b")
+
+
 def booking_pace(occupancy: DataFrame) -> DataFrame:
-    """Seat change and hours since the previous snapshot of the same pair."""
-    order = [F.col("timestamp"), F.col("source_file"), F.col("record_index")]
-    w = Window.partitionBy("schedule_id", "seat_type").orderBy(*order)
-    prev = F.lag(F.struct("occupied_seats", "timestamp", "source_file", "record_index")).over(w)
-    return (
-        occupancy.select("source_file", "record_index", "schedule_id", "seat_type", "occupied_seats", "timestamp")
-        .withColumn("_p", prev)
-        .filter(F.col("_p").isNotNull())
-        .select(
-            "source_file",
-            "record_index",
-            "schedule_id",
-            "seat_type",
-            (F.col("occupied_seats") - F.col("_p.occupied_seats")).cast("int").alias("seats_change"),
-            hours_between("timestamp", "_p.timestamp").alias("hours_since_previous"),
-            F.col("_p.source_file").alias("previous_source_file"),
-            F.col("_p.record_index").alias("previous_record_index"),
-        )
+    """Seat change and hours since the previous snapshot of the same pair.
+
+    Snapshots of a (schedule, seat type) are ordered by time, then file
+    position; the predecessor is found per hour of snapshot time and carried
+    across hours, so the hot shuttle schedule is not sorted in one task.
+    """
+    keys = ["schedule_id", "seat_type"]
+    order = ["timestamp", "source_file", "record_index"]
+    rows = occupancy.select("source_file", "record_index", *keys, "occupied_seats", "timestamp")
+    paired = lag_within_groups(rows, keys, order, ["occupied_seats"], F.date_trunc("hour", "timestamp"))
+    return paired.filter(F.col("_p").isNotNull()).select(
+        "source_file",
+        "record_index",
+        "schedule_id",
+        "seat_type",
+        (F.col("occupied_seats") - F.col("_p.occupied_seats")).cast("int").alias("seats_change"),
+        hours_between("timestamp", "_p.timestamp").alias("hours_since_previous"),
+        F.col("_p.source_file").alias("previous_source_file"),
+        F.col("_p.record_index").alias("previous_record_index"),
     )
 
 

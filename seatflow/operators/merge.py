@@ -41,7 +41,17 @@ def _number_new_keys(new_keys: DataFrame, order_col: str, id_col: str, current:
     )
 
 
-def upsert_routes(current: DataFrame, changes: DataFrame) -> DataFrame:
+def pending_changes(changes: DataFrame, applied: DataFrame | None) -> DataFrame:
+    """Change requests whose ``seq`` has not been applied yet.
+
+    Upserts record the sequence numbers they applied next to the snapshot
+    they write; passing that log back makes re-applying the same changes a
+    no-op, so a retried or repeated run gives the same snapshot.
+    """
+    return changes if applied is None else changes.join(applied.select("seq").distinct(), "seq", "left_anti")
+
+
+def upsert_routes(current: DataFrame, changes: DataFrame, applied: DataFrame | None = None) -> DataFrame:
     """Apply route change requests, keyed exactly on (origin, destination).
 
     A valid change has both names 1-100 characters and a positive distance.
@@ -50,9 +60,10 @@ def upsert_routes(current: DataFrame, changes: DataFrame) -> DataFrame:
     is inserted with ``created_at`` from its first valid change, distance and
     ``updated_at`` from its latest (null when there was only one). New ids
     follow the stored maximum in order of each pair's first valid ``seq``.
-    Returns the full new snapshot.
+    Returns the full new snapshot. Changes whose ``seq`` is in ``applied``
+    are skipped.
     """
-    valid = changes.filter(
+    valid = pending_changes(changes, applied).filter(
         ~(bad_name(F.col("origin")) | bad_name(F.col("destination")) | not_positive(F.col("distance_km")))
     )
     per_key = valid.groupBy("origin", "destination").agg(
@@ -93,7 +104,7 @@ def upsert_routes(current: DataFrame, changes: DataFrame) -> DataFrame:
     return updated.unionByName(inserted)
 
 
-def upsert_operators(current: DataFrame, changes: DataFrame) -> DataFrame:
+def upsert_operators(current: DataFrame, changes: DataFrame, applied: DataFrame | None = None) -> DataFrame:
     """Apply operator change requests, keyed exactly on name.
 
     A valid change has a 1-100 character name, an e-mail of at most 100 and a
@@ -102,9 +113,10 @@ def upsert_operators(current: DataFrame, changes: DataFrame) -> DataFrame:
     change, even null ones, and ``updated_at`` = that ``changed_at``; id,
     ``created_at`` and ``is_active`` stay. A new name is inserted active, with
     contacts from its latest change, ``created_at`` from its first and
-    ``updated_at`` from its latest. Returns the full new snapshot.
+    ``updated_at`` from its latest. Returns the full new snapshot. Changes
+    whose ``seq`` is in ``applied`` are skipped.
     """
-    valid = changes.filter(
+    valid = pending_changes(changes, applied).filter(
         ~(
             bad_name(F.col("name"))
             | F.coalesce(text_length_over(F.col("contact_email"), 100), F.lit(False))
@@ -142,6 +154,26 @@ def upsert_operators(current: DataFrame, changes: DataFrame) -> DataFrame:
     return updated.unionByName(inserted)
 
 
+def apply_changes(
+    spark, current_path: str, changes: DataFrame, new_path: str, kind: str, applied_path: str | None = None
+) -> DataFrame:
+    """Write the snapshot after applying ``changes`` to a new location.
+
+    ``kind`` is ``routes`` or ``operators``. The snapshot goes to
+    ``new_path/table`` and the applied sequence numbers (earlier ones plus
+    this run's) to ``new_path/applied``; pass that folder as
+    ``applied_path`` next time.
+    """
+    upsert = {"routes": upsert_routes, "operators": upsert_operators}[kind]
+    current = spark.read.parquet(current_path)
+    applied = spark.read.parquet(applied_path) if applied_path else None
+    snapshot = upsert(current, changes, applied)
+    snapshot.write.mode("errorifexists").parquet(f"{new_path}/table")
+    done = changes.select("seq") if applied is None else changes.select("seq").unionByName(applied.select("seq"))
+    done.distinct().write.mode("errorifexists").parquet(f"{new_path}/applied")
+    return spark.read.parquet(f"{new_path}/table")
+
+
 # ------------------------------------------------------------------ reference SQL
 # DuckDB statements of both upserts applied to the stored tables as of the
 # default load time, over the raw tables as views.
