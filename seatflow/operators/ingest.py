@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatflow.config import FEED_RULES, SEAT_TYPES, FeedRules
@@ -225,13 +225,41 @@ def normalize_seat_type(c) -> F.Column:
     return F.when(s.isin(*SEAT_TYPES), s).otherwise(F.lit("regular"))
 
 
-def snapshot_id(source_file="source_file", record_index="record_index") -> F.Column:
-    """A 64-bit identifier of a file position, the same on every rerun."""
-    return F.xxhash64(F.col(source_file), F.col(record_index))
+# A snapshot id packs the feed file's number above the record's position in
+# the file; record_index is a non-negative 32-bit int, so ids never collide.
+INDEX_BITS = 31
 
 
-def stored_snapshots(accepted: DataFrame, as_of=None) -> DataFrame:
-    """Project accepted records to the stored occupancy layout."""
+def number_files(records: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """(source_file, file_no): a dense number per feed file.
+
+    New files are numbered after those in ``current`` (a stored registry of
+    the same shape), in landing order, then by name, so numbers already given
+    never change. The ranking runs over one row per file, not per record.
+    """
+    files = records.groupBy("source_file").agg(F.min("landed_at").alias("_landed"))
+    base = F.lit(0).cast("long")
+    if current is not None:
+        files = files.join(current.select("source_file"), "source_file", "left_anti")
+        files = files.crossJoin(current.agg(F.coalesce(F.max("file_no"), F.lit(0)).cast("long").alias("_base")))
+        base = F.col("_base")
+    order = Window.orderBy("_landed", "source_file")
+    return files.select("source_file", (base + F.row_number().over(order)).cast("long").alias("file_no"))
+
+
+def snapshot_id(file_no="file_no", record_index="record_index") -> F.Column:
+    """A unique 64-bit identifier of a file position, the same on every rerun."""
+    return F.shiftleft(F.col(file_no), INDEX_BITS) + F.col(record_index).cast("long")
+
+
+def stored_snapshots(accepted: DataFrame, as_of=None, file_numbers: DataFrame | None = None) -> DataFrame:
+    """Project accepted records to the stored occupancy layout.
+
+    ``file_numbers`` maps source_file to file_no (``number_files``); by
+    default the accepted records' own files are numbered.
+    """
+    numbers = file_numbers if file_numbers is not None else number_files(accepted)
+    accepted = accepted.join(numbers, "source_file", "left")
     return accepted.select(
         "source_file",
         "record_index",
@@ -254,6 +282,7 @@ def ingest_occupancy(
     as_of=None,
     current: DataFrame | None = None,
     rules: FeedRules = FEED_RULES,
+    file_numbers: DataFrame | None = None,
 ) -> IngestResult:
     """Store every accepted snapshot record; quarantine the rest.
 
@@ -261,10 +290,13 @@ def ingest_occupancy(
     capped at total, then completeness and seat counts, then the schedule
     must be stored. No deduplication beyond repeated deliveries of a position:
     equal records at different positions are separate snapshots.
+    ``file_numbers`` is the file registry that snapshot ids are built from;
+    by default the given records' files are numbered afresh.
     """
     tagged = tag_occupancy(raw, schedules, rules)
     accepted = tagged.filter(F.size("reasons") == 0)
-    table = stored_snapshots(accepted, as_of)
+    numbers = file_numbers if file_numbers is not None else number_files(raw)
+    table = stored_snapshots(accepted, as_of, numbers)
     if current is not None:
         table = insert_if_absent(table, current, POSITION)
     rejects = tagged.filter(F.size("reasons") > 0).select("source_file", "record_index", "schedule_id", "reasons")

@@ -11,7 +11,6 @@ file adds no row.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seatflow.operators.analytics import history_points
