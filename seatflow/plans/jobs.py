@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seatflow.operators import analytics as A
-from seatflow.operators import dimensions as D
 from seatflow.operators import ingest as I
 from seatflow.operators import lookups as L
 from seatflow.operators import merge as M
@@ -32,24 +31,28 @@ def _stored(spark: SparkSession, data_dir: str, as_of=None):
 
 def load_routes(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """The stored routes table from the route metadata file."""
-    return D.load_routes(read_inputs(spark, data_dir).routes, as_of).table
+    return _stored(spark, data_dir, as_of).routes
 
 
 def load_operators(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """The stored operators table from the operator metadata file."""
-    return D.load_operators(read_inputs(spark, data_dir).operators, as_of).table
-
-
-def _schedule_ingest(spark, data_dir, as_of=None):
-    inputs = read_inputs(spark, data_dir)
-    routes = D.load_routes(inputs.routes, as_of).table
-    operators = D.load_operators(inputs.operators, as_of).table
-    return I.ingest_schedules(inputs.schedules, routes, operators, as_of)
+    return _stored(spark, data_dir, as_of).operators
 
 
 def ingest_schedules(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """The stored schedules table: one validated row per schedule id."""
-    return _schedule_ingest(spark, data_dir, as_of).table.select(*I.SCHEDULE_COLUMNS)
+    return _stored(spark, data_dir, as_of).schedules.select(*I.SCHEDULE_COLUMNS)
+
+
+def ingest_occupancy(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The stored occupancy table: every cleaned, validated snapshot record."""
+    return _stored(spark, data_dir, as_of).occupancy.select(*I.OCCUPANCY_COLUMNS)
+
+
+def _schedule_ingest(spark, data_dir, as_of=None):
+    inputs = read_inputs(spark, data_dir)
+    stored = _stored(spark, data_dir, as_of)
+    return I.ingest_schedules(inputs.schedules, stored.routes, stored.operators, as_of)
 
 
 def quarantine_schedules(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -59,13 +62,7 @@ def quarantine_schedules(spark: SparkSession, data_dir: str, as_of=None) -> Data
 
 def _occupancy_ingest(spark, data_dir, as_of=None):
     inputs = read_inputs(spark, data_dir)
-    schedules = _schedule_ingest(spark, data_dir, as_of).table
-    return I.ingest_occupancy(inputs.occupancy, schedules, as_of)
-
-
-def ingest_occupancy(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The stored occupancy table: every cleaned, validated snapshot record."""
-    return _occupancy_ingest(spark, data_dir, as_of).table.select(*I.OCCUPANCY_COLUMNS)
+    return I.ingest_occupancy(inputs.occupancy, _stored(spark, data_dir, as_of).schedules, as_of)
 
 
 def quarantine_occupancy(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
