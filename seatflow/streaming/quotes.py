@@ -50,10 +50,13 @@ class QuoteBatchPricer:
 
 
 def prepare_pricing_state(stored: Stored, target: str) -> None:
-    """Write the routes and the history aggregate the stream prices against."""
+    """Write the routes and the history aggregate the stream prices against.
+
+    ``target`` must be a new folder; nothing existing is replaced.
+    """
     t = target.rstrip("/")
-    stored.routes.write.mode("overwrite").parquet(f"{t}/routes")
-    history_points(stored).write.mode("overwrite").parquet(f"{t}/history")
+    stored.routes.write.mode("errorifexists").parquet(f"{t}/routes")
+    history_points(stored).write.mode("errorifexists").parquet(f"{t}/history")
 
 
 def start_quote_pricing(
