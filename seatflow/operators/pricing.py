@@ -238,11 +238,73 @@ def tapered_base_fare(d: Column, seat: Column, tariff: ModelTariff = MODEL_TARIF
     return py_round(d * (rate * taper), 2)
 
 
+def occupancy_factor(r: Column, t: ModelTariff = MODEL_TARIFF) -> Column:
+    """r3 of 1 + (r - 0.8) 2.5 at or above 0.8, 1 - (0.3 - r) 0.67 at or below 0.3, else 1."""
+    return py_round(
+        F.when(r >= t.high_occupancy, _lit(1.0) + (r - _lit(t.high_occupancy)) * _lit(t.high_slope))
+        .when(r <= t.low_occupancy, _lit(1.0) - (_lit(t.low_occupancy) - r) * _lit(t.low_slope))
+        .otherwise(_lit(1.0)),
+        3,
+    )
+
+
+def time_factor(dep: Column, now: Column, t: ModelTariff = MODEL_TARIFF) -> Column:
+    """r3(hour factor x urgency); 1 without a departure.
+
+    Hour: peak 1.15, off-peak 0.9 (UTC hour of departure). Urgency: 1.2 when
+    under 2 hours ahead (departed buses too), 0.95 when over 168 hours.
+    """
+    hour = F.hour(dep)
+    hour_factor = (
+        F.when(hour.isin(*t.peak_hours), _lit(t.peak_factor))
+        .when(hour.isin(*t.off_peak_hours), _lit(t.off_peak_factor))
+        .otherwise(_lit(1.0))
+    )
+    h = hours_between(dep, now)
+    urgency = (
+        F.when(h < t.last_minute_hours, _lit(t.last_minute_factor))
+        .when(h > t.early_hours, _lit(t.early_factor))
+        .otherwise(_lit(1.0))
+    )
+    return F.when(dep.isNull(), _lit(1.0)).otherwise(py_round(hour_factor * urgency, 3))
+
+
+def route_factor(d: Column, seat: Column, t: ModelTariff = MODEL_TARIFF) -> Column:
+    """1.1 for sleeper beyond 500 km, 0.95 for premium under 100 km, else 1."""
+    return py_round(
+        F.when((d > t.long_sleeper_km) & (seat == "sleeper"), _lit(1.0) * _lit(t.long_sleeper_factor))
+        .when((d < t.short_premium_km) & (seat == "premium"), _lit(1.0) * _lit(t.short_premium_factor))
+        .otherwise(_lit(1.0)),
+        3,
+    )
+
+
+def constrain_fare(base: Column, raw: Column, t: ModelTariff = MODEL_TARIFF) -> Column:
+    """Clamp to [0.7, 2.5] x base, then round to a multiple of 5, ties to even."""
+    lo, hi = base * _lit(t.min_multiplier), base * _lit(t.max_multiplier)
+    clamped = F.when(raw < lo, lo).when(raw > hi, hi).otherwise(raw)
+    return round_to_step_even(clamped, t.rounding_step)
+
+
+def confidence_score(history: Column, popularity: Column | None = None) -> Column:
+    """r2(min(1, 0.7 + tier + 0.1 x popularity)); tiers 0.3/0.2/0.1 from 50/20/10
+    history points; popularity defaults to 0.5."""
+    pop = F.lit(0.5) if popularity is None else F.coalesce(popularity, F.lit(0.5))
+    tier = (
+        F.when(history >= 50, _lit(0.3))
+        .when(history >= 20, _lit(0.2))
+        .when(history >= 10, _lit(0.1))
+        .otherwise(_lit(0.0))
+    )
+    return py_round(F.least(_lit(0.7) + tier + pop * _lit(0.1), _lit(1.0)), 2)
+
+
 def model_prices(df: DataFrame, tariff: ModelTariff = MODEL_TARIFF) -> DataFrame:
     """Add the model formula's results to a frame of pricing inputs.
 
     Needs ``distance_km``, ``seat_type``, ``current_occupancy_rate``,
-    ``departure_time``, ``current_fare``, ``history_points`` and ``now``.
+    ``departure_time``, ``current_fare``, ``history_points`` and ``now``;
+    an optional ``route_popularity`` (0-1) raises the confidence score.
     Adds ``error`` and, for rows without one, ``base_fare``,
     ``suggested_fare``, ``fare_adjustment_percentage``, ``confidence_score``,
     ``model_version``, ``adjustment_factors`` and ``reasoning``.
@@ -253,29 +315,17 @@ def model_prices(df: DataFrame, tariff: ModelTariff = MODEL_TARIFF) -> DataFrame
     error = model_input_error(d, seat, r)
     ok = error.isNull()
     base = F.when(cur.isNotNull() & ~F.isnan(cur) & (cur > 0), cur).otherwise(tapered_base_fare(d, seat, t))
-    occupancy = py_round(
-        F.when(r >= t.high_occupancy, _lit(1.0) + (r - _lit(t.high_occupancy)) * _lit(t.high_slope))
-        .when(r <= t.low_occupancy, _lit(1.0) - (_lit(t.low_occupancy) - r) * _lit(t.low_slope))
-        .otherwise(_lit(1.0)),
-        3,
-    )
+    occupancy = occupancy_factor(r, t)
+    time = time_factor(dep, F.col("now"), t)
+    route = route_factor(d, seat, t)
+    popularity = F.col("route_popularity") if "route_popularity" in df.columns else None
+    confidence = confidence_score(k, popularity)
     hour = F.hour(dep)
     peak, off_peak = hour.isin(*t.peak_hours), hour.isin(*t.off_peak_hours)
-    hour_factor = F.when(peak, _lit(t.peak_factor)).when(off_peak, _lit(t.off_peak_factor)).otherwise(_lit(1.0))
     h = hours_between(dep, F.col("now"))
     last_minute, early = h < t.last_minute_hours, h > t.early_hours
-    urgency = F.when(last_minute, _lit(t.last_minute_factor)).when(early, _lit(t.early_factor)).otherwise(_lit(1.0))
-    time = F.when(dep.isNull(), _lit(1.0)).otherwise(py_round(hour_factor * urgency, 3))
     long_sleeper = (d > t.long_sleeper_km) & (seat == "sleeper")
     short_premium = (d < t.short_premium_km) & (seat == "premium")
-    route = py_round(
-        F.when(long_sleeper, _lit(1.0) * _lit(t.long_sleeper_factor))
-        .when(short_premium, _lit(1.0) * _lit(t.short_premium_factor))
-        .otherwise(_lit(1.0)),
-        3,
-    )
-    tiers = F.when(k >= 50, _lit(0.3)).when(k >= 20, _lit(0.2)).when(k >= 10, _lit(0.1)).otherwise(_lit(0.0))
-    confidence = py_round(F.least(_lit(0.7) + tiers + _lit(0.5) * _lit(0.1), _lit(1.0)), 2)
 
     occ_text = (
         F.when(r >= t.high_occupancy, F.concat(F.lit("High occupancy ("), percent_text(r), F.lit(") increases demand")))
@@ -316,7 +366,7 @@ def model_prices(df: DataFrame, tariff: ModelTariff = MODEL_TARIFF) -> DataFrame
             .when(F.col("_raw") > F.col("_max"), F.col("_max"))
             .otherwise(F.col("_raw")),
         )
-        .withColumn("_final", round_to_step_even("_clamped", t.rounding_step))
+        .withColumn("_final", constrain_fare(F.col("_base"), F.col("_raw"), t))
     )
     constraint_text = F.concat_ws(
         "; ",

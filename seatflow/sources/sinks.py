@@ -82,3 +82,17 @@ def record_pricing_results(results: DataFrame, path: str) -> DataFrame:
     except Exception as exc:  # the quotes stay usable when the log write fails
         log.warning("could not record pricing results at %s: %s", path, exc)
     return results
+
+
+def write_quality_log(issues: DataFrame, path: str) -> DataFrame:
+    """Append issues to the data-quality log, keyed by (record_id, issue_type).
+
+    Nothing is written when there are no new issues; a batch logged twice
+    adds its issues once.
+    """
+    existing = read_existing(issues.sparkSession, path)
+    keys = ["record_id", "issue_type"]
+    new = issues if existing is None else issues.join(existing.select(*keys).distinct(), keys, "left_anti")
+    if not new.isEmpty():
+        new.write.mode("append").parquet(path)
+    return new

@@ -133,3 +133,31 @@ def test_json_stream_loads_and_archives(spark, small_dir, feed_dir, tmp_path):
     want = sorted(map(tuple, jobs.ingest_occupancy(spark, small_dir).select(*cols).collect()), key=str)
     assert got == want
     assert os.path.isdir(archive) and any(True for _ in os.walk(archive))
+
+
+def test_metadata_files_load(spark, small_dir, tmp_path):
+    from seatflow.operators.dimensions import load_operators, load_routes
+    from seatflow.sources.feeds import read_operators, read_routes
+
+    routes = pq.read_table(f"{small_dir}/routes.parquet").to_pylist()
+    operators = pq.read_table(f"{small_dir}/operators.parquet").to_pylist()
+    (tmp_path / "routes_metadata.json").write_text(json.dumps({"routes": routes}, default=str))
+    (tmp_path / "operators_metadata.json").write_text(json.dumps({"operators": operators}, default=str))
+    from_files = load_routes(read_routes(spark, str(tmp_path))).table.drop("created_at", "updated_at")
+    from_table = jobs.load_routes(spark, small_dir).drop("created_at", "updated_at")
+    assert sorted(map(tuple, from_files.collect()), key=str) == sorted(map(tuple, from_table.collect()), key=str)
+    ops = load_operators(read_operators(spark, str(tmp_path))).table
+    assert ops.count() == jobs.load_operators(spark, small_dir).count()
+    assert ops.filter("NOT is_active").count() == 0
+
+
+def test_quality_log_written_once(spark, small_dir, tmp_path):
+    from seatflow.operators.quality import batch_quality_issues
+    from seatflow.sources.sinks import write_quality_log
+
+    inputs = read_inputs(spark, small_dir)
+    issues = batch_quality_issues(inputs.schedules, inputs.occupancy)
+    path = str(tmp_path / "log")
+    write_quality_log(issues, path)
+    write_quality_log(issues, path)
+    assert spark.read.parquet(path).count() == issues.count() > 0

@@ -85,3 +85,18 @@ def test_model_reasoning_and_constraints(spark):
         "Low occupancy (10.0%) suggests price reduction; No time information available; "
         "Standard route pricing; Rounded to nearest 5"
     )
+
+
+def test_factor_examples(spark):
+    from seatflow.operators.pricing import confidence_score, constrain_fare, occupancy_factor, route_factor
+
+    occ = spark.createDataFrame([(0.9,), (0.2,), (0.5,), (0.8,), (0.3,)], "r double")
+    assert [r.f for r in occ.select(occupancy_factor(F.col("r")).alias("f")).collect()] == [1.25, 0.933, 1.0, 1.0, 1.0]
+    routes = spark.createDataFrame([(600.0, "sleeper"), (80.0, "premium"), (80.0, "regular")], "d double, s string")
+    assert [r.f for r in routes.select(route_factor(F.col("d"), F.col("s")).alias("f")).collect()] == [1.1, 0.95, 1.0]
+    fares = spark.createDataFrame([(100.0, 50.0), (100.0, 300.0), (100.0, 123.0), (100.0, 122.5), (100.0, 127.5)], "b double, raw double")
+    got = [r.f for r in fares.select(constrain_fare(F.col("b"), F.col("raw")).alias("f")).collect()]
+    assert got == [70.0, 250.0, 125.0, 120.0, 130.0]
+    conf = spark.createDataFrame([(100, 0.8), (5, 0.3), (20, None)], "k int, p double")
+    got = [r.c for r in conf.select(confidence_score(F.col("k"), F.col("p")).alias("c")).collect()]
+    assert got == [1.0, 0.73, 0.95]
