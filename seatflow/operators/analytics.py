@@ -385,6 +385,36 @@ def revenue_by_route_hour_weekday(stored: Stored) -> DataFrame:
     )
 
 
+def demand_by_weekday_hour(stored: Stored) -> DataFrame:
+    """Network-wide demand by ISO departure weekday and UTC hour.
+
+    Over all stored snapshots: snapshots, distinct schedules and the exact
+    mean occupancy rate (r3); over the latest snapshot of every schedule and
+    seat type: seats sold and estimated revenue (r2). One row per weekday and
+    hour with at least one snapshot -- the heatmap operators plan capacity
+    and peak pricing from.
+    """
+    f = facts(stored)
+    keys = [(F.weekday("departure_time") + 1).cast("int").alias("weekday"), F.hour("departure_time").cast("int").alias("hour")]
+    load = f.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("long").alias("snapshots"),
+        F.count_distinct("schedule_id").cast("long").alias("schedules"),
+        mean_even("occupancy_rate", 3).alias("average_occupancy_rate"),
+    )
+    sold = _latest_revenue(stored).groupBy(*keys).agg(
+        F.sum("occupied_seats").cast("long").alias("seats_sold"), F.sum("_revenue").alias("_rev")
+    )
+    return load.join(sold, ["weekday", "hour"], "left").select(
+        "weekday",
+        "hour",
+        "snapshots",
+        "schedules",
+        "average_occupancy_rate",
+        F.coalesce(F.col("seats_sold"), F.lit(0)).cast("long").alias("seats_sold"),
+        py_round(F.coalesce(F.col("_rev").cast("double"), F.lit(0.0)), 2).alias("revenue"),
+    )
+
+
 def revenue_per_km(stored: Stored) -> DataFrame:
     """Revenue of each stored route's latest snapshots, and per kilometre."""
     per_route = _latest_revenue(stored).groupBy("route_id").agg(F.sum("_revenue").alias("_rev"))
@@ -828,6 +858,16 @@ SELECT route_id, CAST(isodow(departure_time) AS INTEGER) AS weekday, CAST(hour(d
        count(DISTINCT schedule_id) AS schedules
 FROM lrev GROUP BY route_id, isodow(departure_time), hour(departure_time)"""
 
+DEMAND_BY_WEEKDAY_HOUR_SQL = f"""WITH {_S}, {_LATEST_REVENUE},
+load AS (SELECT CAST(isodow(departure_time) AS INTEGER) AS weekday, CAST(hour(departure_time) AS INTEGER) AS hour,
+                count(*) AS snapshots, count(DISTINCT schedule_id) AS schedules, {_sums('occupancy_rate', 'rate')}
+         FROM s_facts GROUP BY ALL),
+sold AS (SELECT CAST(isodow(departure_time) AS INTEGER) AS weekday, CAST(hour(departure_time) AS INTEGER) AS hour,
+                sum(occupied_seats) AS seats, CAST(sum(revenue) AS DOUBLE) AS rev FROM lrev GROUP BY ALL)
+SELECT l.weekday, l.hour, l.snapshots, l.schedules, {_mean_rounded('rate', 3)} AS average_occupancy_rate,
+       CAST(coalesce(s.seats, 0) AS BIGINT) AS seats_sold, {_r('coalesce(s.rev, 0)', 2)} AS revenue
+FROM load l LEFT JOIN sold s USING (weekday, hour)"""
+
 REVENUE_PER_KM_SQL = f"""WITH {_S}, {_LATEST_REVENUE},
 per_route AS (SELECT route_id, CAST(sum(revenue) AS DOUBLE) AS rev FROM lrev GROUP BY route_id)
 SELECT r.route_id, r.distance_km, {_r('coalesce(p.rev, 0)', 2)} AS revenue,

@@ -148,6 +148,11 @@ def revenue_by_route_hour_weekday(spark, data_dir):
     return A.revenue_by_route_hour_weekday(_stored(spark, data_dir))
 
 
+def demand_by_weekday_hour(spark, data_dir):
+    """Network-wide occupancy, seats sold and revenue by departure weekday and hour."""
+    return A.demand_by_weekday_hour(_stored(spark, data_dir))
+
+
 def revenue_per_km(spark, data_dir):
     """Estimated revenue per route and per kilometre."""
     return A.revenue_per_km(_stored(spark, data_dir))

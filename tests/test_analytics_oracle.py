@@ -23,6 +23,7 @@ CASES = [
     ("route_daily_trend", A.ROUTE_DAILY_TREND_SQL),
     ("revenue_by_route_hour_weekday", A.REVENUE_BY_ROUTE_HOUR_WEEKDAY_SQL),
     ("revenue_per_km", A.REVENUE_PER_KM_SQL),
+    ("demand_by_weekday_hour", A.DEMAND_BY_WEEKDAY_HOUR_SQL),
     ("route_profile", A.ROUTE_PROFILE_SQL),
     ("schedules_by_time_of_day", A.SCHEDULES_BY_TIME_OF_DAY_SQL),
     ("lead_time_fill", A.LEAD_TIME_FILL_SQL),
