@@ -51,3 +51,12 @@ def heavy_hitter_schedules(raw_occupancy: DataFrame, share: float = 0.01) -> Dat
         .filter(F.col("approx_rows") > F.lit(float(share)) * F.col("_total"))
         .select("schedule_id", F.col("approx_rows").cast("long"))
     )
+
+
+# ------------------------------------------------------------------ reference SQL
+# The heavy-hitter counts above are exact, so a plain statement gives the same
+# rows over the raw occupancy table.
+
+HEAVY_HITTER_SCHEDULES_SQL = """SELECT schedule_id, count(*) AS approx_rows FROM occupancy
+WHERE schedule_id IS NOT NULL GROUP BY schedule_id
+HAVING count(*) > 0.01 * (SELECT count(*) FROM occupancy)"""
