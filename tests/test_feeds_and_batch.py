@@ -161,3 +161,25 @@ def test_quality_log_written_once(spark, small_dir, tmp_path):
     write_quality_log(issues, path)
     write_quality_log(issues, path)
     assert spark.read.parquet(path).count() == issues.count() > 0
+
+
+def test_feed_folder_batch_run(spark, small_dir, feed_dir, tmp_path):
+    import shutil
+
+    from seatflow.plans.batch import run_feed_folder
+
+    landing = tmp_path / "landing"
+    shutil.copytree(feed_dir, landing)
+    for broken in ("occupancy_20990101_bad.json", "occupancy_20990102_empty.json", "schedules_20990103_noarray.json"):
+        (landing / broken).unlink()
+    routes = pq.read_table(f"{small_dir}/routes.parquet").to_pylist()
+    operators = pq.read_table(f"{small_dir}/operators.parquet").to_pylist()
+    (landing / "routes_metadata.json").write_text(json.dumps({"routes": routes}, default=str))
+    (landing / "operators_metadata.json").write_text(json.dumps({"operators": operators}, default=str))
+    target, ckpt, archive = str(tmp_path / "wh"), str(tmp_path / "ckpt"), str(tmp_path / "archive")
+    first = {r.feed: r for r in run_feed_folder(spark, str(landing), target, ckpt, archive).collect()}
+    assert first["occupancy"].records_stored == jobs.ingest_occupancy(spark, small_dir).count()
+    assert first["routes"].records_stored == jobs.load_routes(spark, small_dir).count()
+    second = {r.feed: r for r in run_feed_folder(spark, str(landing), target, ckpt, archive).collect()}
+    assert second["occupancy"].records_read == 0 and second["routes"].records_stored == 0
+    assert (landing / "routes_metadata.json").exists()
