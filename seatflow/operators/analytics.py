@@ -126,19 +126,35 @@ def route_statistics(stored: Stored, as_of=None, days_back: int = 7) -> DataFram
     The window holds active schedules whose service date is on or after
     (as_of's date - days_back); there is no upper bound. Null rates and fares
     are skipped; means are rounded half-up into decimals.
+
+    Snapshots are first reduced to one row of exact sums per schedule (a
+    partial aggregation, so the hot shuttle schedule shrinks map-side); the
+    left join from the window's schedules then pairs one row with one row.
     """
     since = F.date_sub(F.to_date(ts_lit(as_of)), int(days_back))
     window = stored.schedules.filter(F.col("is_active") & (F.col("date") >= since)).select("schedule_id", "route_id")
-    snaps = stored.occupancy.select("schedule_id", "occupancy_rate", "fare", "total_seats", "occupied_seats")
+    per_schedule = stored.occupancy.groupBy("schedule_id").agg(
+        decimal_sum("occupancy_rate").alias("rs"),
+        F.count("occupancy_rate").alias("rn"),
+        decimal_sum("fare").alias("fs"),
+        F.count("fare").alias("fn"),
+        F.sum("total_seats").alias("seats"),
+        F.sum("occupied_seats").alias("occupied"),
+    )
+
+    def mean(total: str, n: str, places: int, precision: int) -> Column:
+        q = F.try_divide(F.sum(total), F.sum(n).cast("decimal(20,0)"))
+        return F.round(q, places).cast(f"decimal({precision},{places})")
+
     per_route = (
-        window.join(snaps, "schedule_id", "left")
+        window.join(per_schedule, "schedule_id", "left")
         .groupBy("route_id")
         .agg(
-            F.count_distinct("schedule_id").alias("total_schedules"),
-            mean_half_up("occupancy_rate", 3, 5).alias("_rate"),
-            mean_half_up("fare", 2, 10).alias("_fare"),
-            F.sum("total_seats").alias("_seats"),
-            F.sum("occupied_seats").alias("_occupied"),
+            F.count(F.lit(1)).alias("total_schedules"),
+            mean("rs", "rn", 3, 5).alias("_rate"),
+            mean("fs", "fn", 2, 10).alias("_fare"),
+            F.sum("seats").alias("_seats"),
+            F.sum("occupied").alias("_occupied"),
         )
     )
     return stored.routes.select("route_id").join(per_route, "route_id", "left").select(
