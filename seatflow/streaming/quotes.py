@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from seatflow.operators.analytics import history_points
-from seatflow.operators.pricing import invalid_quote_requests, pricing_results, quote_fares
+from seatflow.operators.pricing import QUOTE_FARES_SQL, invalid_quote_requests, pricing_results, quote_fares
 from seatflow.plans.batch import append, read_existing
 from seatflow.plans.stored import Stored
 from seatflow.session import configure_session
@@ -84,3 +84,13 @@ def streamed_quotes(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(f"{target.rstrip('/')}/quotes").select(
         "request_id", "suggested_fare", "fare_adjustment_percentage", "confidence_score", "calculation_timestamp"
     )
+
+
+# ------------------------------------------------------------------ reference SQL
+# The streamed quotes equal the batch quotes; DuckDB statement over the raw
+# tables as views.
+
+STREAM_QUOTE_PRICING_SQL = (
+    "SELECT request_id, suggested_fare, fare_adjustment_percentage, confidence_score, calculation_timestamp "
+    "FROM (" + QUOTE_FARES_SQL + ")"
+)
