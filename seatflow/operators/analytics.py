@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from seatflow.functions.numeric import decimal_sum, exact_mean, mean_decimal, mean_even, mean_half_up, py_round
 from seatflow.functions.times import hours_between, instant_days_before, midnight_days_before, ts_lit
 from seatflow.plans.stored import STORED_TABLES_SQL as _S
+from seatflow.plans.stored_sql import sql_mean_rounded, sql_round, sql_sums
 from seatflow.plans.stored import Stored, facts
 
 
@@ -713,7 +714,7 @@ def booking_pace(occupancy: DataFrame) -> DataFrame:
 # a rounded mean is computed exactly from a decimal sum by remainder tests.
 
 
-def _r(expr: str, places: int) -> str:
+def sql_round(expr: str, places: int) -> str:
     return f"CAST(printf('%.{places}f', {expr}) AS DOUBLE)"
 
 
@@ -721,12 +722,12 @@ def _dec(col: str) -> str:
     return f"CAST(CAST({col} AS VARCHAR) AS DECIMAL(38, 18))"
 
 
-def _sums(col: str, name: str) -> str:
+def sql_sums(col: str, name: str) -> str:
     """Exact decimal sum and count of a column, as ``name_s`` and ``name_n``."""
     return f"sum({_dec(col)}) AS {name}_s, count({col}) AS {name}_n"
 
 
-def _mean_rounded(name: str, places: int, ties_even: bool = True) -> str:
+def sql_mean_rounded(name: str, places: int, ties_even: bool = True) -> str:
     """Round sum/count exactly to ``places`` from ``name_s`` and ``name_n``."""
     s, n, k = f"{name}_s", f"{name}_n", 10**places
     q0 = f"CAST(floor(CAST({s} AS DOUBLE) * {k} / {n}) AS HUGEINT)"
@@ -746,18 +747,18 @@ SELECT source_file, record_index, schedule_id, route_id, operator_id, departure_
 FROM s_facts"""
 
 _STATS_SUMS = f"""count(DISTINCT schedule_id) AS total_schedules,
-  {_sums('coalesce(occupancy_rate, 0)', 'rate')}, {_sums('fare', 'fare')},
+  {sql_sums('coalesce(occupancy_rate, 0)', 'rate')}, {sql_sums('fare', 'fare')},
   min(coalesce(occupancy_rate, 0)) AS min_rate, max(coalesce(occupancy_rate, 0)) AS max_rate,
   min(fare) AS min_fare, max(fare) AS max_fare,
   sum(total_seats) AS seats, sum(occupied_seats) AS occupied"""
 
 _STATS_OUT = f"""CAST(coalesce(total_schedules, 0) AS BIGINT) AS total_schedules,
-  coalesce({_mean_rounded('rate', 3)}, 0) AS average_occupancy_rate,
-  coalesce({_r('min_rate', 3)}, 0) AS min_occupancy_rate,
-  coalesce({_r('max_rate', 3)}, 0) AS max_occupancy_rate,
-  coalesce({_mean_rounded('fare', 2)}, 0) AS average_fare,
-  coalesce({_r('min_fare', 2)}, 0) AS min_fare,
-  coalesce({_r('max_fare', 2)}, 0) AS max_fare,
+  coalesce({sql_mean_rounded('rate', 3)}, 0) AS average_occupancy_rate,
+  coalesce({sql_round('min_rate', 3)}, 0) AS min_occupancy_rate,
+  coalesce({sql_round('max_rate', 3)}, 0) AS max_occupancy_rate,
+  coalesce({sql_mean_rounded('fare', 2)}, 0) AS average_fare,
+  coalesce({sql_round('min_fare', 2)}, 0) AS min_fare,
+  coalesce({sql_round('max_fare', 2)}, 0) AS max_fare,
   CAST(coalesce(seats, 0) AS BIGINT) AS total_seats_available,
   CAST(coalesce(occupied, 0) AS BIGINT) AS total_seats_occupied"""
 
@@ -773,29 +774,29 @@ SELECT r.route_id, r.origin, r.destination, r.distance_km, {_STATS_OUT}
 FROM s_routes r LEFT JOIN agg USING (route_id)"""
 
 _GROUP_SUMS = f"""count(DISTINCT schedule_id) AS schedules, count(*) AS snapshots,
-  {_sums('occupancy_rate', 'rate')}, {_sums('fare', 'fare')}"""
-_GROUP_OUT = f"""{_mean_rounded('rate', 3)} AS average_occupancy_rate, {_mean_rounded('fare', 2)} AS average_fare"""
+  {sql_sums('occupancy_rate', 'rate')}, {sql_sums('fare', 'fare')}"""
+_GROUP_OUT = f"""{sql_mean_rounded('rate', 3)} AS average_occupancy_rate, {sql_mean_rounded('fare', 2)} AS average_fare"""
 
 ROUTE_STATISTICS_SQL = f"""WITH {_S},
 win AS (SELECT schedule_id, route_id FROM s_schedules
         WHERE is_active AND date >= DATE '2024-05-20' - INTERVAL 7 DAY),
 agg AS (
-  SELECT w.route_id, count(DISTINCT w.schedule_id) AS n, {_sums('o.occupancy_rate', 'rate')},
-         {_sums('o.fare', 'fare')}, sum(o.total_seats) AS seats, sum(o.occupied_seats) AS occ
+  SELECT w.route_id, count(DISTINCT w.schedule_id) AS n, {sql_sums('o.occupancy_rate', 'rate')},
+         {sql_sums('o.fare', 'fare')}, sum(o.total_seats) AS seats, sum(o.occupied_seats) AS occ
   FROM win w LEFT JOIN s_occupancy o USING (schedule_id) GROUP BY w.route_id)
 SELECT r.route_id, CAST(coalesce(a.n, 0) AS BIGINT) AS total_schedules,
-       CAST(coalesce({_mean_rounded('rate', 3, False)}, 0) AS DECIMAL(5, 3)) AS avg_occupancy_rate,
-       CAST(coalesce({_mean_rounded('fare', 2, False)}, 0) AS DECIMAL(10, 2)) AS avg_fare,
+       CAST(coalesce({sql_mean_rounded('rate', 3, False)}, 0) AS DECIMAL(5, 3)) AS avg_occupancy_rate,
+       CAST(coalesce({sql_mean_rounded('fare', 2, False)}, 0) AS DECIMAL(10, 2)) AS avg_fare,
        CAST(coalesce(a.seats, 0) AS BIGINT) AS total_seats_available,
        CAST(coalesce(a.occ, 0) AS BIGINT) AS total_seats_occupied
 FROM s_routes r LEFT JOIN agg a USING (route_id)"""
 
 ROUTE_POPULARITY_RECENT_SQL = f"""WITH {_S},
-agg AS (SELECT route_id, count(*) AS n, {_sums('occupancy_rate', 'rate')} FROM s_facts
+agg AS (SELECT route_id, count(*) AS n, {sql_sums('occupancy_rate', 'rate')} FROM s_facts
         WHERE landed_at >= TIMESTAMP '2024-04-20 00:00:00' GROUP BY route_id)
 SELECT r.route_id,
        CAST(CASE WHEN a.n IS NULL THEN 0.5 WHEN a.rate_n = 0 THEN 0
-                 ELSE least(1.0, {_mean_rounded('rate', 3, False)}) END AS DECIMAL(5, 3)) AS popularity
+                 ELSE least(1.0, {sql_mean_rounded('rate', 3, False)}) END AS DECIMAL(5, 3)) AS popularity
 FROM s_routes r LEFT JOIN agg a USING (route_id)"""
 
 ROUTE_POPULARITY_SCORE_SQL = f"""WITH {_S},
@@ -803,7 +804,7 @@ per_route AS (SELECT route_id, avg(occupancy_rate) AS m, stddev_samp(occupancy_r
                      count(occupancy_rate) AS n FROM s_facts GROUP BY route_id)
 SELECT r.route_id,
        CASE WHEN coalesce(p.n, 0) = 0 THEN 0.5
-            ELSE {_r('greatest(0.0, least(1.0, 0.7 * p.m + 0.3 * CASE WHEN p.n > 1 THEN 1 - p.sd ELSE 1 END))', 2)}
+            ELSE {sql_round('greatest(0.0, least(1.0, 0.7 * p.m + 0.3 * CASE WHEN p.n > 1 THEN 1 - p.sd ELSE 1 END))', 2)}
        END AS popularity_score,
        CAST(coalesce(p.n, 0) AS BIGINT) AS snapshots
 FROM s_routes r LEFT JOIN per_route p USING (route_id)"""
@@ -870,24 +871,24 @@ lrev AS (SELECT l.*, s.route_id, s.operator_id, s.departure_time,
 
 REVENUE_BY_ROUTE_HOUR_WEEKDAY_SQL = f"""WITH {_S}, {_LATEST_REVENUE}
 SELECT route_id, CAST(isodow(departure_time) AS INTEGER) AS weekday, CAST(hour(departure_time) AS INTEGER) AS hour,
-       {_r('CAST(sum(revenue) AS DOUBLE)', 2)} AS revenue, CAST(sum(occupied_seats) AS BIGINT) AS seats_sold,
+       {sql_round('CAST(sum(revenue) AS DOUBLE)', 2)} AS revenue, CAST(sum(occupied_seats) AS BIGINT) AS seats_sold,
        count(DISTINCT schedule_id) AS schedules
 FROM lrev GROUP BY route_id, isodow(departure_time), hour(departure_time)"""
 
 DEMAND_BY_WEEKDAY_HOUR_SQL = f"""WITH {_S}, {_LATEST_REVENUE},
 load AS (SELECT CAST(isodow(departure_time) AS INTEGER) AS weekday, CAST(hour(departure_time) AS INTEGER) AS hour,
-                count(*) AS snapshots, count(DISTINCT schedule_id) AS schedules, {_sums('occupancy_rate', 'rate')}
+                count(*) AS snapshots, count(DISTINCT schedule_id) AS schedules, {sql_sums('occupancy_rate', 'rate')}
          FROM s_facts GROUP BY ALL),
 sold AS (SELECT CAST(isodow(departure_time) AS INTEGER) AS weekday, CAST(hour(departure_time) AS INTEGER) AS hour,
                 sum(occupied_seats) AS seats, CAST(sum(revenue) AS DOUBLE) AS rev FROM lrev GROUP BY ALL)
-SELECT l.weekday, l.hour, l.snapshots, l.schedules, {_mean_rounded('rate', 3)} AS average_occupancy_rate,
-       CAST(coalesce(s.seats, 0) AS BIGINT) AS seats_sold, {_r('coalesce(s.rev, 0)', 2)} AS revenue
+SELECT l.weekday, l.hour, l.snapshots, l.schedules, {sql_mean_rounded('rate', 3)} AS average_occupancy_rate,
+       CAST(coalesce(s.seats, 0) AS BIGINT) AS seats_sold, {sql_round('coalesce(s.rev, 0)', 2)} AS revenue
 FROM load l LEFT JOIN sold s USING (weekday, hour)"""
 
 REVENUE_PER_KM_SQL = f"""WITH {_S}, {_LATEST_REVENUE},
 per_route AS (SELECT route_id, CAST(sum(revenue) AS DOUBLE) AS rev FROM lrev GROUP BY route_id)
-SELECT r.route_id, r.distance_km, {_r('coalesce(p.rev, 0)', 2)} AS revenue,
-       {_r('coalesce(p.rev, 0) / r.distance_km', 2)} AS revenue_per_km
+SELECT r.route_id, r.distance_km, {sql_round('coalesce(p.rev, 0)', 2)} AS revenue,
+       {sql_round('coalesce(p.rev, 0) / r.distance_km', 2)} AS revenue_per_km
 FROM s_routes r LEFT JOIN per_route p USING (route_id)"""
 
 ROUTE_PROFILE_SQL = f"""WITH {_S},
@@ -914,8 +915,8 @@ named AS (SELECT route_id, occupancy_rate,
                  CASE WHEN us < 0 THEN 'after' WHEN us < 2 * 3600e6 THEN '0-2' WHEN us < 12 * 3600e6 THEN '2-12'
                       WHEN us < 24 * 3600e6 THEN '12-24' WHEN us < 48 * 3600e6 THEN '24-48'
                       WHEN us < 72 * 3600e6 THEN '48-72' ELSE '72+' END AS band FROM banded),
-agg AS (SELECT route_id, band, count(*) AS snapshots, {_sums('occupancy_rate', 'rate')} FROM named GROUP BY ALL)
-SELECT route_id, band, snapshots, {_mean_rounded('rate', 3)} AS average_occupancy_rate FROM agg"""
+agg AS (SELECT route_id, band, count(*) AS snapshots, {sql_sums('occupancy_rate', 'rate')} FROM named GROUP BY ALL)
+SELECT route_id, band, snapshots, {sql_mean_rounded('rate', 3)} AS average_occupancy_rate FROM agg"""
 
 FARE_OUTLIERS_SQL = f"""WITH {_S},
 b AS (SELECT route_id, seat_type, quantile_cont(fare, 0.25) AS q1, quantile_cont(fare, 0.75) AS q3
@@ -928,7 +929,7 @@ OPERATOR_OCCUPANCY_SQL = f"""WITH {_S}, {_LATEST_REVENUE},
 agg AS (SELECT operator_id, {_GROUP_SUMS} FROM s_facts GROUP BY operator_id),
 rev AS (SELECT operator_id, CAST(sum(revenue) AS DOUBLE) AS rev FROM lrev GROUP BY operator_id)
 SELECT o.operator_id, o.name, o.is_active, a.schedules, a.snapshots, {_GROUP_OUT},
-       {_r('coalesce(rev.rev, 0)', 2)} AS revenue
+       {sql_round('coalesce(rev.rev, 0)', 2)} AS revenue
 FROM s_operators o JOIN agg a USING (operator_id) LEFT JOIN rev USING (operator_id)"""
 
 ROUTES_PER_OPERATOR_SQL = f"""WITH {_S},
@@ -940,9 +941,9 @@ SELECT o.operator_id, o.name, CAST(coalesce(p.routes, 0) AS BIGINT) AS routes,
 FROM s_operators o LEFT JOIN per_op p USING (operator_id)"""
 
 ROUTES_RANKED_30D_SQL = f"""WITH {_S},
-agg AS (SELECT route_id, count(*) AS snapshots, {_sums('occupancy_rate', 'rate')} FROM s_facts
+agg AS (SELECT route_id, count(*) AS snapshots, {sql_sums('occupancy_rate', 'rate')} FROM s_facts
         WHERE date >= DATE '2024-04-20' AND date < DATE '2024-05-20' GROUP BY route_id)
-SELECT route_id, snapshots, {_mean_rounded('rate', 3)} AS average_occupancy_rate,
+SELECT route_id, snapshots, {sql_mean_rounded('rate', 3)} AS average_occupancy_rate,
        CAST(rank() OVER (ORDER BY rate_s / rate_n DESC) AS INTEGER) AS rank
 FROM agg"""
 

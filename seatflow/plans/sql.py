@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seatflow.config import as_of_text
-from seatflow.operators.analytics import _mean_rounded, _sums
+from seatflow.plans.stored_sql import sql_mean_rounded, sql_sums
 from seatflow.operators.lookups import schedule_occupancy_summary
 from seatflow.operators.quality import data_quality_metrics
 from seatflow.plans.stored import STORED_TABLES_SQL, Stored
@@ -87,18 +87,18 @@ def route_functions_for_all_routes(spark: SparkSession) -> DataFrame:
 # over the raw tables as views.
 
 SQL_ROUTE_FUNCTIONS_SQL = f"""WITH {STORED_TABLES_SQL},
-pop AS (SELECT route_id, count(*) AS n, {_sums('occupancy_rate', 'prate')} FROM s_facts
+pop AS (SELECT route_id, count(*) AS n, {sql_sums('occupancy_rate', 'prate')} FROM s_facts
         WHERE landed_at >= TIMESTAMP '2024-04-20 00:00:00' GROUP BY route_id),
 win AS (SELECT schedule_id, route_id FROM s_schedules WHERE is_active AND date >= DATE '2024-05-13'),
-st AS (SELECT w.route_id, count(DISTINCT w.schedule_id) AS n, {_sums('o.occupancy_rate', 'rate')},
-              {_sums('o.fare', 'fare')}, sum(o.total_seats) AS seats, sum(o.occupied_seats) AS occ
+st AS (SELECT w.route_id, count(DISTINCT w.schedule_id) AS n, {sql_sums('o.occupancy_rate', 'rate')},
+              {sql_sums('o.fare', 'fare')}, sum(o.total_seats) AS seats, sum(o.occupied_seats) AS occ
        FROM win w LEFT JOIN s_occupancy o USING (schedule_id) GROUP BY w.route_id)
 SELECT r.route_id,
        CAST(CASE WHEN p.n IS NULL THEN 0.5 WHEN p.prate_n = 0 THEN 0
-                 ELSE least(1.0, {_mean_rounded('p.prate', 3, False)}) END AS DECIMAL(5, 3)) AS popularity,
+                 ELSE least(1.0, {sql_mean_rounded('p.prate', 3, False)}) END AS DECIMAL(5, 3)) AS popularity,
        CAST(coalesce(st.n, 0) AS BIGINT) AS total_schedules,
-       CAST(coalesce({_mean_rounded('st.rate', 3, False)}, 0) AS DECIMAL(5, 3)) AS avg_occupancy_rate,
-       CAST(coalesce({_mean_rounded('st.fare', 2, False)}, 0) AS DECIMAL(10, 2)) AS avg_fare,
+       CAST(coalesce({sql_mean_rounded('st.rate', 3, False)}, 0) AS DECIMAL(5, 3)) AS avg_occupancy_rate,
+       CAST(coalesce({sql_mean_rounded('st.fare', 2, False)}, 0) AS DECIMAL(10, 2)) AS avg_fare,
        CAST(coalesce(st.seats, 0) AS BIGINT) AS total_seats_available,
        CAST(coalesce(st.occ, 0) AS BIGINT) AS total_seats_occupied
 FROM s_routes r LEFT JOIN pop p USING (route_id) LEFT JOIN st USING (route_id)"""
