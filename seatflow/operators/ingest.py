@@ -7,11 +7,12 @@ and the issue counts all come from the same tagged frame.
 
 Skew notes. Removing repeated deliveries is an aggregation on the position,
 which Spark pre-aggregates before the shuffle, so a large group of copies
-shrinks map-side. The schedule check of occupancy is a join on schedule_id,
-where one shuttle schedule may carry a large share of all rows: records with
-a null schedule_id bypass the join, and adaptive execution either broadcasts
-the stored schedule ids (when they prove small at run time) or splits the hot
-partition of the sort-merge join.
+shrinks map-side. The schedule check of occupancy is a left join on
+schedule_id with the records on the streamed side, where one shuttle schedule
+may carry a large share of all rows: adaptive execution either broadcasts the
+stored schedule ids (when they prove small at run time) or splits the hot
+partition of the sort-merge join. Choosing the stored record of a schedule
+is a ``min_by`` aggregation, also partial.
 """
 
 from __future__ import annotations
