@@ -148,3 +148,24 @@ def test_paging_arguments_are_checked(spark, sf_dir):
     with pytest.raises(ValueError):
         jobs.quality_report(spark, sf_dir, days_back=31)
     assert jobs.route_listing(spark, sf_dir, page=99).count() == 0
+
+
+def test_stored_and_quarantined_reconcile(spark, data_root):
+    import os
+
+    from seatflow.sources.inputs import read_inputs
+
+    for sf in ("sf0.01",):
+        d = os.path.join(data_root, sf)
+        inputs = read_inputs(spark, d)
+        for raw, stored, rejected in (
+            (inputs.schedules, jobs.ingest_schedules(spark, d), jobs.quarantine_schedules(spark, d)),
+            (inputs.occupancy, jobs.ingest_occupancy(spark, d), jobs.quarantine_occupancy(spark, d)),
+        ):
+            positions = raw.select("source_file", "record_index").distinct()
+            kept = stored.select("source_file", "record_index") if "record_index" in stored.columns else None
+            n_kept = stored.count()
+            assert n_kept + rejected.count() == positions.count()
+            assert rejected.select("source_file", "record_index").distinct().count() == rejected.count()
+            if kept is not None:
+                assert kept.join(rejected, ["source_file", "record_index"], "inner").count() == 0
