@@ -183,3 +183,14 @@ def test_feed_folder_batch_run(spark, small_dir, feed_dir, tmp_path):
     second = {r.feed: r for r in run_feed_folder(spark, str(landing), target, ckpt, archive).collect()}
     assert second["occupancy"].records_read == 0 and second["routes"].records_stored == 0
     assert (landing / "routes_metadata.json").exists()
+
+
+def test_empty_landing_folder(spark, tmp_path):
+    from seatflow.sources.feeds import read_routes
+
+    empty = str(tmp_path / "nothing")
+    os.makedirs(empty)
+    assert read_schedule_feed(spark, empty).count() == 0
+    assert read_occupancy_feed(spark, empty).count() == 0
+    assert read_routes(spark, empty).count() == 0
+    assert unreadable_feed_files(spark, empty).count() == 0
