@@ -78,10 +78,16 @@ def load_and_write(inputs: Inputs, location: str, as_of=None) -> Stored:
     the ones before it."""
     routes = _write_read(load_routes(inputs.routes, as_of).table, f"{location}/routes")
     operators = _write_read(load_operators(inputs.operators, as_of).table, f"{location}/operators")
+    # rows are clustered by the columns reports filter on, so Parquet row-group
+    # statistics let those scans skip most of the files' data
     schedules = _write_read(
-        ingest_schedules(inputs.schedules, routes, operators, as_of).table, f"{location}/schedules"
+        ingest_schedules(inputs.schedules, routes, operators, as_of).table.sortWithinPartitions("date"),
+        f"{location}/schedules",
+    )
+    occupancy = _write_read(
+        ingest_occupancy(inputs.occupancy, schedules, as_of).table.sortWithinPartitions("landed_at"),
+        f"{location}/occupancy",
     )
-    occupancy = _write_read(ingest_occupancy(inputs.occupancy, schedules, as_of).table, f"{location}/occupancy")
     return Stored(routes, operators, schedules, occupancy)
 
 
