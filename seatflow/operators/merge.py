@@ -18,11 +18,17 @@ def insert_if_absent(incoming: DataFrame, current: DataFrame | None, key: str |
 
     ``incoming`` must already hold one row per key. Returns only the rows to
     append; the stored table is the union of both.
+
+    The stored keys are first cut down to those of the incoming rows with a
+    semi join, which can broadcast the (usually small) incoming key set and
+    stream the stored table without shuffling it; the anti join then pairs
+    two small sides.
     """
     if current is None:
         return incoming
     keys = [key] if isinstance(key, str) else list(key)
-    return incoming.join(current.select(*keys), keys, "left_anti")
+    existing = current.select(*keys).join(incoming.select(*keys).distinct(), keys, "left_semi")
+    return incoming.join(existing, keys, "left_anti")
 
 
 def _number_new_keys(new_keys: DataFrame, order_col: str, id_col: str, current: DataFrame, current_id: str) -> DataFrame:
