@@ -91,6 +91,8 @@ def test_batch_load_is_idempotent(spark, small_dir, tmp_path):
     assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     assert first["occupancy"].records_stored == want.count()
     assert first["occupancy"].records_read == first["occupancy"].records_stored + first["occupancy"].records_rejected
+    for feed, raw_table in (("schedules", inputs.schedules), ("occupancy", inputs.occupancy)):
+        assert first[feed].records_read == raw_table.select("source_file", "record_index").distinct().count()
     sizes = {t: spark.read.parquet(f"{target}/{t}").count() for t in ("routes", "operators", "schedules", "occupancy", "quality_log")}
     second = {r.feed: r for r in run_batch_load(spark, *raw, target).collect()}
     assert second["schedules"].records_read == 0 and second["occupancy"].records_read == 0
