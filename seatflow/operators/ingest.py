@@ -19,13 +19,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatflow.config import FEED_RULES, SEAT_TYPES, FeedRules
 from seatflow.functions.numeric import half_up
 from seatflow.functions.times import parse_feed_date, parse_feed_time, ts_lit
 from seatflow.operators.merge import insert_if_absent
+from seatflow.operators.numbering import number_in_order
 from seatflow.operators.rules import failed, reasons
 
 POSITION = ["source_file", "record_index"]
@@ -236,16 +237,16 @@ def number_files(records: DataFrame, current: DataFrame | None = None) -> DataFr
 
     New files are numbered after those in ``current`` (a stored registry of
     the same shape), in landing order, then by name, so numbers already given
-    never change. The ranking runs over one row per file, not per record.
+    never change. The numbering runs over one row per file, not per record,
+    and is distributed (``number_in_order``).
     """
     files = records.groupBy("source_file").agg(F.min("landed_at").alias("_landed"))
-    base = F.lit(0).cast("long")
+    base = None
     if current is not None:
         files = files.join(current.select("source_file"), "source_file", "left_anti")
         files = files.crossJoin(current.agg(F.coalesce(F.max("file_no"), F.lit(0)).cast("long").alias("_base")))
         base = F.col("_base")
-    order = Window.orderBy("_landed", "source_file")
-    return files.select("source_file", (base + F.row_number().over(order)).cast("long").alias("file_no"))
+    return number_in_order(files, ["_landed", "source_file"], "file_no", base).select("source_file", "file_no")
 
 
 def snapshot_id(file_no="file_no", record_index="record_index") -> F.Column:

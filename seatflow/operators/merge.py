@@ -6,9 +6,10 @@ snapshot that the caller writes to a new location.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatflow.operators.numbering import number_in_order
 from seatflow.operators.rules import bad_name, not_positive, text_length_over
 from seatflow.plans.stored_sql import STORED_TABLES_SQL
 
@@ -34,17 +35,11 @@ def insert_if_absent(incoming: DataFrame, current: DataFrame | None, key: str |
 def _number_new_keys(new_keys: DataFrame, order_col: str, id_col: str, current: DataFrame, current_id: str) -> DataFrame:
     """New surrogate ids: max stored id + 1, + 2, ... in ``order_col`` order.
 
-    Change requests are a small, bounded stream (a few per unit of data), so
-    the single ordered window over the new keys is cheap; the stored table
-    contributes one aggregated maximum, never its rows.
+    The stored table contributes one aggregated maximum, never its rows; the
+    new keys are numbered in a distributed way (``number_in_order``).
     """
     base = current.agg(F.coalesce(F.max(current_id), F.lit(0)).cast("long").alias("_base"))
-    w = Window.orderBy(order_col)
-    return (
-        new_keys.crossJoin(base)
-        .withColumn(id_col, F.col("_base") + F.row_number().over(w))
-        .drop("_base")
-    )
+    return number_in_order(new_keys.crossJoin(base), [order_col], id_col, F.col("_base")).drop("_base")
 
 
 def pending_changes(changes: DataFrame, applied: DataFrame | None) -> DataFrame:

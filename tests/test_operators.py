@@ -169,3 +169,14 @@ def test_stored_and_quarantined_reconcile(spark, data_root):
             assert rejected.select("source_file", "record_index").distinct().count() == rejected.count()
             if kept is not None:
                 assert kept.join(rejected, ["source_file", "record_index"], "inner").count() == 0
+
+
+def test_number_in_order_is_consecutive(spark):
+    from seatflow.operators.numbering import number_in_order
+
+    rng = random.Random(5)
+    keys = [f"k{i:05d}" for i in range(2500)]
+    rng.shuffle(keys)
+    df = spark.createDataFrame([(k, 100) for k in keys], "k string, b long").repartition(13)
+    got = {r.k: r.n for r in number_in_order(df, ["k"], "n", F.col("b")).collect()}
+    assert [got[k] for k in sorted(keys)] == list(range(101, 2601))
