@@ -189,7 +189,7 @@ def schedule_occupancy_summary(stored: Stored) -> DataFrame:
     return with_snaps.select(*SUMMARY_COLUMNS).unionByName(without.select(*SUMMARY_COLUMNS))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ SQL statements for tests
 # DuckDB statements of the default calls above over the raw tables as views.
 
 ROUTE_BY_ID_SQL = f"""WITH {_S}

@@ -175,7 +175,7 @@ def apply_changes(
     return spark.read.parquet(f"{new_path}/table")
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ SQL statements for tests
 # DuckDB statements of both upserts applied to the stored tables as of the
 # default load time, over the raw tables as views.
 

@@ -477,7 +477,7 @@ def formula_comparison(requests: DataFrame, stored: Stored) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ SQL statements for tests
 # DuckDB statements of the pricing jobs over the raw tables, with every
 # literal a DOUBLE and the same evaluation order as the code above.
 

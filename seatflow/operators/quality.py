@@ -452,7 +452,7 @@ def quality_dimension_scores(
     return one.select(F.inline(rows))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ SQL statements for tests
 # DuckDB statements of the reports above over the raw tables as views.
 
 _LOG = """log AS (SELECT * REPLACE (timezone('UTC', detected_at) AS detected_at,

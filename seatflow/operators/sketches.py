@@ -53,7 +53,7 @@ def heavy_hitter_schedules(raw_occupancy: DataFrame, share: float = 0.01) -> Dat
     )
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ SQL statements for tests
 # The heavy-hitter counts above are exact, so a plain statement gives the same
 # rows over the raw occupancy table.
 

@@ -1,8 +1,8 @@
-"""Table constraints and record contracts, as tags rather than failures.
+"""Table constraints and record rules, as tags rather than failures.
 
 ``check_constraints`` applies the stored tables' CHECK and NOT NULL rules
 (a null passes a CHECK but fails NOT NULL); ``validate_records`` applies the
-request and record contracts. Both add a sorted ``violations`` array, so a
+rules that requests and records must meet. Both add a sorted ``violations`` array, so a
 caller splits good rows from bad with one filter instead of failing a write.
 """
 
@@ -58,11 +58,11 @@ def _length_between(c: Column, lo: int, hi: int) -> Column:
 
 
 def _invalid(cond: Column) -> Column:
-    """A contract rule fails when its condition is false or unknown."""
+    """A record rule fails when its condition is false or unknown."""
     return ~F.coalesce(cond, F.lit(False))
 
 
-CONTRACTS = {
+RECORD_RULES = {
     "route": lambda: {
         "origin_length": _invalid(_length_between(_c("origin"), 1, 100)),
         "destination_length": _invalid(_length_between(_c("destination"), 1, 100)),
@@ -95,6 +95,7 @@ CONTRACTS = {
 }
 
 
-def validate_records(df: DataFrame, contract: str) -> DataFrame:
-    """Add ``violations``: the contract rules each record breaks."""
-    return df.withColumn("violations", reasons(**CONTRACTS[contract]()))
+def validate_records(df: DataFrame, kind: str) -> DataFrame:
+    """Add ``violations``: the rules of ``kind`` (route, operator, schedule,
+    occupancy or request) that each record breaks."""
+    return df.withColumn("violations", reasons(**RECORD_RULES[kind]()))

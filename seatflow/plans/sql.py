@@ -82,7 +82,7 @@ def route_functions_for_all_routes(spark: SparkSession) -> DataFrame:
 
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ SQL statements for tests
 # DuckDB statement of both functions called with defaults for every route,
 # over the raw tables as views.
 

@@ -86,7 +86,7 @@ def streamed_quotes(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ SQL statements for tests
 # The streamed quotes equal the batch quotes; DuckDB statement over the raw
 # tables as views.
 

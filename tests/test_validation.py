@@ -1,4 +1,4 @@
-"""Constraint and contract tags on small frames with odd rows."""
+"""Constraint and record-rule tags on small frames with odd rows."""
 
 from datetime import datetime
 
@@ -15,7 +15,7 @@ def test_constraints_null_passes_check_but_not_not_null(spark):
     assert got[3] == ["fare_positive", "seat_type_not_null"]
 
 
-def test_request_contract(spark):
+def test_request_rules(spark):
     rows = [(1, 5, "regular", 0.5, None), (2, 0, "Premium", 1.2, 0.0), (3, None, None, None, float("nan"))]
     df = spark.createDataFrame(rows, "request_id long, route_id long, seat_type string, current_occupancy_rate double, current_fare double")
     got = {r.request_id: r.violations for r in validate_records(df, "request").collect()}
@@ -24,7 +24,7 @@ def test_request_contract(spark):
     assert got[3] == ["fare_null_or_positive", "rate_in_unit_interval", "route_id_positive", "seat_type"]
 
 
-def test_operator_contract_allows_missing_contacts(spark):
+def test_operator_rules_allow_missing_contacts(spark):
     df = spark.createDataFrame([("Acme", None, None), ("", "x" * 101, "1" * 21)], "name string, contact_email string, contact_phone string")
     got = [r.violations for r in validate_records(df, "operator").collect()]
     assert got == [[], ["email_length", "name_length", "phone_length"]]
