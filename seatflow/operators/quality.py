@@ -345,6 +345,59 @@ def orphan_records(raw_schedules: DataFrame, raw_occupancy: DataFrame, stored: S
     )
 
 
+def operator_feed_quality(tagged_schedules: DataFrame, stored: Stored, tagged_occupancy: DataFrame) -> DataFrame:
+    """Per stored operator: its schedule records and snapshots, stored and set aside.
+
+    Schedule records are the file positions naming the operator, with the
+    count failing each record rule; snapshots are those of the operator's
+    stored schedules, stored or rejected by the occupancy rules. Every count
+    is a partial aggregation per operator over tagged records.
+    """
+    def has(reason: str) -> Column:
+        return F.count_if(F.array_contains("reasons", reason)).cast("long").alias(reason)
+
+    sched = (
+        tagged_schedules.filter(F.col("operator_id").isNotNull())
+        .groupBy("operator_id")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("schedule_records"),
+            has("missing_id"),
+            has("bad_time"),
+            has("arrival_not_after_departure"),
+            has("unknown_route"),
+        )
+    )
+    stored_sched = stored.schedules.groupBy("operator_id").agg(F.count(F.lit(1)).cast("long").alias("schedules_stored"))
+    owner = stored.schedules.select("schedule_id", "operator_id")
+    snaps = (
+        tagged_occupancy.filter(F.col("schedule_id").isNotNull())
+        .join(owner, "schedule_id")
+        .groupBy("operator_id")
+        .agg(
+            F.count_if(F.size("reasons") == 0).cast("long").alias("snapshots_stored"),
+            F.count_if(F.size("reasons") > 0).cast("long").alias("snapshots_rejected"),
+        )
+    )
+    z = F.lit(0).cast("long")
+    counts = [
+        "schedule_records",
+        "schedules_stored",
+        "missing_id",
+        "bad_time",
+        "arrival_not_after_departure",
+        "unknown_route",
+        "snapshots_stored",
+        "snapshots_rejected",
+    ]
+    return (
+        stored.operators.select("operator_id", "name")
+        .join(sched, "operator_id", "left")
+        .join(stored_sched, "operator_id", "left")
+        .join(snaps, "operator_id", "left")
+        .select("operator_id", "name", *[F.coalesce(F.col(c), z).alias(c) for c in counts])
+    )
+
+
 def quality_dimension_scores(
     raw_schedules: DataFrame,
     raw_occupancy: DataFrame,
@@ -571,3 +624,33 @@ WHERE operator_id IS NOT NULL AND operator_id NOT IN (SELECT operator_id FROM s_
 UNION ALL
 SELECT 'occupancy', source_file, record_index, 'schedule_id', schedule_id FROM occ_pos
 WHERE schedule_id IS NOT NULL AND schedule_id NOT IN (SELECT schedule_id FROM s_schedules)"""
+
+OPERATOR_FEED_QUALITY_SQL = f"""WITH {_S},
+tagged AS (
+  SELECT p.operator_id,
+         p.schedule_id IS NULL OR p.route_id IS NULL OR p.operator_id IS NULL AS missing_id,
+         p.departure_time IS NULL OR p.arrival_time IS NULL AS bad_time,
+         coalesce(p.arrival_time <= p.departure_time, FALSE) AS not_after,
+         p.route_id IS NOT NULL AND p.route_id NOT IN (SELECT route_id FROM s_routes) AS unknown_route
+  FROM sched_pos p WHERE p.operator_id IS NOT NULL),
+sched AS (SELECT operator_id, count(*) AS n, count(*) FILTER (WHERE missing_id) AS missing_id,
+                 count(*) FILTER (WHERE bad_time) AS bad_time, count(*) FILTER (WHERE not_after) AS not_after,
+                 count(*) FILTER (WHERE unknown_route) AS unknown_route
+          FROM tagged GROUP BY operator_id),
+stored_sched AS (SELECT operator_id, count(*) AS n FROM s_schedules GROUP BY operator_id),
+snap_tags AS (
+  SELECT s.operator_id,
+         (o.fare IS NULL OR isnan(o.fare) OR o.fare <= 1 OR o.fare >= 100000 OR o.seat_type IS NULL
+          OR o.total_seats IS NULL OR o.occupied_seats IS NULL OR o.ts IS NULL
+          OR coalesce(o.total_seats <= 0 OR o.occupied_seats < 0, FALSE)) AS bad
+  FROM occ_pos o JOIN s_schedules s USING (schedule_id)),
+snaps AS (SELECT operator_id, count(*) FILTER (WHERE NOT bad) AS ok, count(*) FILTER (WHERE bad) AS bad
+          FROM snap_tags GROUP BY operator_id)
+SELECT op.operator_id, op.name,
+       CAST(coalesce(sc.n, 0) AS BIGINT) AS schedule_records, CAST(coalesce(ss.n, 0) AS BIGINT) AS schedules_stored,
+       CAST(coalesce(sc.missing_id, 0) AS BIGINT) AS missing_id, CAST(coalesce(sc.bad_time, 0) AS BIGINT) AS bad_time,
+       CAST(coalesce(sc.not_after, 0) AS BIGINT) AS arrival_not_after_departure,
+       CAST(coalesce(sc.unknown_route, 0) AS BIGINT) AS unknown_route,
+       CAST(coalesce(sn.ok, 0) AS BIGINT) AS snapshots_stored, CAST(coalesce(sn.bad, 0) AS BIGINT) AS snapshots_rejected
+FROM s_operators op LEFT JOIN sched sc USING (operator_id) LEFT JOIN stored_sched ss USING (operator_id)
+LEFT JOIN snaps sn USING (operator_id)"""

@@ -304,6 +304,15 @@ def orphan_records(spark, data_dir, as_of=None):
     return Q.orphan_records(inputs.schedules, inputs.occupancy, _stored(spark, data_dir, as_of))
 
 
+def operator_feed_quality(spark, data_dir, as_of=None):
+    """Per operator: schedule records and snapshots stored and set aside, by rule."""
+    inputs = read_inputs(spark, data_dir)
+    stored = _stored(spark, data_dir, as_of)
+    tagged_schedules = I.tag_schedules(inputs.schedules, stored.routes, stored.operators)
+    tagged_occupancy = I.tag_occupancy(inputs.occupancy, stored.schedules)
+    return Q.operator_feed_quality(tagged_schedules, stored, tagged_occupancy)
+
+
 def quality_dimension_scores(spark, data_dir, as_of=None):
     """Completeness, accuracy, consistency, timeliness and outlier scores."""
     inputs = read_inputs(spark, data_dir)

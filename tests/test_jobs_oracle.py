@@ -26,6 +26,7 @@ CASES = [
     ("republished_schedules", Q.REPUBLISHED_SCHEDULES_SQL),
     ("occupancy_before_schedule", Q.OCCUPANCY_BEFORE_SCHEDULE_SQL),
     ("orphan_records", Q.ORPHAN_RECORDS_SQL),
+    ("operator_feed_quality", Q.OPERATOR_FEED_QUALITY_SQL),
     ("route_by_id", L.ROUTE_BY_ID_SQL),
     ("active_operators", L.ACTIVE_OPERATORS_SQL),
     ("route_listing", L.ROUTE_LISTING_SQL),
