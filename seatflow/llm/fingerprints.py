@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seatflow.llm.common import read_table
+from seatflow.llm.common import read_table, written
 
 #: Words in a shingle, and one over the fraction of hashes that are kept.
 SHINGLE_WORDS = 5
@@ -19,6 +19,9 @@ SCALE = 16
 #: Ids that share a range; a range is one unit of work when neighbours are looked up.
 RANGE_BITS = 10
 
+#: Up to so many ranges (24 bytes each) are broadcast; with more, texts are shuffled once more to find those that begin one.
+BROADCAST_RANGES = 1_000_000
+
 
 def named(value: Column, body) -> Column:
     """body(value), with value computed once for a row."""
@@ -82,7 +85,8 @@ def with_next(docs: DataFrame) -> DataFrame:
     is also sent to the range before it, where it follows all others.
     """
     own = docs.select("*", F.shiftright("doc_id", RANGE_BITS).alias("_to"), F.lit(0).alias("_guest"))
-    heads = earlier_ranges(docs.select(F.col("doc_id").alias("_id")))
+    heads = written(earlier_ranges(docs.select(F.col("doc_id").alias("_id"))))
+    heads = F.broadcast(heads) if heads.count() <= BROADCAST_RANGES else heads
     guests = docs.join(heads, F.col("doc_id") == F.col("_id")).select(*docs.columns, "_to", F.lit(1).alias("_guest"))
     order = Window.partitionBy("_to").orderBy("_guest", "doc_id", "text")
     both = own.unionByName(guests).withColumn("next_text", F.lead("text").over(order)).withColumn("next_marks", F.lead("marks").over(order))
