@@ -15,13 +15,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatflow.llm.common import id_remainder, read_table, written
 
-#: Bytes that a context may have. With the next one they fill a 64-bit number.
-DEPTH = 7
+#: Bytes that a context may have. With the next one they fit a 64-bit number.
+DEPTH = 5
 
 #: Least part of all predicted bytes that follow a context for it to be kept, so at most DEPTH / LEAST_SHARE contexts are.
 LEAST_SHARE = 2e-5
@@ -36,7 +36,7 @@ BACKING = 4.0
 BEFORE, AFTER = b"\n", b" "
 
 #: Ids of documents that are scored together share all but so many bits.
-BLOCK_BITS = 12
+BLOCK_BITS = 13
 
 _HELD = 1 << 20
 
@@ -193,12 +193,14 @@ def score_texts(docs: DataFrame, learn: Column, smoothing: float = 0.1) -> DataF
     only. Repeated rows count and score as often as they occur.
 
     Documents are scored in blocks of neighbouring ids. A block is sent each of
-    its words once, with count and score, so no task holds the vocabulary.
+    its own words with their counts, so no task holds the vocabulary.
     """
     block = F.shiftright(F.coalesce("doc_id", F.xxhash64("text")), BLOCK_BITS)
     texts = docs.select("doc_id", F.coalesce(learn, F.lit(False)).alias("learn"), "text", block.alias("block"))
-    found = written(count_words(texts))
-    counts = written(found.groupBy("word").agg(F.sum("n").alias("n")))
+    # A word has a row for each block and task that holds it, so even the most frequent ones have few.
+    same = Window.partitionBy("word")
+    every = written(count_words(texts).select("block", "word", F.sum("n").over(same).alias("n"), (F.row_number().over(same.orderBy("block")) == 1).alias("first")))
+    counts = every.where("first").select("word", "n")
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     discount = totals[2] / max(1, totals[2] + 2 * totals[3])
     freed = max(1.0, discount * totals[1]) / 2
@@ -211,18 +213,12 @@ def score_texts(docs: DataFrame, learn: Column, smoothing: float = 0.1) -> DataF
 
     tree = docs.sparkSession.sparkContext.broadcast(SuffixTree(kept_contexts(count_grams(counts.where("n > 0"))).toArrow()))
 
-    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spelling = 10 ** tree.value.score(batch.column("word").to_pylist())
-            share = np.maximum(batch.column("n").to_numpy() - discount, 0) + freed * spelling
-            yield batch.append_column("score", pa.array(np.log10(np.maximum(share / max(1, totals[0]), 1e-300)), pa.float64()))
-
-    scored = counts.mapInArrow(spelled, "word binary, n bigint, score double")
-    needed = found.select("block", "word").distinct().join(scored, "word").select("block", "word", "n", "score")
-
     def judge(_: tuple, block_texts: pa.Table, words: pa.Table) -> pa.Table:
-        place = {w: i for i, w in enumerate(words.column("word").to_pylist())}
-        n, score = words.column("n").to_numpy(), words.column("score").to_numpy()
+        count = dict(zip(words.column("word").to_pylist(), words.column("n").to_pylist(), strict=True))
+        place = {w: i for i, w in enumerate(count)}
+        n = np.fromiter(count.values(), np.int64, len(count))
+        share = np.maximum(n - discount, 0) + freed * 10 ** tree.value.score(list(count))
+        score = np.log10(np.maximum(share / max(1, totals[0]), 1e-300))
         base = np.log10((n + smoothing) / norm)
         rows: list[tuple] = []
         for text in block_texts.column("text"):
@@ -242,7 +238,7 @@ def score_texts(docs: DataFrame, learn: Column, smoothing: float = 0.1) -> DataF
     names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "spelled_score"]
     empty = pa.table([pa.array([], k) for k in kinds], names=names)
     schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double, spelled_score double"
-    return texts.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(judge, schema)
+    return texts.groupBy("block").cogroup(every.select("block", "word", "n").groupBy("block")).applyInArrow(judge, schema)
 
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
