@@ -11,9 +11,9 @@ from seatflow.config import as_of_text
 
 # ISO-8601 as the producers write it: date 'T' time, an optional 1-6 digit
 # fraction, then optionally 'Z' or a +HH:MM / -HH:MM offset.
-ISO_FEED_TIME = r"^\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+ISO_FEED_TIME = r"^\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def _col(c) -> Column:

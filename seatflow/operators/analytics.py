@@ -714,33 +714,6 @@ def booking_pace(occupancy: DataFrame) -> DataFrame:
 # a rounded mean is computed exactly from a decimal sum by remainder tests.
 
 
-def sql_round(expr: str, places: int) -> str:
-    return f"CAST(printf('%.{places}f', {expr}) AS DOUBLE)"
-
-
-def _dec(col: str) -> str:
-    return f"CAST(CAST({col} AS VARCHAR) AS DECIMAL(38, 18))"
-
-
-def sql_sums(col: str, name: str) -> str:
-    """Exact decimal sum and count of a column, as ``name_s`` and ``name_n``."""
-    return f"sum({_dec(col)}) AS {name}_s, count({col}) AS {name}_n"
-
-
-def sql_mean_rounded(name: str, places: int, ties_even: bool = True) -> str:
-    """Round sum/count exactly to ``places`` from ``name_s`` and ``name_n``."""
-    s, n, k = f"{name}_s", f"{name}_n", 10**places
-    q0 = f"CAST(floor(CAST({s} AS DOUBLE) * {k} / {n}) AS HUGEINT)"
-    d0 = f"({s} * {k} - {q0} * {n})"
-    q1 = f"(CASE WHEN {d0} < 0 THEN {q0} - 1 WHEN {d0} >= {n} THEN {q0} + 1 ELSE {q0} END)"
-    d1 = f"({s} * {k} - {q1} * {n})"
-    tie = f"{q1} % 2" if ties_even else "1"
-    return (
-        f"(CASE WHEN {n} > 0 THEN CAST({q1} + CASE WHEN 2 * {d1} > {n} THEN 1 "
-        f"WHEN 2 * {d1} = {n} THEN {tie} ELSE 0 END AS DOUBLE) / {k} END)"
-    )
-
-
 OCCUPANCY_FACTS_SQL = f"""WITH {_S}
 SELECT source_file, record_index, schedule_id, route_id, operator_id, departure_time, date, seat_type,
        total_seats, occupied_seats, fare, occupancy_rate, "timestamp"

@@ -164,9 +164,10 @@ def ingest_schedules(
         stamp.alias("updated_at"),
         *SCHEDULE_LINEAGE,
     )
-    duplicates = accepted.join(table.select(*POSITION), POSITION, "left_anti").withColumn(
-        "reasons", F.array(F.lit("duplicate_key"))
-    )
+    others = accepted.join(table.select(*POSITION), POSITION, "left_anti")
+    if current is not None:
+        others = others.join(current.select(*POSITION), POSITION, "left_anti")
+    duplicates = others.withColumn("reasons", F.array(F.lit("duplicate_key")))
     rejects = tagged.filter(F.size("reasons") > 0).unionByName(duplicates)
     return IngestResult(table, rejects.select("source_file", "record_index", "schedule_id", "reasons"), tagged)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from seatflow.functions.numeric import mean_even, py_round
-from seatflow.functions.times import parse_feed_time
+from seatflow.functions.times import parse_feed_date, parse_feed_time
 from seatflow.operators.analytics import exact_quantiles, lag_within_groups, popularity_score
 from seatflow.plans import jobs
 
@@ -180,3 +180,9 @@ def test_number_in_order_is_consecutive(spark):
     df = spark.createDataFrame([(k, 100) for k in keys], "k string, b long").repartition(13)
     got = {r.k: r.n for r in number_in_order(df, ["k"], "n", F.col("b")).collect()}
     assert [got[k] for k in sorted(keys)] == list(range(101, 2601))
+
+
+def test_time_with_trailing_newline_is_null(spark):
+    row = spark.createDataFrame([("2024-05-01T10:00:00\n", "2024-05-01\n", "2024-05-01T10:00:00")], "a string, b string, c string")
+    got = row.select(parse_feed_time("a"), parse_feed_date("b"), parse_feed_time("c")).first()
+    assert got[0] is None and got[1] is None and got[2] is not None
