@@ -247,7 +247,7 @@ def number_files(records: DataFrame, current: DataFrame | None = None) -> DataFr
         files = files.join(current.select("source_file"), "source_file", "left_anti")
         files = files.crossJoin(current.agg(F.coalesce(F.max("file_no"), F.lit(0)).cast("long").alias("_base")))
         base = F.col("_base")
-    return number_in_order(files, ["_landed", "source_file"], "file_no", base).select("source_file", "file_no")
+    return number_in_order(files, ["_landed", "source_file"], F.to_date("_landed"), "file_no", base).select("source_file", "file_no")
 
 
 def snapshot_id(file_no="file_no", record_index="record_index") -> F.Column:

@@ -39,7 +39,7 @@ def _number_new_keys(new_keys: DataFrame, order_col: str, id_col: str, current:
     new keys are numbered in a distributed way (``number_in_order``).
     """
     base = current.agg(F.coalesce(F.max(current_id), F.lit(0)).cast("long").alias("_base"))
-    return number_in_order(new_keys.crossJoin(base), [order_col], id_col, F.col("_base")).drop("_base")
+    return number_in_order(new_keys.crossJoin(base), [order_col], F.shiftright(order_col, 16), id_col, F.col("_base")).drop("_base")
 
 
 def pending_changes(changes: DataFrame, applied: DataFrame | None) -> DataFrame:

@@ -178,7 +178,7 @@ def test_number_in_order_is_consecutive(spark):
     keys = [f"k{i:05d}" for i in range(2500)]
     rng.shuffle(keys)
     df = spark.createDataFrame([(k, 100) for k in keys], "k string, b long").repartition(13)
-    got = {r.k: r.n for r in number_in_order(df, ["k"], "n", F.col("b")).collect()}
+    got = {r.k: r.n for r in number_in_order(df, ["k"], F.substring("k", 1, 4), "n", F.col("b")).collect()}
     assert [got[k] for k in sorted(keys)] == list(range(101, 2601))
 
 
