@@ -11,9 +11,11 @@ Three rounding rules occur in the domain:
 * ``half_up``: half-up rounding of the printed value (Spark ``round``).
 * ``round_to_step_even``: a whole multiple of a step, ties to even (``rint``).
 
-Means of doubles depend on summation order, so means here sum a decimal
-image of each value (order independent), divide once in decimal, and round
-that exact quotient: ``mean_even`` with ties to even, ``mean_half_up`` half-up.
+Means of doubles depend on summation order, so means here sum exact numbers
+and round once. ``mean_even`` adds up the binary values themselves, as
+``py_round`` rounds them, so the mean of one value is that value rounded.
+``mean_half_up`` rounds half-up, as a database does with decimals, from the
+sum of the values' decimal images.
 """
 
 from __future__ import annotations
@@ -62,9 +64,37 @@ def exact_mean(c, scale: int = 18) -> Column:
     return mean_decimal(c, scale).cast("double")
 
 
+#: Binary sums count units of 2**-62, which is exact for sizes of 2**-10 and more.
+UNITS = 2**62
+
+
+def binary_sum(c) -> Column:
+    """The exact sum of a double column in whole ``UNITS``; such sums can be added up."""
+    x = F.abs(_col(c))
+    whole = F.floor(x)
+    part = ((x - whole) * F.lit(float(UNITS))).cast("long")
+    units = whole.cast("decimal(18,0)") * F.lit(UNITS).cast("decimal(19,0)") + part
+    return F.sum(F.when(_col(c) < 0, -units).otherwise(units))
+
+
+def rounded_mean(total, count, places: int) -> Column:
+    """``total`` (a ``binary_sum``) over ``count``, rounded to ``places`` with ties to even; null without values."""
+    n, scale = _col(count), 10**places
+    total = _col(total).cast("decimal(38,0)")
+    size = (F.greatest(n, F.lit(1)).cast("decimal(19,0)") * F.lit(UNITS).cast("decimal(19,0)")).cast("decimal(38,0)")
+    rest = F.pmod(total, size)
+    whole = ((total - rest) / size).cast("decimal(19,0)").cast("long")
+    scaled = (rest * F.lit(scale).cast("decimal(6,0)")).cast("decimal(38,0)")
+    left = F.pmod(scaled, size)
+    digits = whole * scale + ((scaled - left) / size).cast("decimal(19,0)").cast("long")
+    twice = (left + left).cast("decimal(38,0)")
+    up = (twice > size) | ((twice == size) & (digits % 2 != 0))
+    return F.when(n > 0, (digits + up.cast("long")).cast("double") / F.lit(float(scale)))
+
+
 def mean_even(c, places: int) -> Column:
-    """The exact mean rounded to ``places`` with ties to even, as a double."""
-    return F.bround(mean_decimal(c), places).cast("double")
+    """The exact mean of the doubles rounded to ``places`` with ties to even."""
+    return rounded_mean(binary_sum(c), F.count(_col(c)), places)
 
 
 def mean_half_up(c, places: int, precision: int) -> Column:

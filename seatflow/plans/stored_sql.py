@@ -11,8 +11,9 @@ from seatflow.config import as_of_text
 
 
 # Rounding in DuckDB: r3(x) of a single double is printf('%.3f', x), which
-# rounds the exact binary value with ties to even; a rounded mean is computed
-# exactly from a decimal sum by remainder tests.
+# rounds the exact binary value with ties to even. A mean rounded to even is
+# computed from the exact sum of the binary values in units of 2**-62, one
+# rounded half-up from a decimal sum; both by remainder tests.
 
 
 def sql_round(expr: str, places: int) -> str:
@@ -24,21 +25,28 @@ def sql_decimal(col: str) -> str:
 
 
 def sql_sums(col: str, name: str) -> str:
-    """Exact decimal sum and count of a column, as ``name_s`` and ``name_n``."""
-    return f"sum({sql_decimal(col)}) AS {name}_s, count({col}) AS {name}_n"
+    """Exact sums, decimal and in binary units, and count of a column: ``name_s``, ``name_u``, ``name_n``."""
+    x = f"CAST({col} AS DOUBLE)"
+    units = f"CAST(floor({x}) AS HUGEINT) * {2**62} + CAST(floor(({x} - floor({x})) * {2**62}) AS HUGEINT)"
+    return f"sum({sql_decimal(col)}) AS {name}_s, sum({units}) AS {name}_u, count({col}) AS {name}_n"
 
 
 def sql_mean_rounded(name: str, places: int, ties_even: bool = True) -> str:
     """Round sum/count exactly to ``places`` from ``name_s`` and ``name_n``."""
     s, n, k = f"{name}_s", f"{name}_n", 10**places
+    if ties_even:
+        size = f"(greatest({n}, 1)::HUGEINT * {2**62})"
+        scaled = f"(CAST({name}_u AS HUGEINT) * {k})"
+        digits, twice = f"({scaled} // {size})", f"(2 * ({scaled} % {size}))"
+        up = f"CASE WHEN {twice} > {size} OR ({twice} = {size} AND {digits} % 2 = 1) THEN 1 ELSE 0 END"
+        return f"(CASE WHEN {n} > 0 THEN CAST({digits} + {up} AS DOUBLE) / {k} END)"
     q0 = f"CAST(floor(CAST({s} AS DOUBLE) * {k} / {n}) AS HUGEINT)"
     d0 = f"({s} * {k} - {q0} * {n})"
     q1 = f"(CASE WHEN {d0} < 0 THEN {q0} - 1 WHEN {d0} >= {n} THEN {q0} + 1 ELSE {q0} END)"
     d1 = f"({s} * {k} - {q1} * {n})"
-    tie = f"{q1} % 2" if ties_even else "1"
     return (
         f"(CASE WHEN {n} > 0 THEN CAST({q1} + CASE WHEN 2 * {d1} > {n} THEN 1 "
-        f"WHEN 2 * {d1} = {n} THEN {tie} ELSE 0 END AS DOUBLE) / {k} END)"
+        f"WHEN 2 * {d1} = {n} THEN 1 ELSE 0 END AS DOUBLE) / {k} END)"
     )
 
 

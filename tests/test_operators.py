@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime, timedelta
+from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import Window
@@ -24,9 +25,16 @@ def test_py_round_matches_python(spark):
 
 
 def test_mean_even_rounds_exact_ties_to_even(spark):
-    df = spark.createDataFrame([(1502.89,), (1502.9,), (1874.85,), (1874.86,)], "x double")
-    got = df.agg(mean_even(F.when(F.col("x") < 1600, F.col("x")), 2).alias("a"), mean_even(F.when(F.col("x") > 1600, F.col("x")), 2).alias("b")).collect()[0]
-    assert (got.a, got.b) == (1502.9, 1874.86)
+    rng = random.Random(3)
+    groups = [[1 / 80], [0.125], [0.375], [0.25, 0.5], [1502.89, 1502.9], [0.5, 0.5005, 0.4995], [-0.0125], [0.0]]
+    groups += [[rng.randint(0, n) / n for n in rng.choices(range(1, 60), k=rng.randint(1, 4))] for _ in range(500)]
+    groups += [[rng.randint(100, 10**7) / 100 for _ in range(rng.randint(1, 5))] for _ in range(500)]
+    df = spark.createDataFrame([(i, x) for i, g in enumerate(groups) for x in [*g, None]], "g int, x double")
+    got = {r.g: r for r in df.groupBy("g").agg(mean_even("x", 3).alias("m3"), mean_even("x", 2).alias("m2")).collect()}
+    for i, g in enumerate(groups):
+        mean = sum(map(Fraction, g)) / len(g)
+        assert (got[i].m3, got[i].m2) == (float(round(mean, 3)), float(round(mean, 2))), g
+    assert df.where("x is null").agg(mean_even("x", 3)).first()[0] is None
 
 
 def test_feed_time_parsing(spark):
