@@ -710,9 +710,7 @@ def booking_pace(occupancy: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ SQL statements for tests
 # Plain DuckDB statements of the reports above, over the raw tables as views,
-# used by the tests to check the DataFrame code. r3(x) of a single double is
-# printf('%.3f', x), which rounds the exact binary value with ties to even;
-# a rounded mean is computed exactly from a decimal sum by remainder tests.
+# used by the tests to check the DataFrame code.
 
 
 OCCUPANCY_FACTS_SQL = f"""WITH {_S}

@@ -1,2 +1,2 @@
 """Structured Streaming jobs: incremental feed loading, per-route statistics,
-hourly event-time windows, per-file quality issues and quote pricing."""
+hourly statistics, per-file quality issues and quote pricing."""
