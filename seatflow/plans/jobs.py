@@ -386,18 +386,15 @@ def heavy_hitter_schedules(spark, data_dir):
 def etl_batch_run(spark, data_dir, as_of=None):
     """Run the whole batch load; per-feed counts read, stored and set aside.
 
-    With a shared ``spark.checkpoint.dir`` the load really runs, writing
-    every table, the rejects and the issue log to a fresh folder there;
-    otherwise the same counts are computed without writing.
+    Every table, the rejects and the issue log are written to a fresh folder
+    below the shared one.
     """
-    from seatflow.plans.batch import batch_counts, run_batch_load
+    from seatflow.plans.batch import run_batch_load
     from seatflow.session import scratch_path
 
     inputs = read_inputs(spark, data_dir)
     raw = (inputs.routes, inputs.operators, inputs.schedules, inputs.occupancy)
-    if spark.conf.get("spark.checkpoint.dir", None):
-        return run_batch_load(spark, *raw, scratch_path(spark, "batch-load"), as_of)
-    return batch_counts(*raw, as_of)
+    return run_batch_load(spark, *raw, scratch_path(spark, "batch-load"), as_of)
 
 
 def sql_route_functions(spark, data_dir, as_of=None):

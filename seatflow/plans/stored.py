@@ -12,7 +12,6 @@ came from, which the freshness and late-arrival reports need.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from seatflow.config import as_of_text
 from seatflow.operators.dimensions import load_operators, load_routes
 from seatflow.operators.ingest import ingest_occupancy, ingest_schedules
-from seatflow.session import configure_session, is_local, local_path, scratch_path
+from seatflow.session import checkpoint_root, configure_session, scratch_path
 from seatflow.sources.inputs import Inputs, read_inputs
 
 
@@ -49,22 +48,15 @@ STORED_TABLES = ("routes", "operators", "schedules", "occupancy")
 _MATERIALIZED: dict = {}
 
 
-def _input_signature(base_dir: str) -> tuple:
-    """Sizes and modification times of the raw feed tables (local paths only)."""
-    if not is_local(base_dir):
-        return ()
-    sig = []
+def _input_signature(spark: SparkSession, base_dir: str) -> tuple:
+    """Size, number of files and modification time of each raw table, on any file system."""
+    signature = []
     for name in STORED_TABLES:
-        root = local_path(f"{base_dir.rstrip('/')}/{name}.parquet")
-        if os.path.isdir(root):
-            for dirpath, _, files in sorted(os.walk(root)):
-                for f in sorted(files):
-                    st = os.stat(os.path.join(dirpath, f))
-                    sig.append((f, st.st_size, st.st_mtime_ns))
-        elif os.path.exists(root):
-            st = os.stat(root)
-            sig.append((name, st.st_size, st.st_mtime_ns))
-    return tuple(sig)
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{base_dir.rstrip('/')}/{name}.parquet")
+        files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        total = files.getContentSummary(path)
+        signature.append((total.getLength(), total.getFileCount(), files.getFileStatus(path).getModificationTime()))
+    return tuple(signature)
 
 
 def _write_read(df: DataFrame, path: str) -> DataFrame:
@@ -94,23 +86,13 @@ def load_and_write(inputs: Inputs, location: str, as_of=None) -> Stored:
 def materialized_stored(spark: SparkSession, base_dir: str, as_of=None) -> Stored:
     """The stored tables, built once per session and input version.
 
-    When the session names a shared ``spark.checkpoint.dir``, the batch load
-    is written there once (a fresh folder per build) and later jobs in the
-    session read the written tables, so each report starts from stored data
-    rather than re-running the load. Without that setting the tables stay
-    lazy and every job derives them from the raw inputs.
+    The batch load is written once to a fresh folder below the shared one, and
+    later jobs in the session read the written tables, so each report starts
+    from stored data rather than re-running the load. Changed inputs are
+    loaded again.
     """
     configure_session(spark)
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        return stored_from_dir(spark, base_dir, as_of)
-    key = (
-        spark.sparkContext.applicationId,
-        root,
-        os.path.realpath(local_path(base_dir)) if is_local(base_dir) else base_dir,
-        as_of_text(as_of),
-        _input_signature(base_dir),
-    )
+    key = (spark.sparkContext.applicationId, checkpoint_root(spark), base_dir, as_of_text(as_of), _input_signature(spark, base_dir))
     cached = _MATERIALIZED.get(key)
     if cached is not None:
         return cached

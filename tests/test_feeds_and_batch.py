@@ -93,10 +93,30 @@ def test_batch_load_is_idempotent(spark, small_dir, tmp_path):
     assert first["occupancy"].records_read == first["occupancy"].records_stored + first["occupancy"].records_rejected
     for feed, raw_table in (("schedules", inputs.schedules), ("occupancy", inputs.occupancy)):
         assert first[feed].records_read == raw_table.select("source_file", "record_index").distinct().count()
-    sizes = {t: spark.read.parquet(f"{target}/{t}").count() for t in ("routes", "operators", "schedules", "occupancy", "quality_log")}
-    second = {r.feed: r for r in run_batch_load(spark, *raw, target).collect()}
-    assert second["schedules"].records_read == 0 and second["occupancy"].records_read == 0
-    assert sizes == {t: spark.read.parquet(f"{target}/{t}").count() for t in sizes}
+    tables = ["routes", "operators", "schedules", "occupancy"]
+    tables += [f"rejects/{t}" for t in tables] + ["quality_log"]
+    sizes = {t: spark.read.parquet(f"{target}/{t}").count() for t in tables}
+    second = run_batch_load(spark, *raw, target).collect()
+    assert all(r.records_read == r.records_stored == 0 for r in second)
+    assert sizes == {t: spark.read.parquet(f"{target}/{t}").count() for t in tables}
+    # As if the first run had died before its last write.
+    log = tmp_path / "warehouse" / "processed_files"
+    log.rename(tmp_path / "set_aside")
+    again = {r.feed: r for r in run_batch_load(spark, *raw, target).collect()}
+    assert all(again[feed] == first[feed] for feed in ("schedules", "occupancy"))
+    assert sizes == {t: spark.read.parquet(f"{target}/{t}").count() for t in tables}
+
+
+def test_changed_inputs_are_loaded_again(spark, small_dir, tmp_path):
+    import shutil
+
+    from seatflow.plans.stored import materialized_stored
+
+    for name in ("routes", "operators", "schedules", "occupancy", "quality_log"):
+        shutil.copy(f"{small_dir}/{name}.parquet", tmp_path)
+    before = materialized_stored(spark, str(tmp_path)).routes.count()
+    pq.write_table(pq.read_table(f"{small_dir}/routes.parquet").slice(0, 5), tmp_path / "routes.parquet")
+    assert materialized_stored(spark, str(tmp_path)).routes.count() <= 5 < before
 
 
 def test_pricing_results_recorded_once(spark, small_dir, tmp_path):
