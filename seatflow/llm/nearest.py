@@ -1,7 +1,8 @@
 """Find each query's nearest vectors: inverted lists with an adaptive scan of dimensions.
 
 Vectors are grouped into lists around centroids, and a query looks only into
-the nearest lists. There, rotated vectors are compared a few dimensions at a
+the nearest lists. How many these are is measured on the vectors themselves:
+without clusters, neighbours lie in many lists. There, rotated vectors are compared a few dimensions at a
 time. A random rotation spreads any difference evenly over the dimensions, so
 the distance so far tells what the whole one will be; candidates that are
 almost surely too far are abandoned early. Inner products are turned into
@@ -19,11 +20,11 @@ from pyspark.sql import functions as F
 
 from seatflow.llm.common import read_table, written
 
-#: Centroids are fitted on at most so many vectors, one for LIST_ROWS vectors and MOST_LISTS in all.
-SAMPLE_ROWS, LIST_ROWS, MOST_LISTS = 16_384, 512, 4096
+#: Centroids are fitted on at most so many vectors, one for LIST_ROWS vectors and MOST_LISTS in all. A query is sent to each list that it opens, so lists grow rather than their number.
+SAMPLE_ROWS, LIST_ROWS, MOST_LISTS = 16_384, 512, 512
 
-#: Lists that a query looks into.
-PROBES = 24
+#: Lists that a query looks into at least, and the share of true neighbours that the opened lists must hold for TRIALS queries.
+LEAST_PROBES, HELD, TRIALS = 24, 0.95, 256
 
 #: A task compares at most about so many vectors of a list with so many queries at once.
 BLOCK_ROWS, BLOCK_QUERIES = 4096, 4096
@@ -54,10 +55,45 @@ def fit_centroids(sample: np.ndarray, count: int, rounds: int = 10) -> np.ndarra
     return centroids
 
 
+def list_distances(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Squared distance of each vector to each centroid, less the vector's own square."""
+    return (centroids**2).sum(1) - 2 * vectors @ centroids.T
+
+
 def order_lists(vectors: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
     """The nearest count centroids of each vector, in no particular order."""
-    distance = (centroids**2).sum(1) - 2 * vectors @ centroids.T
-    return np.argpartition(distance, min(count, len(centroids)) - 1, axis=1)[:, :count]
+    return np.argpartition(list_distances(vectors, centroids), min(count, len(centroids)) - 1, axis=1)[:, :count]
+
+
+def lists_to_open(asked: DataFrame, indexed: DataFrame, centroids: np.ndarray, count: int) -> int:
+    """How many lists, nearest first, hold the share HELD of the count true neighbours.
+
+    Some of asked (group, embedding) are compared with every vector of indexed
+    (group, embedding, list).
+    """
+    trials = asked.orderBy(F.xxhash64("group")).limit(TRIALS).toArrow()
+    if len(centroids) <= LEAST_PROBES or not trials.num_rows:
+        return LEAST_PROBES
+    queries, own = _matrix(trials.column("embedding")), trials.column("group").to_numpy()
+    order = np.argsort(list_distances(np.column_stack([queries, np.zeros(len(queries), np.float32)]), centroids), axis=1)
+    places = np.argsort(order, axis=1).astype(np.int32)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score, place = np.empty((len(queries), 0), np.float32), np.empty((len(queries), 0), np.int32)
+        for batch in batches:
+            if batch.num_rows:
+                found = queries @ _matrix(batch.column("embedding")).T
+                found[own[:, None] == batch.column("group").to_numpy()] = -np.inf
+                score, place = np.hstack([score, found]), np.hstack([place, places[:, batch.column("list").to_numpy()]])
+                top = np.argpartition(-score, min(count, score.shape[1]) - 1, axis=1)[:, :count]
+                score, place = np.take_along_axis(score, top, 1), np.take_along_axis(place, top, 1)
+        asker = np.repeat(np.arange(len(queries), dtype=np.int32), score.shape[1])
+        yield pa.RecordBatch.from_arrays([pa.array(asker), pa.array(score.ravel()), pa.array(place.ravel())], names=["asker", "score", "place"])
+
+    nearest = Window.partitionBy("asker").orderBy(F.desc("score"))
+    rows = indexed.mapInArrow(run, "asker int, score float, place int").where(F.col("score") > float("-inf"))
+    found = np.sort(rows.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= count).select("place").toArrow().column(0).to_numpy())
+    return max(LEAST_PROBES, int(found[int(np.ceil(HELD * len(found))) - 1]) + 1)
 
 
 def scan_list(queries: np.ndarray, vectors: np.ndarray, count: int) -> Iterator[np.ndarray]:
@@ -83,6 +119,14 @@ def scan_list(queries: np.ndarray, vectors: np.ndarray, count: int) -> Iterator[
         yield np.concatenate([np.flatnonzero(near <= limit + 1e-6), alive + first])
 
 
+def least_scores(queries: np.ndarray, sample: np.ndarray, count: int) -> np.ndarray:
+    """A score for each query that at least count vectors of the sample reach, so the nearest count of all do too."""
+    if len(sample) < count:
+        return np.full(len(queries), -np.inf, np.float32)
+    parts = (queries[at : at + 256] @ sample.T for at in range(0, len(queries), 256))
+    return np.concatenate([np.partition(p, len(sample) - count, axis=1)[:, len(sample) - count] for p in parts])
+
+
 def nearest_vectors(vectors: DataFrame, is_query, count: int = 20) -> DataFrame:
     """The count vectors with the largest inner products for each row of vectors (vec_id, embedding) where is_query is true.
 
@@ -91,7 +135,8 @@ def nearest_vectors(vectors: DataFrame, is_query, count: int = 20) -> DataFrame:
     isn't its own neighbour. Rows take no part if vec_id or embedding is null,
     if a component is null or not finite, if all are zero, or if the length is
     not the most frequent one. Every other vector is indexed. Small tables are
-    one list, so their results are exact.
+    one list, so their results are exact. In others a query opens as many lists
+    as it takes to find nine tenths of the neighbours, up to all of them.
 
     Equal vectors are searched once. No more than count + 1 of them can be
     among the nearest, so only as many ids are kept with each.
@@ -113,6 +158,7 @@ def nearest_vectors(vectors: DataFrame, is_query, count: int = 20) -> DataFrame:
     norm = float(np.sqrt(square))
     sample = distinct.orderBy(F.xxhash64("group")).limit(SAMPLE_ROWS).select("embedding").toArrow().column(0)
     lists = int(min(max(total // LIST_ROWS, 1), MOST_LISTS, len(sample)))
+    known = session.sparkContext.broadcast(_matrix(sample))
     index = session.sparkContext.broadcast(fit_centroids(lengthened(_matrix(sample), norm), lists) if lists > 1 else np.zeros((1, lengths.n + 1), np.float32))
 
     def placed(probes: int):
@@ -120,17 +166,20 @@ def nearest_vectors(vectors: DataFrame, is_query, count: int = 20) -> DataFrame:
             for batch in batches:
                 if batch.num_rows:
                     matrix = _matrix(batch.column("embedding"))
+                    # What rounding may take from a score is allowed for.
+                    least = np.zeros(len(matrix), np.float32) if probes == 1 else least_scores(matrix, known.value, count + 1) - np.float32(1e-5 * norm**2)
                     matrix = lengthened(matrix, norm) if probes == 1 else np.column_stack([matrix, np.zeros(len(matrix), np.float32)])
                     found = order_lists(matrix, index.value, probes)
                     row = pa.array(np.repeat(np.arange(len(matrix)), found.shape[1]))
-                    yield pa.RecordBatch.from_arrays([batch.column("group").take(row), batch.column("embedding").take(row), pa.array(found.ravel().astype(np.int64))], names=["group", "embedding", "list"])
+                    yield pa.RecordBatch.from_arrays([batch.column("group").take(row), batch.column("embedding").take(row), pa.array(found.ravel().astype(np.int64)), pa.array(least).take(row)], names=["group", "embedding", "list", "least"])
 
         return run
 
-    shape = "group bigint, embedding array<float>, list bigint"
+    shape = "group bigint, embedding array<float>, list bigint, least float"
     floats = F.col("embedding").cast("array<float>").alias("embedding")
-    indexed = distinct.select("group", floats).mapInArrow(placed(1), shape)
-    asked = queries.select("group", floats).distinct().mapInArrow(placed(PROBES), shape)
+    indexed = written(distinct.select("group", floats).mapInArrow(placed(1), shape))
+    asking = queries.select("group", floats).distinct()
+    asked = asking.mapInArrow(placed(lists_to_open(asking, indexed, index.value, count)), shape)
     blocks = indexed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     parts = asked.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("parts"))
     sizes = F.broadcast(written(blocks.join(parts, "list")))  # a row for each list, so MOST_LISTS at most
@@ -138,7 +187,7 @@ def nearest_vectors(vectors: DataFrame, is_query, count: int = 20) -> DataFrame:
     def spread(side: DataFrame, own: str, other: str, columns: tuple[str, str]) -> DataFrame:
         """Each row in one of its side's parts, against every part of the other side."""
         mine = F.pmod(F.xxhash64("group"), F.col(own)).alias(columns[0])
-        return side.join(sizes, "list").select("group", "embedding", "list", mine, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(columns[1]))
+        return side.join(sizes, "list").select("group", "embedding", "list", "least", mine, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(columns[1]))
 
     def search(asking: pa.Table, held: pa.Table) -> pa.Table:
         rows = []
@@ -147,8 +196,9 @@ def nearest_vectors(vectors: DataFrame, is_query, count: int = 20) -> DataFrame:
             turn = unit_rotation(query.shape[1] + 1)
             turned = np.column_stack([query, np.zeros(len(query), np.float32)]) @ turn, lengthened(vector, norm) @ turn
             ids, exact = held.column("group").to_numpy(), vector.astype(np.float64)
-            for asker, one, places in zip(asking.column("group").to_numpy(), query.astype(np.float64), scan_list(*turned, count + 1), strict=True):
+            for asker, one, least, places in zip(asking.column("group").to_numpy(), query.astype(np.float64), asking.column("least").to_numpy(), scan_list(*turned, count + 1), strict=True):
                 scores = exact[places] @ one
+                places, scores = places[scores >= least], scores[scores >= least]
                 best = np.lexsort([ids[places], -scores])[: count + 1]
                 rows.append((np.full(len(best), asker), ids[places][best], scores[best]))
         columns = [np.concatenate(c) for c in zip(*rows, strict=True)] if rows else [[]] * 3

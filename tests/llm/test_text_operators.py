@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -95,6 +96,18 @@ def test_nearest_vectors(spark):
     assert got[got.query_id == 50].vec_id.tolist().count(50) == 0
 
 
+def test_nearest_vectors_without_clusters(spark):
+    size = 40_000
+    vectors = np.random.default_rng(1).normal(size=(size, 64)).astype(np.float32)
+    column = pa.ListArray.from_arrays(pa.array(np.arange(0, vectors.size + 1, 64, dtype=np.int32)), pa.array(vectors.ravel()))
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(size), "embedding": column}))
+    got = nearest.nearest_vectors(table, F.col("vec_id") % 400 == 0).toPandas().groupby("query_id").vec_id.agg(set)
+    scores = vectors[::400] @ vectors.T
+    scores[np.arange(len(scores)), np.arange(0, size, 400)] = -np.inf
+    true = np.argpartition(-scores, 20, axis=1)[:, :20]
+    assert np.mean([len(got[i * 400] & {*near}) / 20 for i, near in enumerate(true)]) >= 0.9
+
+
 def test_fingerprints(docs):
     unique = docs.dropDuplicates(["doc_id"])
     rows = {r.doc_id: r for r in fingerprints.fingerprint_documents(unique).collect()}
