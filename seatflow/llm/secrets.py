@@ -13,6 +13,7 @@ import builtins
 import hashlib
 import keyword
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
 import zstandard
@@ -28,9 +29,10 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 #: Words that make a string near them sensitive.
 CONTEXT_WORDS = ("passw", "secret", "token", "key", "credential", "bearer", "auth", "private")
 CONTEXT = re.compile("|".join(CONTEXT_WORDS), re.IGNORECASE | re.ASCII)
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: An equals sign belongs to a string only as padding at its end, so a name and its value are two.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 
-#: Characters between a context word and a candidate, and those compared on either side of it.
+#: Characters between a candidate and a context word on either side, and those compared on either side of it.
 REACH, AROUND = 40, 256
 
 #: Spans in this order where they start together.
@@ -53,23 +55,29 @@ def known_spans(text: str) -> Iterator[tuple[int, int, int]]:
 
 
 def novel_spans(text: str, compressor: zstandard.ZstdCompressor, bytes_per_char: float) -> Iterator[tuple[int, int, int]]:
-    """(start, kind, end) of strings near a sensitive word that add too many bytes to their surroundings."""
+    """(start, kind, end) of strings near a sensitive word that add too many bytes to their surroundings.
+
+    A string that holds sensitive words is measured whole and, if that explains
+    it, from the end of each of them.
+    """
     lower = text.lower()
     if not any(w in lower for w in CONTEXT_WORDS):
         return
-    seen = -1
-    for word in CONTEXT.finditer(text):
-        near = CANDIDATE.search(text, word.end(), word.end() + REACH + 16)
-        if not near or near.start() <= seen:
+    words = [m.span() for m in CONTEXT.finditer(text)]
+    ends = [end for _, end in words]
+    for whole in CANDIDATE.finditer(text):
+        first, end = whole.span()
+        at = bisect_left(ends, first - REACH)
+        if at == len(words) or words[at][0] > end + REACH:
             continue
-        whole = CANDIDATE.match(text, near.start())
-        start, end = whole.span()
-        seen = end
-        before, after = text[max(0, start - AROUND) : start], text[end : end + AROUND]
-        without = len(compressor.compress((before + after).encode("utf-8", "replace")))
-        added = len(compressor.compress((before + whole[0] + after).encode("utf-8", "replace"))) - without
-        if added >= bytes_per_char * len(whole[0]):
-            yield start, 3, end
+        inner = ends[bisect_left(ends, first + 1) : bisect_left(ends, end - 15)]
+        for start in (first, *inner):
+            before, after = text[max(0, start - AROUND) : start], text[end : end + AROUND]
+            without = len(compressor.compress((before + after).encode("utf-8", "replace")))
+            added = len(compressor.compress((before + text[start:end] + after).encode("utf-8", "replace"))) - without
+            if added >= bytes_per_char * (end - start):
+                yield start, 3, end
+                break
 
 
 def scan_secrets(docs: DataFrame, identifiers: Iterable[str] | None = None, bytes_per_char: float = 0.7) -> DataFrame:

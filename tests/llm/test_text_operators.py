@@ -52,6 +52,14 @@ def test_secrets(spark):
     assert found[4].spans == f"novel:7:{7 + len(key)}" and found[5].spans == ""
 
 
+def test_secrets_behind_names_and_before_words(spark):
+    key = "Zx9Qw3Rt7Yp2Lk8Vb4Nm6Cd1"  # made up for this test
+    texts = [f'auth_service_production_value = "{key}"', f'"refresh_token_for_service_accounts": "{key}"', f"{key} is the secret", f"auth_service_production_value={key}", f"{key} is a {'long ' * 9} way from the secret"]
+    rows = secrets.scan_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    places = [f"novel:{t.index(key)}:{t.index(key) + len(key)}" for t in texts]
+    assert [places[r.doc_id] in r.spans.split(",") for r in sorted(rows, key=lambda r: r.doc_id)] == [True] * 4 + [False]
+
+
 def test_scores_match_counts(docs):
     rows = suffix_tree.score_texts(docs, F.col("doc_id") != 2).collect()
     texts = [(r.doc_id, (r.text or "").encode().lower().split()) for r in docs.collect()]
