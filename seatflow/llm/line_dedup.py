@@ -1,88 +1,85 @@
-"""Remove passages that many documents share, line by line, wherever they stand in a text."""
+"""Remove passages that an earlier text has, line by line, wherever they stand."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seatflow.llm.common import read_table
+from seatflow.llm.common import WORD, read_table
 
-#: A line of so many words is a chunk of its own.
-LONG_LINE = 25
-
-#: Chunks with fewer words stay, repeated or not: headings, licence lines and signatures.
+#: Passages with fewer words stay, repeated or not: headings, licence lines and signatures.
 LEAST_WORDS = 25
 
 
-def _words(text: Column) -> Column:
-    return F.size(F.split(F.trim(text), r"[\x20\x09-\x0D]+"))
-
-
-def line_chunks(text: Column) -> Column:
-    """Cut a text into chunks of whole lines, as an array of texts.
-
-    A rolling hash over the hashes of two neighbouring lines decides whether a
-    chunk ends between them, on average after three lines, so the same lines
-    are cut alike wherever they stand. A long line is a chunk of its own.
-    """
-    lines = F.split(text, "\n", -1)
-    facts = F.transform(lines, lambda x: F.struct(x.alias("line"), F.xxhash64(x).alias("hash"), (_words(x) >= LONG_LINE).alias("long")))
-
-    def ends(all_facts: Column) -> Column:
-        """Positions, from 1, of lines that end a chunk."""
-
-        def last(i: Column) -> Column:
-            here, following = F.get(all_facts, i - 1), F.get(all_facts, i)
-            return following.isNull() | here["long"] | following["long"] | (F.pmod(F.xxhash64(here["hash"], following["hash"]), F.lit(3)) == 0)
-
-        return F.filter(F.sequence(F.lit(1), F.size(all_facts)), last)
-
-    def chunks(all_facts: Column, stops: Column) -> Column:
-        def chunk(stop: Column, i: Column) -> Column:
-            start = F.when(i == 0, 0).otherwise(F.get(stops, i - 1))
-            return F.array_join(F.transform(F.slice(all_facts, start + 1, stop - start), lambda x: x["line"]), "\n")
-
-        return F.transform(stops, chunk)
-
-    # Arrays of one element name a value, so that it is computed once for a text.
-    cut = F.transform(F.array(facts), lambda a: F.get(F.transform(F.array(ends(a)), lambda s: chunks(a, s)), 0))
-    return F.get(cut, 0)
+def line_pairs(text: Column) -> Column:
+    """For each line of a text its hash and number of words, with those of the next line, null for the last."""
+    facts = F.transform(F.split(text, "\n", -1), lambda x: F.struct(F.xxhash64(x).alias("hash"), F.regexp_count(x, F.lit(WORD)).alias("words")))
+    # An array of one element names a value, so that it is computed once for a text.
+    pairs = F.transform(F.array(facts), lambda a: F.zip_with(a, F.slice(a, 2, F.size(a)), lambda x, y: F.struct(x.alias("here"), y.alias("next"))))
+    return F.get(pairs, 0)
 
 
 def remove_repeated_chunks(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """docs (doc_id, text, ...) with every repeated chunk left only where it stands first.
-
-    First is the smallest doc_id, and there the first place in the text. A
-    chunk counts as repeated only if its bytes are the same: all chunks of one
-    hash are compared, and if they differ, none is removed. Chunks of fewer
-    than least_words words stay. Returns all columns and rows of docs, text
-    changed, with n_removed, the number of chunks taken out. Null and empty
-    texts stay as they are. Of rows with one doc_id, each keeps its chunks,
-    unless a smaller doc_id has them.
+    """docs (doc_id, text, ...) with every repeated passage left only where it stands first.
+
+    A passage is a run of whole lines in which each two neighbours stand
+    together earlier too, or one line that does: in a text of a smaller doc_id
+    or further up in the same one. So it is found whole, however short its lines
+    are and whatever surrounds it, and every line stays where it is first. Lines
+    are the same only if their bytes are: if lines of one hash differ, none is
+    removed. Passages of fewer than least_words words stay, and so do blank
+    lines before a passage. Returns all columns and rows of docs, text changed,
+    with n_removed, the number of passages taken out. Null and empty texts stay
+    as they are. Of different texts with one doc_id, always the same comes
+    first; equal rows are treated alike.
     """
-    chunked = docs.select("doc_id", F.posexplode(line_chunks(F.col("text"))).alias("_at", "_chunk")).where(_words(F.col("_chunk")) >= least_words)
-    keyed = chunked.select("doc_id", F.xxhash64("_chunk").alias("_hash"), "_chunk")
-    found = keyed.groupBy("_hash").agg(F.count("*").alias("_n"), F.min("doc_id").alias("_first"), F.min("_chunk").alias("_a"), F.max("_chunk").alias("_b"))
-    repeated = found.where((F.col("_n") > 1) & (F.col("_a") == F.col("_b"))).select("_hash", "_first")
-    drops = keyed.select("doc_id", "_hash").join(repeated, "_hash").groupBy("doc_id")
-    drops = drops.agg(F.collect_set(F.when(F.col("doc_id") > F.col("_first"), F.col("_hash"))).alias("_others"), F.collect_set("_hash").alias("_all"))
+    own = ["_doc", "_text"]
+    texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
+    lines = texts.select(F.col("doc_id").alias("_doc"), F.xxhash64("text").alias("_text"), F.posexplode(line_pairs(F.col("text"))).alias("_at", "_pair"))
+    alone = F.when(F.col("_pair.here.words") >= least_words, F.struct(F.col("_pair.here").alias("here"), F.lit(None).cast("struct<hash:bigint,words:int>").alias("next")))
+    units = lines.select(*own, "_at", F.explode(F.array(alone, F.when(F.col("_pair.next").isNotNull(), F.col("_pair")))).alias("_unit")).where(F.col("_unit").isNotNull())
+    units = units.select(*own, "_at", F.col("_unit.here.hash").alias("_here"), F.col("_unit.next.hash").alias("_next"), F.col("_unit.here.words").alias("_words"), F.col("_unit.next.words").alias("_more"))
+
+    place = F.struct(*own, "_at")
+    found = units.groupBy("_here", "_next").agg(F.min(place).alias("_first"), F.count("*").alias("_count")).where("_count > 1")
+    found = found.select(F.col("_here").alias("_a"), F.col("_next").alias("_b"), "_first")
+    again = units.join(found, (F.col("_here") == F.col("_a")) & F.col("_next").eqNullSafe(F.col("_b"))).where(place > F.col("_first"))
+
+    # One row for each repeated line; joined, if it is repeated together with the one before it.
+    def line(at: Column, hash_: str, words: str, joined: bool) -> Column:
+        return F.struct(at.alias("_line"), F.col(hash_).alias("_hash"), F.col(words).alias("_words"), F.lit(joined).alias("_joined"))
+
+    both = F.array(line(F.col("_at"), "_here", "_words", False), F.when(F.col("_next").isNotNull(), line(F.col("_at") + 1, "_next", "_more", True)))
+    marked = again.select(*own, F.explode(both).alias("_x")).where(F.col("_x").isNotNull()).select(*own, "_x.*")
+    marked = marked.groupBy(*own, "_line", "_hash", "_words").agg(F.max("_joined").alias("_joined"))
+
+    every = texts.select(F.explode(F.split("text", "\n", -1)).alias("_line")).distinct()
+    clashes = every.groupBy(F.xxhash64("_line").alias("_clash")).count().where("count > 1").select("_clash")
+    marked = marked.join(clashes, F.col("_hash") == F.col("_clash"), "left_anti")
+
+    in_text = Window.partitionBy(*own).orderBy("_line")
+    runs = marked.withColumn("_run", F.sum(F.when(F.col("_joined"), 0).otherwise(1)).over(in_text))
+    run = Window.partitionBy(*own, "_run")
+    runs = runs.withColumn("_total", F.sum("_words").over(run)).withColumn("_so_far", F.sum("_words").over(run.orderBy("_line")))
+    drops = runs.where((F.col("_total") >= least_words) & (F.col("_so_far") > 0)).groupBy(*own)
+    drops = drops.agg(F.sort_array(F.collect_list("_line")).alias("_lines"), F.count_distinct("_run").cast("int").alias("_n"))
+
     # The row goes along as one value, so that no name in it meets those made here.
     rows = docs.select(F.struct("*").alias("row"))
-    joined = rows.join(drops.withColumnRenamed("doc_id", "_doc"), F.col("row.doc_id") == F.col("_doc"), "left")
+    joined = rows.join(drops, (F.col("row.doc_id") == F.col("_doc")) & (F.xxhash64("row.text") == F.col("_text")), "left")
+
+    def kept(lines: Column) -> Column:
+        """What stands before, between and after the removed lines."""
 
-    def kept(chunks: Column, hashes: Column) -> Column:
-        def stays(chunk: Column, i: Column) -> Column:
-            mine = F.get(hashes, i)
-            again = F.array_contains("_all", mine) & (F.array_position(hashes, mine) <= i)
-            return ~(F.array_contains("_others", mine) | again)
+        def gap(i: Column) -> Column:
+            start = F.when(i == 0, 0).otherwise(F.get("_lines", i - 1) + 1)
+            return F.slice(lines, start + 1, F.coalesce(F.get("_lines", i), F.size(lines)) - start)
 
-        return F.filter(chunks, stays)
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.size("_lines")), gap))
 
-    cut = F.transform(F.array(line_chunks(F.col("row.text"))), lambda c: F.struct(F.size(c).alias("n"), F.get(F.transform(F.array(F.transform(c, lambda x: F.xxhash64(x))), lambda h: kept(c, h)), 0).alias("kept")))
-    marked = joined.withColumn("_cut", F.when(F.col("_doc").isNotNull(), F.get(cut, 0)))
-    text = F.when(F.col("_cut").isNull(), F.col("row.text")).otherwise(F.array_join("_cut.kept", "\n"))
-    removed = F.coalesce(F.col("_cut.n") - F.size("_cut.kept"), F.lit(0))
-    return marked.select(*(text.alias("text") if c == "text" else F.col(f"row.{c}") for c in docs.columns if c != "n_removed"), removed.alias("n_removed"))
+    left = F.get(F.transform(F.array(F.split("row.text", "\n", -1)), kept), 0)
+    text = F.when(F.col("_n").isNull(), F.col("row.text")).otherwise(F.array_join(left, "\n"))
+    return joined.select(*(text.alias("text") if c == "text" else F.col(f"row.{c}") for c in docs.columns if c != "n_removed"), F.coalesce("_n", F.lit(0)).alias("n_removed"))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -175,11 +175,24 @@ def test_line_dedup(docs):
     assert rows[1].text == "" and all(rows[i].text == texts[i] for i in (0, 2, 3, 4, 5, 6, 9, 10))
 
 
-def test_chunks_join_to_the_text(spark):
+def test_passages_of_short_lines(spark):
+    passage = [prose(100 + i, 6) for i in range(10)]
+    around = [prose(200 + i, 5 + 30 * (i % 2)) for i in range(8)]
+    texts = [[*around[:2], *passage, *around[2:4]], [*around[4:6], "", *passage, "", *around[6:]], [around[5][::-1], *passage[:3], "end"]]
+    rows = spark.createDataFrame([(i, "\n".join(x)) for i, x in enumerate(texts)], "doc_id bigint, text string")
+    got = {r.doc_id: (r.text.split("\n"), r.n_removed) for r in line_dedup.remove_repeated_chunks(rows).collect()}
+    # The last text shares 18 words only.
+    assert got == {0: (texts[0], 0), 1: ([*around[4:6], "", "", *around[6:]], 1), 2: (texts[2], 0)}
+
+
+def test_lines_stay_where_they_are_first(spark):
     rng = random.Random(5)
-    texts = ["\n".join(prose(rng.random(), rng.choice([0, 2, 5, 40])) for _ in range(rng.randint(1, 30))) for _ in range(50)]
-    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", line_dedup.line_chunks(F.col("text")).alias("chunks")).collect()
-    assert all("\n".join(r.chunks) == r.text for r in rows)
+    lines = [prose(i, rng.choice([0, 2, 5, 40])) for i in range(60)]
+    texts = ["\n".join(rng.choices(lines, k=rng.randint(1, 30))) for _ in range(50)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = [r.text.split("\n") for r in line_dedup.remove_repeated_chunks(rows).orderBy("doc_id").collect()]
+    assert list(dict.fromkeys(x for t in got for x in t if x)) == list(dict.fromkeys(x for t in texts for x in t.split("\n") if x))
+    assert all(sum(t.count(x) for t in got) == 1 for x in lines if len(x.split()) >= 25 and any(x in t for t in got))
 
 
 def test_quality_rejects_junk(spark):
