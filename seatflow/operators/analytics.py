@@ -676,27 +676,28 @@ def lag_within_groups(df: DataFrame, keys: list[str], order: list[str], payload:
     carry = ends.select(
         *keys, "_b", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_b")).alias("_carry")
     )
-    firsts = (
-        local.filter(F.col("_p").isNull())
-        .join(carry, [*keys, "_b"], "left")
-        .withColumn("_p", F.col("_carry"))
-        .drop("_carry")
+    return (
+        local.join(carry, [*keys, "_b"], "left")
+        .withColumn("_p", F.coalesce("_p", "_carry"))
+        .drop("_b", "_carry")
     )
-    return local.filter(F.col("_p").isNotNull()).unionByName(firsts).drop("_b")
 
 
-def booking_pace(occupancy: DataFrame) -> DataFrame:
-    """Seat change and hours since the previous snapshot of the same pair.
+def with_previous_snapshot(occupancy: DataFrame, payload: list[str]) -> DataFrame:
+    """Snapshots that have an earlier one of the same schedule and seat type, as ``_p``.
 
-    Snapshots of a (schedule, seat type) are ordered by time, then file
-    position; the predecessor is found per hour of snapshot time and carried
-    across hours, so the hot shuttle schedule is not sorted in one task.
+    Snapshots of a pair are ordered by time, then file position; the
+    predecessor is found per hour of snapshot time and carried across hours,
+    so the hot shuttle schedule is not sorted in one task.
     """
-    keys = ["schedule_id", "seat_type"]
-    order = ["timestamp", "source_file", "record_index"]
-    rows = occupancy.select("source_file", "record_index", *keys, "occupied_seats", "timestamp")
-    paired = lag_within_groups(rows, keys, order, ["occupied_seats"], F.date_trunc("hour", "timestamp"))
-    return paired.filter(F.col("_p").isNotNull()).select(
+    keys, order = ["schedule_id", "seat_type"], ["timestamp", "source_file", "record_index"]
+    rows = occupancy.select(*keys, *order, *payload)
+    return lag_within_groups(rows, keys, order, payload, F.date_trunc("hour", "timestamp")).filter("_p is not null")
+
+
+def booking_pace(occupancy: DataFrame) -> DataFrame:
+    """Seat change and hours since the previous snapshot of the same pair."""
+    return with_previous_snapshot(occupancy, ["occupied_seats"]).select(
         "source_file",
         "record_index",
         "schedule_id",

@@ -177,8 +177,13 @@ def ingest_schedules(
 
 def parse_occupancy(raw: DataFrame) -> DataFrame:
     """Distinct positions with the parsed snapshot time and capped seat count."""
+    return occupancy_fields(distinct_positions(raw))
+
+
+def occupancy_fields(records: DataFrame) -> DataFrame:
+    """Records with the parsed snapshot time and capped seat count."""
     total, occupied = F.col("total_seats"), F.col("occupied_seats")
-    return distinct_positions(raw).select(
+    return records.select(
         "source_file",
         "record_index",
         "landed_at",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +46,47 @@ def route_listing(routes: DataFrame, page_number: int = 1, size: int = 100) -> D
     return rows.crossJoin(total).withColumn("pages", F.ceil(F.col("total") / F.lit(int(size))).cast("long"))
 
 
+def time_of_day(text: str | None) -> int | None:
+    """HH:MM as seconds since midnight."""
+    if text is None:
+        return None
+    if not re.fullmatch("([01][0-9]|2[0-3]):[0-5][0-9]", text):
+        raise ValueError(f"time must be HH:MM, got {text!r}")
+    return int(text[:2]) * 3600 + int(text[3:]) * 60
+
+
+def schedule_search(stored: Stored, route_id=None, operator_id=None, date=None, from_time=None, to_time=None) -> DataFrame:
+    """Active schedules by route, operator, service date and UTC time of departure.
+
+    None selects all. A schedule matches if it departs at or after
+    ``from_time`` and before ``to_time`` (HH:MM).
+    """
+    rows = stored.schedules.filter("is_active")
+    for column, value in (("route_id", route_id), ("operator_id", operator_id)):
+        if value is not None:
+            rows = rows.filter(F.col(column) == F.lit(int(value)))
+    if (day := check_date(date)) is not None:
+        rows = rows.filter(F.col("date") == F.lit(day).cast("date"))
+    leaves = F.pmod(F.unix_micros("departure_time"), F.lit(86_400_000_000))
+    if (start := time_of_day(from_time)) is not None:
+        rows = rows.filter(leaves >= start * 1_000_000)
+    if (end := time_of_day(to_time)) is not None:
+        rows = rows.filter(leaves < end * 1_000_000)
+    info = F.struct("origin", "destination", "distance_km").alias("route_info")
+    names = stored.operators.select("operator_id", F.col("name").alias("operator_name"))
+    return (
+        rows.join(stored.routes.select("route_id", info), "route_id")
+        .join(names, "operator_id")
+        .select("schedule_id", "route_id", "operator_id", "departure_time", "arrival_time", "route_info", "operator_name")
+    )
+
+
+SCHEDULE_SEARCH_SQL = f"""WITH {_S}
+SELECT schedule_id, s.route_id, s.operator_id, departure_time, arrival_time,
+       struct_pack(origin := r.origin, destination := r.destination, distance_km := r.distance_km) AS route_info, o.name AS operator_name
+FROM s_schedules s JOIN s_routes r USING (route_id) JOIN s_operators o USING (operator_id) WHERE s.is_active"""
+
+
 ROUTE_STRUCT = ["route_id", "origin", "destination", "distance_km"]
 
 

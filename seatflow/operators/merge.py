@@ -114,7 +114,7 @@ def upsert_operators(current: DataFrame, changes: DataFrame, applied: DataFrame
     change, even null ones, and ``updated_at`` = that ``changed_at``; id,
     ``created_at`` and ``is_active`` stay. A new name is inserted active, with
     contacts from its latest change, ``created_at`` from its first and
-    ``updated_at`` from its latest. Returns the full new snapshot. Changes
+    ``updated_at`` from its latest (null when there was only one). Returns the full new snapshot. Changes
     whose ``seq`` is in ``applied`` are skipped.
     """
     valid = pending_changes(changes, applied).filter(
@@ -128,6 +128,7 @@ def upsert_operators(current: DataFrame, changes: DataFrame, applied: DataFrame
         F.min("seq").alias("first_seq"),
         F.max_by(F.struct("contact_email", "contact_phone", "changed_at"), "seq").alias("last"),
         F.min_by("changed_at", "seq").alias("first_changed"),
+        F.count(F.lit(1)).alias("n_changes"),
     )
     target = current.groupBy("name").agg(F.min("operator_id").alias("target_id"))
     matched = per_key.join(target, "name", "inner").select(
@@ -150,7 +151,7 @@ def upsert_operators(current: DataFrame, changes: DataFrame, applied: DataFrame
         F.col("last.contact_phone").alias("contact_phone"),
         F.lit(True).alias("is_active"),
         F.col("first_changed").alias("created_at"),
-        F.col("last.changed_at").alias("updated_at"),
+        F.when(F.col("n_changes") > 1, F.col("last.changed_at")).alias("updated_at"),
     )
     return updated.unionByName(inserted)
 
@@ -207,7 +208,7 @@ valid AS (SELECT seq, name, contact_email, contact_phone, timezone('UTC', change
             AND coalesce(length(contact_phone) <= 20, TRUE)),
 per_key AS (SELECT name, min(seq) AS first_seq, arg_max_null(contact_email, seq) AS email,
                    arg_max_null(contact_phone, seq) AS phone, arg_max(changed_at, seq) AS last_at,
-                   arg_min(changed_at, seq) AS first_at
+                   arg_min(changed_at, seq) AS first_at, count(*) AS n
             FROM valid GROUP BY name),
 target AS (SELECT name, min(operator_id) AS tid FROM s_operators GROUP BY name),
 matched AS (SELECT t.tid, p.email, p.phone, p.last_at FROM per_key p JOIN target t USING (name))
@@ -218,7 +219,7 @@ SELECT o.operator_id, o.name,
 FROM s_operators o LEFT JOIN matched m ON m.tid = o.operator_id
 UNION ALL
 SELECT (SELECT max(operator_id) FROM s_operators) + row_number() OVER (ORDER BY p.first_seq), p.name, p.email,
-       p.phone, TRUE, p.first_at, p.last_at
+       p.phone, TRUE, p.first_at, CASE WHEN p.n > 1 THEN p.last_at END
 FROM per_key p ANTI JOIN target t USING (name)"""
 
 

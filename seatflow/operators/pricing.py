@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from seatflow.config import MODEL_TARIFF, QUOTE_TARIFF, SEAT_TYPES, ModelTariff, QuoteTariff
 from seatflow.functions.numeric import py_round, round_to_step_even
-from seatflow.functions.times import hours_between, ts_lit
+from seatflow.functions.times import hours_between, instant_days_before, ts_lit
 from seatflow.operators.analytics import history_points, latest_snapshot
 from seatflow.operators.rules import failed, reasons
 from seatflow.plans.stored import STORED_TABLES_SQL as _S
@@ -213,6 +213,27 @@ def pricing_results(
     )
 
 
+def recorded_quotes(requests: DataFrame, stored: Stored) -> DataFrame:
+    """Served quotes, unrounded, with the route and inputs they were made from."""
+    return priced_quotes(requests, stored).select(
+        "request_id",
+        "route_id",
+        "seat_type",
+        F.col("fare").alias("suggested_fare"),
+        F.col("confidence").alias("confidence_score"),
+        F.col("requested_at").alias("calculation_timestamp"),
+        F.struct(F.col("current_occupancy_rate").alias("occupancy_rate"), "departure_time").alias("input_parameters"),
+    )
+
+
+def pricing_history(recorded: DataFrame, as_of=None, days_back: int = 30, route_id=None) -> DataFrame:
+    """Recorded quotes of the last days, of one route or of all, each once."""
+    rows = recorded.filter(F.col("calculation_timestamp") >= instant_days_before(as_of, days_back))
+    if route_id is not None:
+        rows = rows.filter(F.col("route_id") == F.lit(int(route_id)))
+    return rows.dropDuplicates(["request_id"])
+
+
 # ------------------------------------------------------------------ model formula
 
 
@@ -588,6 +609,11 @@ SELECT request_id, CAST(NULL AS BIGINT) AS schedule_id, seat_type, r AS current_
        conf AS confidence_score, reasoning, 'heuristic_v1' AS model_version, now AS calculation_timestamp
 FROM quotes"""
 
+PRICING_HISTORY_SQL = f"""WITH {_PRICING_INPUTS}, {_QUOTES}
+SELECT request_id, route_id, seat_type, fare AS suggested_fare, conf AS confidence_score, now AS calculation_timestamp,
+       struct_pack(occupancy_rate := r, departure_time := dep) AS input_parameters
+FROM quotes WHERE now >= TIMESTAMP '2024-05-20 00:00:00' - INTERVAL 30 DAY"""
+
 SUGGEST_FARES_SQL = f"""WITH {_PRICING_INPUTS}, {_MODEL}
 SELECT request_id, error,
        CASE WHEN error IS NULL THEN mfinal END AS suggested_fare,

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seatflow.operators import analytics as A
+from seatflow.operators import cube, forecast, matching, monitoring, replay, validation
 from seatflow.operators import ingest as I
 from seatflow.operators import lookups as L
 from seatflow.operators import merge as M
@@ -19,6 +20,8 @@ from seatflow.operators import pricing as P
 from seatflow.operators import quality as Q
 from seatflow.operators import sketches as K
 from seatflow.plans.stored import facts, materialized_stored
+from seatflow.session import configure_session, scratch_path
+from seatflow.sources import uploads
 from seatflow.sources.inputs import read_inputs
 
 
@@ -26,9 +29,28 @@ def _stored(spark: SparkSession, data_dir: str, as_of=None):
     return materialized_stored(spark, data_dir, as_of)
 
 
+def _as_table(df: DataFrame, name: str) -> DataFrame:
+    """df, written as a table to a fresh folder below the shared one and read from there."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # ------------------------------------------------------------ loads and ingest
 
 
+def unpack_feed_files(spark, data_dir):
+    """The records of all readable feed files that are held whole in the table feed_files."""
+    configure_session(spark)
+    return uploads.unpack_feed_files(spark.read.parquet(f"{data_dir}/feed_files.parquet"))
+
+
+def constraint_violations(spark, data_dir):
+    """Raw records and the constraints of the stored tables that each would break."""
+    inputs = read_inputs(spark, data_dir)
+    return validation.constraint_violations(inputs.routes, inputs.operators, inputs.schedules, inputs.occupancy)
+
+
 def load_routes(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """The stored routes table from the route metadata file."""
     return _stored(spark, data_dir, as_of).routes
@@ -319,9 +341,35 @@ def quality_dimension_scores(spark, data_dir, as_of=None):
     return Q.quality_dimension_scores(inputs.schedules, inputs.occupancy, inputs.quality_log, _stored(spark, data_dir, as_of))
 
 
+def missing_feed_days(spark, data_dir):
+    """Per feed and depot: the days on which no file came."""
+    inputs = read_inputs(spark, data_dir)
+    return monitoring.missing_feed_days(inputs.schedules, inputs.occupancy)
+
+
+def quality_issue_spikes(spark, data_dir):
+    """Days with far more issues of a type than on the same weekday before."""
+    return monitoring.quality_issue_spikes(read_inputs(spark, data_dir).quality_log)
+
+
+def quality_issue_listing(spark, data_dir, issue_type=None, severity=None, resolved=False):
+    """Logged issues by type, severity and state."""
+    return monitoring.quality_issue_listing(read_inputs(spark, data_dir).quality_log, issue_type, severity, resolved)
+
+
+def duplicate_master_data(spark, data_dir, as_of=None, max_edits=1):
+    """Operators and routes that were probably entered twice."""
+    return matching.duplicate_master_data(upsert_operators(spark, data_dir, as_of), upsert_routes(spark, data_dir, as_of), max_edits)
+
+
 # ------------------------------------------------------------------ lookups and merges
 
 
+def schedule_search(spark, data_dir, route_id=None, operator_id=None, date=None, from_time=None, to_time=None):
+    """Active schedules by route, operator, service date and time of departure."""
+    return L.schedule_search(_stored(spark, data_dir), route_id, operator_id, date, from_time, to_time)
+
+
 def route_by_id(spark, data_dir, route_ids=(1001, 1002, 99999)):
     """Stored routes looked up by id."""
     return L.route_by_id(_stored(spark, data_dir).routes, route_ids)
@@ -362,6 +410,35 @@ def upsert_operators(spark, data_dir, as_of=None):
     return M.upsert_operators(_stored(spark, data_dir, as_of).operators, read_inputs(spark, data_dir).operator_changes)
 
 
+# ------------------------------------------------------------------ forecasts and replays
+
+
+def occupancy_cube(spark, data_dir):
+    """Occupancy and fares for every mix of route, date and seat type, written as a table."""
+    return _as_table(cube.occupancy_cube(_stored(spark, data_dir)), "occupancy-cube")
+
+
+def demand_forecast(spark, data_dir, as_of=None):
+    """The occupancy of later snapshots, forecast from those before as_of."""
+    return forecast.demand_forecast(_stored(spark, data_dir), as_of)
+
+
+def pricing_backtest(spark, data_dir):
+    """Per route: what past sales earned, and would have earned at the model's fares."""
+    return replay.pricing_backtest(_stored(spark, data_dir))
+
+
+def quotes_at_request_time(spark, data_dir):
+    """Quotes from the history that had landed when each was asked."""
+    return replay.quotes_at_request_time(read_inputs(spark, data_dir).quote_requests, _stored(spark, data_dir))
+
+
+def pricing_history(spark, data_dir, as_of=None, days_back=30, route_id=None):
+    """Recorded quotes of the last days, of one route or of all."""
+    quotes = P.recorded_quotes(read_inputs(spark, data_dir).quote_requests, _stored(spark, data_dir, as_of))
+    return P.pricing_history(_as_table(quotes, "recorded-quotes"), as_of, days_back, route_id)
+
+
 # ------------------------------------------------------------------ sketches
 
 
@@ -390,7 +467,6 @@ def etl_batch_run(spark, data_dir, as_of=None):
     below the shared one.
     """
     from seatflow.plans.batch import run_batch_load
-    from seatflow.session import scratch_path
 
     inputs = read_inputs(spark, data_dir)
     raw = (inputs.routes, inputs.operators, inputs.schedules, inputs.occupancy)

@@ -113,7 +113,7 @@ def test_changed_inputs_are_loaded_again(spark, small_dir, tmp_path):
     from seatflow.plans.stored import materialized_stored
 
     for name in ("routes", "operators", "schedules", "occupancy", "quality_log"):
-        shutil.copy(f"{small_dir}/{name}.parquet", tmp_path)
+        shutil.copyfile(f"{small_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
     before = materialized_stored(spark, str(tmp_path)).routes.count()
     pq.write_table(pq.read_table(f"{small_dir}/routes.parquet").slice(0, 5), tmp_path / "routes.parquet")
     assert materialized_stored(spark, str(tmp_path)).routes.count() <= 5 < before
