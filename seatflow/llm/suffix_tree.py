@@ -1,11 +1,14 @@
 """Score texts with a probabilistic suffix tree.
 
-The tree predicts a word's letters, byte by byte, from the letters before
-them in the word. How many it looks back is learned: a longer context stays
-only if it is frequent and its next letters differ enough from those of the
-context one letter shorter. A word's probability is its discounted share of
-all words. Half of what the discount frees is spread over spellings by the
-tree, the other half is for unseen words. Words follow each other freely.
+The tree predicts a text letter by letter (byte by byte), from the letters
+before, also those of earlier words. How many it looks back is learned: a longer
+context is a state of the tree only if the letters after it differ enough from
+those after the context one letter shorter. A letter's probability is that in
+its longest state, smoothed with that of the next shorter one.
+
+No task holds the tree. A context and all that end in the same two letters form
+a branch, which is learned on its own and gives the letters of the corpus their
+probabilities. These are then joined to the texts that need them.
 """
 
 from __future__ import annotations
@@ -18,167 +21,166 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seatflow.llm.common import id_remainder, read_table, written
+from seatflow.llm.common import id_remainder, read_table, word_hashes, written
 
-#: Bytes that a context may have. With the next one they fit a 64-bit number.
+#: Letters that a context may have.
 DEPTH = 5
 
-#: Least part of all predicted bytes that follow a context for it to be kept, so at most DEPTH / LEAST_SHARE contexts are.
-LEAST_SHARE = 2e-5
-
-#: Gain in log-likelihood for every next byte that a context must bring over the next shorter one.
+#: Gain in log-likelihood for every next letter that a context must bring over the next shorter one.
 EVIDENCE = 2.0
 
-#: Weight of the next shorter context's prediction, in observations.
-BACKING = 4.0
+#: What each next letter of a context gives up to the next shorter context's prediction.
+DISCOUNT = 0.5
 
-#: What stands before and after each word; no word holds them.
-BEFORE, AFTER = b"\n", b" "
+#: What stands before and after each text; no word holds it.
+EDGE = b"\n"
 
-#: Ids of documents that are scored together share all but so many bits.
-BLOCK_BITS = 13
+#: Texts are counted and scored in blocks of about so many bytes.
+BLOCK_BYTES = 32 << 20
 
-_HELD = 1 << 20
+#: Bytes of text that are spelled at once.
+SPELLED_BYTES = 4 << 20
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """Words between ASCII white space, A-Z as a-z."""
-    return (text or "").encode("utf-8", "replace").lower().split()
+def spell(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Every letter of the texts with the DEPTH before it as one number, and the number of its text.
+
+    Texts are words with one blank between them, A-Z as a-z, and an end.
+    """
+    parts = [EDGE * DEPTH + b" ".join((t or "").encode("utf-8", "replace").lower().split()) + EDGE for t in texts]
+    raw = np.frombuffer(b"".join(parts), np.uint8).astype(np.uint64)
+    sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+    grams = raw.copy()
+    for k in range(1, DEPTH + 1):
+        grams[k:] |= raw[:-k] << np.uint64(8 * k)
+    place = np.arange(len(raw)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return grams[place >= DEPTH], np.repeat(np.arange(len(parts)), sizes - DEPTH)
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """Words of each block of docs (block, learn, text), with n, how often they occur where learn is true.
+def predict(n: np.ndarray, context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Probabilities of next letters that follow their context n times; shorter are those by the next shorter one.
 
-    A block's words may come in several rows, one from each task that reads it.
+    A context that fails the divergence test is no state: it predicts as the
+    next shorter one does.
     """
+    total = np.bincount(context, n)
+    kinds = np.bincount(context, n > 0)
+    seen = n > 0
+    gain = np.bincount(context[seen], n[seen] * np.log(n[seen] / total[context[seen]] / shorter[seen]), len(total))
+    state = (gain > EVIDENCE * kinds)[context]
+    smooth = (np.maximum(n - DISCOUNT, 0) + DISCOUNT * kinds[context] * shorter) / np.maximum(total, 1)[context]
+    return np.where(state, smooth, shorter)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[int, dict[bytes, int]] = {}
-        held = 0
 
-        def flushed() -> Iterator[pa.RecordBatch]:
-            for block, found in counts.items():
-                yield pa.RecordBatch.from_arrays([pa.array([block] * len(found), pa.int64()), pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], names=["block", "word", "n"])
-            counts.clear()
+def predict_from_one(pairs: np.ndarray) -> np.ndarray:
+    """Probabilities of each letter after each other one, from how often pairs[before, next] occur."""
+    following = pairs.sum(0)
+    alone = predict(following, np.zeros(256, np.int64), np.full(256, 1 / 256))
+    before = np.repeat(np.arange(256), 256)
+    return predict(pairs.ravel(), before, np.tile(alone, 256)).reshape(256, 256)
 
-        for batch in batches:
-            for block, learn, text in zip(*(batch.column(c).to_pylist() for c in ("block", "learn", "text")), strict=True):
-                found = counts.setdefault(block, {})
-                before = len(found)
-                if learn:
-                    for word in words_of(text):
-                        found[word] = found.get(word, 0) + 1
-                else:
-                    for word in words_of(text):
-                        found.setdefault(word, 0)
-                held += len(found) - before
-            if held > _HELD:
-                yield from flushed()
-                held = 0
-        yield from flushed()
-
-    return docs.select("block", "learn", "text").mapInArrow(run, "block bigint, word binary, n bigint")
-
-
-def spell(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every byte of the words and the end of each: itself with up to DEPTH bytes before it as one number, how many these are, and which word."""
-    raw = np.frombuffer(b"".join([BEFORE + w + AFTER for w in words]), np.uint8).astype(np.uint64)
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
-    word = np.repeat(np.arange(len(words)), sizes)
-    place = np.arange(len(raw)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    grams = raw.copy()
-    for k in range(1, DEPTH + 1):
-        grams[k:] |= np.where(place[k:] >= k, raw[:-k] << np.uint64(8 * k), np.uint64(0))
-    said = place > 0
-    return grams[said], np.minimum(place[said], DEPTH), word[said]
 
+def learn_branch(grams: np.ndarray, n: np.ndarray, from_one: np.ndarray) -> np.ndarray:
+    """log10 probability of the last letter of each of the grams, which are distinct and occur n times in training.
 
-def count_grams(words: DataFrame) -> DataFrame:
-    """How often each run of up to DEPTH + 1 bytes occurs in words (word, n), as gram, size (bytes of context) and n."""
+    grams must hold all that end in the same three letters as any of them.
+    """
+    chance = from_one[(grams >> np.uint64(8) & np.uint64(255)).astype(np.int64), (grams & np.uint64(255)).astype(np.int64)]
+    for length in range(2, DEPTH + 1):
+        ends, first, which = np.unique(grams & np.uint64((1 << 8 * (length + 1)) - 1), return_index=True, return_inverse=True)
+        context = np.unique(ends >> np.uint64(8), return_inverse=True)[1]
+        chance = predict(np.bincount(which, n), context, chance[first])[which]
+    return np.log10(chance)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                grams, size, word = spell(batch.column("word").to_pylist())
-                gram, first, which = np.unique(grams, return_index=True, return_inverse=True)
-                n = np.bincount(which, batch.column("n").to_numpy()[word]).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(gram.astype(np.int64)), pa.array(size[first]), pa.array(n)], names=["gram", "size", "n"])
 
-    return words.mapInArrow(run, "gram bigint, size bigint, n bigint").groupBy("gram", "size").agg(F.sum("n").alias("n"))
+def in_blocks(docs: DataFrame, learn: Column) -> DataFrame:
+    """docs as doc_id, learn, text and block: neighbouring ids share one, of about BLOCK_BYTES.
+
+    Ranges of ids that hold much more text than others are split further.
+    """
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    low, high, total = docs.agg(F.min("doc_id"), F.max("doc_id"), F.sum(size)).first()
+    ranges = 1 + (total or 0) // BLOCK_BYTES
+    width = ((high or 0) - (low or 0)) // ranges + 1
+    place = F.when(F.col("doc_id").isNull(), F.pmod(F.xxhash64("text"), F.lit(ranges))).otherwise(F.expr(f"(doc_id - {low or 0}L) div {width}L"))
+    texts = docs.select("doc_id", F.coalesce(learn, F.lit(False)).alias("learn"), "text", place.alias("range"))
+    full = texts.groupBy("range").agg(F.sum(size).alias("bytes")).where(F.col("bytes") > 2 * BLOCK_BYTES)
+    full = written(full.select("range", F.ceil(F.col("bytes") / BLOCK_BYTES).alias("parts")))
+    part = F.pmod(F.xxhash64("doc_id", "text"), F.coalesce("parts", F.lit(1)))
+    return texts.join(full, "range", "left").select("doc_id", "learn", "text", F.xxhash64("range", part).alias("block"))
 
 
-def last_bytes(number: Column, count: Column) -> Column:
-    return F.when(count >= 8, number).otherwise(number.bitwiseAND(F.element_at(F.array(*(F.lit((1 << (8 * k)) - 1) for k in range(8))), count.cast("int") + 1)))
+def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    found, which = np.unique(keys, return_inverse=True)
+    return found, np.bincount(which, n, len(found)).astype(np.int64)
 
 
-def kept_contexts(grams: DataFrame) -> DataFrame:
-    """Contexts that pass the divergence test, with their next bytes: context, size, next, n.
+def count_parts(texts: DataFrame) -> DataFrame:
+    """The words and grams of each block of texts, as 64-bit keys, with n, how often they occur where learn is true.
 
-    The test compares the gain in log-likelihood over the context one byte
-    shorter with half the logarithm of the context's count for every next byte
-    it has. The empty context always stays.
+    word tells words, by their hash, from grams (see spell). A block's keys may
+    come in several rows, one from each task that reads it.
     """
-    every = grams.select("gram", "n", F.explode(F.sequence(F.lit(0), F.col("size").cast("int"))).alias("size"))
-    every = every.groupBy(last_bytes(F.col("gram"), F.col("size") + 1).alias("gram"), "size").agg(F.sum("n").alias("n"))
-    split = written(every.select(F.shiftrightunsigned("gram", 8).alias("context"), "size", F.col("gram").bitwiseAND(255).alias("next"), "n"))
-    totals = split.groupBy("context", "size").agg(F.sum("n").alias("total"), F.count("*").alias("nexts"))
-    everything = totals.where("size = 0").select(F.col("total").alias("_all"))
-    frequent = totals.join(F.broadcast(everything)).where(F.col("total") >= F.greatest(F.lit(2.0), F.col("_all") * LEAST_SHARE)).drop("_all")
-    rows = split.join(frequent, ["context", "size"])
-    shorter = rows.select(F.col("context").alias("_context"), F.col("size").alias("_size"), F.col("next").alias("_next"), (F.col("n") / F.col("total")).alias("_share"))
-    parent = (last_bytes(F.col("context"), F.col("size") - 1) == F.col("_context")) & (F.col("size") - 1 == F.col("_size")) & (F.col("next") == F.col("_next"))
-    gain = F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("_share")))
-    tested = rows.where("size > 0").join(shorter, parent).groupBy("context", "size").agg(gain.alias("gain"), F.first("total").alias("total"), F.first("nexts").alias("nexts"))
-    stay = tested.where(F.col("gain") > F.col("nexts") * EVIDENCE).select("context", "size")
-    return rows.join(stay, ["context", "size"], "left_semi").unionByName(rows.where("size = 0")).select("context", "size", "next", "n")
-
-
-class SuffixTree:
-    """The kept contexts and the smoothed next-byte distribution of each."""
-
-    def __init__(self, kept: pa.Table) -> None:
-        context, size, following, n = (kept.column(c).to_numpy() for c in ("context", "size", "next", "n"))
-        self.column = np.zeros(256, np.int64)
-        used = np.unique(following)
-        self.column[used] = np.arange(1, len(used) + 1)
-        self.contexts: list[np.ndarray] = []
-        self.first = [0]
-        table = np.empty((0, len(used) + 1))
-        for length in range(DEPTH + 1):
-            mine = size == length
-            states, row = np.unique(context[mine].astype(np.uint64), return_inverse=True)
-            counts = np.zeros((len(states), len(used) + 1))
-            counts[row, self.column[following[mine]]] = n[mine]
-            shorter = table[self.states(states, length - 1)] if length else np.full((len(states), len(used) + 1), 1 / 256)
-            table = np.concatenate([table, (counts + BACKING * shorter) / (counts.sum(1, keepdims=True) + BACKING)])
-            self.contexts.append(states)
-            self.first.append(len(table))
-        self.table = np.log10(table).astype(np.float32) if len(table) else np.full((1, 1), np.log10(1 / 256), np.float32)
-
-    def states(self, contexts: np.ndarray, longest: int) -> np.ndarray:
-        """The state of the longest kept suffix of each context."""
-        state, open_ = np.zeros(len(contexts), np.int64), np.arange(len(contexts))
-        for length in range(longest, 0, -1):
-            known = self.contexts[length]
-            if not len(known) or not len(open_):
-                continue
-            suffix = contexts[open_] & np.uint64((1 << (8 * length)) - 1)
-            at = np.minimum(np.searchsorted(known, suffix), len(known) - 1)
-            # A suffix that reaches back before the word is as long as the text there is, and is found at that length.
-            hit = (known[at] == suffix) & ((suffix >> np.uint64(8 * (length - 1))) > 0)
-            state[open_[hit]] = self.first[length] + at[hit]
-            open_ = open_[~hit]
-        return state
-
-    def score(self, words: list[bytes]) -> np.ndarray:
-        """log10 probability of each word, its end included."""
-        if not words:
-            return np.empty(0)
-        grams, _, word = spell(words)
-        order = np.argsort(grams)
-        scores = np.empty(len(grams), np.float32)
-        scores[order] = self.table[self.states(grams[order] >> np.uint64(8), DEPTH), self.column[(grams[order] & np.uint64(255)).astype(np.int64)]]
-        return np.bincount(word, scores, len(words))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: dict[int, list[tuple[str, bool]]] = {}
+        held = 0
+        for batch in batches:
+            for block, learn, text in zip(*(batch.column(c) for c in ("block", "learn", "text")), strict=True):
+                text = text.as_py() or ""
+                waiting.setdefault(block.as_py(), []).append((text, learn.as_py()))
+                held += len(text) + 64
+                if held >= BLOCK_BYTES:
+                    yield from counted(waiting)
+                    held = 0
+        yield from counted(waiting)
+
+    def counted(waiting: dict[int, list[tuple[str, bool]]]) -> Iterator[pa.RecordBatch]:
+        while waiting:
+            block, rows = waiting.popitem()
+            words, grams = [], []
+            for part in slices(rows):
+                learn = np.array([r[1] for r in part])
+                hashes = [word_hashes(r[0]) for r in part]
+                words.append(_summed(np.concatenate(hashes), np.repeat(learn, [len(h) for h in hashes])))
+                letters, text = spell([r[0] for r in part])
+                grams.append(_summed(letters, learn[text]))
+            for is_word, found in ((True, words), (False, grams)):
+                keys, n = _summed(*(np.concatenate(x) for x in zip(*found, strict=True)))
+                yield pa.RecordBatch.from_pydict({"block": np.full(len(keys), block), "word": np.full(len(keys), is_word), "key": keys.view(np.int64), "n": n})
+
+    return texts.select("block", "learn", "text").mapInArrow(run, "block bigint, word boolean, key bigint, n bigint")
+
+
+def slices(rows: list[tuple]) -> Iterator[list[tuple]]:
+    """Rows in order, so many at a time that their texts, which come first, have about SPELLED_BYTES."""
+    part, held = [], 0
+    for row in rows:
+        part.append(row)
+        held += len(row[0] or "") + 64
+        if held >= SPELLED_BYTES:
+            yield part
+            part, held = [], 0
+    if part:
+        yield part
+
+
+def learn_tree(grams: DataFrame) -> DataFrame:
+    """Every distinct gram of grams (key, n) with value, the log10 probability of its last letter after the others."""
+    counts = written(grams.groupBy("key").agg(F.sum("n").alias("n")))
+    pairs = np.zeros(1 << 16)
+    for row in counts.groupBy(F.col("key").bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("n").alias("n")).collect():
+        pairs[row.pair] = row.n
+    from_one = predict_from_one(pairs.reshape(256, 256))
+
+    def branch(table: pa.Table) -> pa.Table:
+        keys = table.column("key").to_numpy()
+        value = learn_branch(keys.view(np.uint64), table.column("n").to_numpy(), from_one)
+        return pa.table({"key": keys, "value": value})
+
+    # A branch's contexts end in the same two letters, which stand before the last byte.
+    last_two = F.shiftright("key", 8).bitwiseAND(0xFFFF)
+    return counts.groupBy(last_two).applyInArrow(branch, "key bigint, value double")
 
 
 def score_texts(docs: DataFrame, learn: Column, smoothing: float = 0.1) -> DataFrame:
@@ -187,58 +189,55 @@ def score_texts(docs: DataFrame, learn: Column, smoothing: float = 0.1) -> DataF
     Tokens are words and one end for each text. Returns for every row of docs:
     doc_id, held_out (not learned from), n_tokens, n_known (tokens that training
     has), train_tokens, base_score (log10 probability by smoothed frequencies of
-    tokens), score (log10 probability by the tree, where all unseen words are one
-    token, as in base_score) and spelled_score (the same, but each unseen word
-    is spelled out, which makes gibberish improbable). A null text has its end
-    only. Repeated rows count and score as often as they occur.
+    tokens) and score (log10 probability of the text, letter by letter, by the
+    longest states of the tree). A null text has its end only. Repeated rows
+    count and score as often as they occur. Words are told apart by 64-bit hashes.
 
-    Documents are scored in blocks of neighbouring ids. A block is sent each of
-    its own words with their counts, so no task holds the vocabulary.
+    Texts are scored in blocks of neighbouring ids. A block is sent the counts
+    and probabilities of its own words and letters, so no task holds them all.
     """
-    block = F.shiftright(F.coalesce("doc_id", F.xxhash64("text")), BLOCK_BITS)
-    texts = docs.select("doc_id", F.coalesce(learn, F.lit(False)).alias("learn"), "text", block.alias("block"))
-    # A word has a row for each block and task that holds it, so even the most frequent ones have few.
-    same = Window.partitionBy("word")
-    every = written(count_words(texts).select("block", "word", F.sum("n").over(same).alias("n"), (F.row_number().over(same.orderBy("block")) == 1).alias("first")))
-    counts = every.where("first").select("word", "n")
-    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    discount = totals[2] / max(1, totals[2] + 2 * totals[3])
-    freed = max(1.0, discount * totals[1]) / 2
-    unseen = np.log10(min(1.0, freed / max(1, totals[0])))
+    texts = in_blocks(docs, learn)
+    parts = written(count_parts(texts))
+    words, grams = parts.where("word").drop("word"), parts.where("not word").drop("word")
+    all_words = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    distinct = words.where("n > 0").select("key").distinct().count()
     ends = texts.where("learn").count()
-    all_tokens, distinct = totals[0] + ends, totals[1] + (ends > 0)
+    all_tokens, distinct = all_words + ends, distinct + (ends > 0)
     norm = all_tokens + smoothing * (distinct + 1)
     end_base = np.log10((ends + smoothing) / norm)
-    end_share = (ends + 1) / (all_tokens + 2)
 
-    tree = docs.sparkSession.sparkContext.broadcast(SuffixTree(kept_contexts(count_grams(counts.where("n > 0"))).toArrow()))
+    # A word has a row for each block and task that holds it, so even the most frequent ones have few.
+    counts = words.select("block", F.lit(True).alias("word"), "key", F.sum("n").over(Window.partitionBy("key")).cast("double").alias("value"))
+    letters = grams.select("block", F.lit(False).alias("word"), "key").join(learn_tree(grams), "key").select("block", "word", "key", "value")
 
-    def judge(_: tuple, block_texts: pa.Table, words: pa.Table) -> pa.Table:
-        count = dict(zip(words.column("word").to_pylist(), words.column("n").to_pylist(), strict=True))
-        place = {w: i for i, w in enumerate(count)}
-        n = np.fromiter(count.values(), np.int64, len(count))
-        share = np.maximum(n - discount, 0) + freed * 10 ** tree.value.score(list(count))
-        score = np.log10(np.maximum(share / max(1, totals[0]), 1e-300))
-        base = np.log10((n + smoothing) / norm)
+    def judge(_: tuple, block_texts: pa.Table, values: pa.Table) -> pa.Table:
+        is_word = values.column("word").to_numpy()
+        keys, value = values.column("key").to_numpy().view(np.uint64), values.column("value").to_numpy()
+        known_words, known_letters = (_sorted(keys[x], value[x]) for x in (is_word, ~is_word))
         rows: list[tuple] = []
-        for text in block_texts.column("text"):
-            tokens = words_of(text.as_py())
-            at = np.fromiter(map(place.__getitem__, tokens), np.int64, len(tokens))
-            known = n[at] > 0
-            free = len(at) * np.log10(1 - end_share) + np.log10(end_share)
-            scores = [free + np.where(known, score[at], unseen).sum(), free + score[at].sum()]
-            rows.append((len(at) + 1, int(known.sum()) + (ends > 0), all_tokens, base[at].sum() + end_base, *scores))
-        held_out = pc.invert(block_texts.column("learn"))
-        if not rows:
-            return empty
-        columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds[2:], strict=True)]
-        return pa.table([block_texts.column("doc_id"), held_out, *columns], names=names)
-
-    kinds = [pa.int64(), pa.bool_(), *[pa.int64()] * 3, *[pa.float64()] * 3]
-    names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "spelled_score"]
-    empty = pa.table([pa.array([], k) for k in kinds], names=names)
-    schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double, spelled_score double"
-    return texts.groupBy("block").cogroup(every.select("block", "word", "n").groupBy("block")).applyInArrow(judge, schema)
+        for part in slices([(x.as_py(),) for x in block_texts.column("text")]):
+            spelled, text = spell([r[0] for r in part])
+            scores = np.bincount(text, _looked_up(known_letters, spelled), len(part))
+            for (content,), score in zip(part, scores, strict=True):
+                n = _looked_up(known_words, word_hashes(content or ""))
+                base = np.log10((n + smoothing) / norm).sum() + end_base
+                rows.append((len(n) + 1, int((n > 0).sum()) + (ends > 0), all_tokens, base, score))
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [[]] * 5, kinds, strict=True)]
+        return pa.table([block_texts.column("doc_id"), pc.invert(block_texts.column("learn")), *columns], names=names)
+
+    kinds = [*[pa.int64()] * 3, *[pa.float64()] * 2]
+    names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+    return texts.groupBy("block").cogroup(counts.unionByName(letters).groupBy("block")).applyInArrow(judge, schema)
+
+
+def _sorted(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys)
+    return keys[order], values[order]
+
+
+def _looked_up(known: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> np.ndarray:
+    return known[1][np.searchsorted(known[0], keys)] if len(keys) else np.empty(0)
 
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import math
 import os
@@ -16,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from seatflow.llm.common import word_hashes
 from seatflow.llm import fingerprints, language, line_dedup, mixing, near_dedup, nearest, packing, quality, secrets, suffix_tree
 
 VOCABULARY = f"{os.environ.get('TOKENIZER_DIR', '')}/byte_bpe_50k.json"
@@ -71,6 +73,58 @@ def test_scores_match_counts(docs):
         assert r.train_tokens == total and r.base_score == pytest.approx(want[r.doc_id]) and r.score <= 0 and r.held_out == (r.doc_id == 2)
 
 
+def test_scores_come_from_longest_states(docs, monkeypatch):
+    """Every letter's probability against a tree that is built from dictionaries."""
+    monkeypatch.setattr(suffix_tree, "BLOCK_BYTES", 2000)
+    depth, texts = suffix_tree.DEPTH, [(r.doc_id, b"\n" * suffix_tree.DEPTH + b" ".join((r.text or "").encode().lower().split()) + b"\n") for r in docs.collect()]
+    follow: dict[bytes, Counter] = {}
+    for i, text in texts:
+        for at in range(depth, len(text)):
+            for k in range(depth + 1):
+                if i != 2:
+                    follow.setdefault(text[at - k : at], Counter())[text[at]] += 1
+
+    @functools.cache
+    def chance(context: bytes, letter: int) -> float:
+        shorter = {x: chance(context[1:], x) if context else 1 / 256 for x in {letter, *follow.get(context, ())}}
+        n = follow.get(context, {})
+        total = sum(n.values())
+        if sum(c * math.log(c / total / shorter[x]) for x, c in n.items()) <= suffix_tree.EVIDENCE * len(n):
+            return shorter[letter]
+        return (max(n[letter] - suffix_tree.DISCOUNT, 0) + suffix_tree.DISCOUNT * len(n) * shorter[letter]) / total
+
+    known: dict[bytes, float] = {}
+    want = {}
+    for i, text in texts:
+        grams = [text[at - depth : at + 1] for at in range(depth, len(text))]
+        known |= {g: math.log10(chance(g[:-1], g[-1])) for g in grams if g not in known}
+        want[i] = sum(known[g] for g in grams)
+    for r in suffix_tree.score_texts(docs, F.col("doc_id") != 2).collect():
+        assert r.score == pytest.approx(want[r.doc_id])
+    assert sum(10 ** math.log10(chance(b"anti "[-depth:], x)) for x in range(256)) == pytest.approx(1)
+
+
+def test_context_predicts_better_than_word_counts(spark):
+    rng = random.Random(3)
+    follows = {w: rng.sample(range(300), 2) for w in range(300)}
+    texts = []
+    for _ in range(800):
+        word, said = rng.randrange(300), []
+        for _ in range(60):
+            said.append(f"{word:03d}")
+            word = rng.choice(follows[word])
+        texts.append(" ".join(said))
+    rows = suffix_tree.score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), F.col("doc_id") % 10 != 0).where("held_out")
+    score, base = rows.agg(F.sum("score"), F.sum("base_score")).first()
+    assert score > 0.5 * base
+
+
+def test_nothing_to_score_or_learn(spark, docs, empty):
+    assert suffix_tree.score_texts(empty, F.lit(True)).count() == 0
+    rows = suffix_tree.score_texts(docs, F.lit(None).cast("boolean")).collect()
+    assert len(rows) == docs.count() and all(r.held_out and r.n_known == 0 and math.isfinite(r.score) for r in rows)
+
+
 def test_near_duplicates(docs, empty):
     rows = {r.doc_id: r for r in near_dedup.near_duplicates(docs).collect()}
     assert [rows[i].component_id for i in range(4)] == [0, 0, 0, 3] and rows[3].n_shingles == 0
@@ -210,4 +264,5 @@ def test_model_sums_to_one():
 
 
 def test_word_rule_is_ascii_white_space():
-    assert re.findall(r"[^\x20\x09-\x0D]+", "a b c\x0bd") == [w.decode() for w in suffix_tree.words_of("a b c\x0bd")]
+    text = "a\u00a0b c\x0bd\u2003e"
+    assert len(word_hashes(text)) == len(re.findall(r"[^\x20\x09-\x0D]+", text)) == 3
