@@ -13,7 +13,7 @@ probabilities. These are then joined to the texts that need them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from seatflow.llm.common import id_remainder, read_table, word_hashes, written
 
-#: Letters that a context may have.
-DEPTH = 5
+#: Letters that a context may have. With the next one they leave TEXT_BITS of a 64-bit number for the text that they are in.
+DEPTH, TEXT_BITS = 5, 16
 
 #: Gain in log-likelihood for every next letter that a context must bring over the next shorter one.
 EVIDENCE = 2.0
@@ -35,26 +35,29 @@ DISCOUNT = 0.5
 #: What stands before and after each text; no word holds it.
 EDGE = b"\n"
 
+TEXT_MASK = np.uint64((1 << TEXT_BITS) - 1)
+
 #: Texts are counted and scored in blocks of about so many bytes.
 BLOCK_BYTES = 32 << 20
 
 #: Bytes of text that are spelled at once.
-SPELLED_BYTES = 4 << 20
+SPELLED_BYTES = 1 << 20
 
 
-def spell(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Every letter of the texts with the DEPTH before it as one number, and the number of its text.
+def spell(texts: list[str | None]) -> np.ndarray:
+    """Every letter of the texts with the DEPTH before it as one number, followed by the number of its text.
 
     Texts are words with one blank between them, A-Z as a-z, and an end.
     """
     parts = [EDGE * DEPTH + b" ".join((t or "").encode("utf-8", "replace").lower().split()) + EDGE for t in texts]
-    raw = np.frombuffer(b"".join(parts), np.uint8).astype(np.uint64)
+    raw = np.frombuffer(b"".join(parts), np.uint8)
     sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-    grams = raw.copy()
-    for k in range(1, DEPTH + 1):
-        grams[k:] |= raw[:-k] << np.uint64(8 * k)
-    place = np.arange(len(raw)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return grams[place >= DEPTH], np.repeat(np.arange(len(parts)), sizes - DEPTH)
+    grams = np.repeat(np.arange(len(parts), dtype=np.uint64), sizes)
+    for k in range(DEPTH + 1):
+        grams[k:] |= raw[: len(raw) - k].astype(np.uint64) << np.uint64(8 * k + TEXT_BITS)
+    said = np.ones(len(raw), bool)
+    said[(np.cumsum(sizes) - sizes)[:, None] + np.arange(DEPTH)] = False
+    return grams[said]
 
 
 def predict(n: np.ndarray, context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
@@ -143,8 +146,11 @@ def count_parts(texts: DataFrame) -> DataFrame:
                 learn = np.array([r[1] for r in part])
                 hashes = [word_hashes(r[0]) for r in part]
                 words.append(_summed(np.concatenate(hashes), np.repeat(learn, [len(h) for h in hashes])))
-                letters, text = spell([r[0] for r in part])
-                grams.append(_summed(letters, learn[text]))
+                letters = spell([r[0] for r in part])
+                learned = learn[(letters & TEXT_MASK).astype(np.int64)]
+                for n, chosen in ((1, learned), (0, ~learned)):
+                    found, times = np.unique(letters[chosen] >> np.uint64(TEXT_BITS), return_counts=True)
+                    grams.append((found, n * times))
             for is_word, found in ((True, words), (False, grams)):
                 keys, n = _summed(*(np.concatenate(x) for x in zip(*found, strict=True)))
                 yield pa.RecordBatch.from_pydict({"block": np.full(len(keys), block), "word": np.full(len(keys), is_word), "key": keys.view(np.int64), "n": n})
@@ -152,7 +158,7 @@ def count_parts(texts: DataFrame) -> DataFrame:
     return texts.select("block", "learn", "text").mapInArrow(run, "block bigint, word boolean, key bigint, n bigint")
 
 
-def slices(rows: list[tuple]) -> Iterator[list[tuple]]:
+def slices(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
     """Rows in order, so many at a time that their texts, which come first, have about SPELLED_BYTES."""
     part, held = [], 0
     for row in rows:
@@ -215,9 +221,11 @@ def score_texts(docs: DataFrame, learn: Column, smoothing: float = 0.1) -> DataF
         keys, value = values.column("key").to_numpy().view(np.uint64), values.column("value").to_numpy()
         known_words, known_letters = (_sorted(keys[x], value[x]) for x in (is_word, ~is_word))
         rows: list[tuple] = []
-        for part in slices([(x.as_py(),) for x in block_texts.column("text")]):
-            spelled, text = spell([r[0] for r in part])
-            scores = np.bincount(text, _looked_up(known_letters, spelled), len(part))
+        for part in slices((x.as_py(),) for x in block_texts.column("text")):
+            # In order, neighbours are looked up together, which is much faster.
+            spelled = np.sort(spell([r[0] for r in part]))
+            chances = _looked_up(known_letters, spelled >> np.uint64(TEXT_BITS))
+            scores = np.bincount((spelled & TEXT_MASK).astype(np.int64), chances, len(part))
             for (content,), score in zip(part, scores, strict=True):
                 n = _looked_up(known_words, word_hashes(content or ""))
                 base = np.log10((n + smoothing) / norm).sum() + end_base
