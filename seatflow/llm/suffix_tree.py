@@ -14,10 +14,10 @@ probabilities. These are then joined to the texts that need them.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +35,9 @@ DISCOUNT = 0.5
 #: What stands before and after each text; no word holds it.
 EDGE = b"\n"
 
+#: What a block's rows hold, in the order in which they are read.
+WORDS, LETTERS, TEXTS = 0, 1, 2
+
 TEXT_MASK = np.uint64((1 << TEXT_BITS) - 1)
 
 #: Texts are counted and scored in blocks of about so many bytes.
@@ -110,7 +113,7 @@ def in_blocks(docs: DataFrame, learn: Column) -> DataFrame:
     full = texts.groupBy("range").agg(F.sum(size).alias("bytes")).where(F.col("bytes") > 2 * BLOCK_BYTES)
     full = written(full.select("range", F.ceil(F.col("bytes") / BLOCK_BYTES).alias("parts")))
     part = F.pmod(F.xxhash64("doc_id", "text"), F.coalesce("parts", F.lit(1)))
-    return texts.join(full, "range", "left").select("doc_id", "learn", "text", F.xxhash64("range", part).alias("block"))
+    return texts.join(full, "range", "left").select("doc_id", "learn", "text", F.shiftrightunsigned(F.xxhash64("range", part), 4).alias("block"))
 
 
 def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -199,8 +202,9 @@ def score_texts(docs: DataFrame, learn: Column, smoothing: float = 0.1) -> DataF
     longest states of the tree). A null text has its end only. Repeated rows
     count and score as often as they occur. Words are told apart by 64-bit hashes.
 
-    Texts are scored in blocks of neighbouring ids. A block is sent the counts
-    and probabilities of its own words and letters, so no task holds them all.
+    Texts are scored in blocks of neighbouring ids. A block reads the counts and
+    probabilities of its own words and letters first and then text by text, so
+    no task holds all of them, or all texts of a block.
     """
     texts = in_blocks(docs, learn)
     parts = written(count_parts(texts))
@@ -213,39 +217,50 @@ def score_texts(docs: DataFrame, learn: Column, smoothing: float = 0.1) -> DataF
     end_base = np.log10((ends + smoothing) / norm)
 
     # A word has a row for each block and task that holds it, so even the most frequent ones have few.
-    counts = words.select("block", F.lit(True).alias("word"), "key", F.sum("n").over(Window.partitionBy("key")).cast("double").alias("value"))
-    letters = grams.select("block", F.lit(False).alias("word"), "key").join(learn_tree(grams), "key").select("block", "word", "key", "value")
-
-    def judge(_: tuple, block_texts: pa.Table, values: pa.Table) -> pa.Table:
-        is_word = values.column("word").to_numpy()
-        keys, value = values.column("key").to_numpy().view(np.uint64), values.column("value").to_numpy()
-        known_words, known_letters = (_sorted(keys[x], value[x]) for x in (is_word, ~is_word))
-        rows: list[tuple] = []
-        for part in slices((x.as_py(),) for x in block_texts.column("text")):
-            # In order, neighbours are looked up together, which is much faster.
-            spelled = np.sort(spell([r[0] for r in part]))
-            chances = _looked_up(known_letters, spelled >> np.uint64(TEXT_BITS))
-            scores = np.bincount((spelled & TEXT_MASK).astype(np.int64), chances, len(part))
-            for (content,), score in zip(part, scores, strict=True):
-                n = _looked_up(known_words, word_hashes(content or ""))
-                base = np.log10((n + smoothing) / norm).sum() + end_base
-                rows.append((len(n) + 1, int((n > 0).sum()) + (ends > 0), all_tokens, base, score))
-        columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [[]] * 5, kinds, strict=True)]
-        return pa.table([block_texts.column("doc_id"), pc.invert(block_texts.column("learn")), *columns], names=names)
-
-    kinds = [*[pa.int64()] * 3, *[pa.float64()] * 2]
-    names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    return texts.groupBy("block").cogroup(counts.unionByName(letters).groupBy("block")).applyInArrow(judge, schema)
-
+    counts = words.select("block", F.lit(WORDS).alias("kind"), "key", F.sum("n").over(Window.partitionBy("key")).cast("double").alias("value"))
+    letters = grams.select("block", F.lit(LETTERS).alias("kind"), "key").join(learn_tree(grams), "key").select("block", "kind", "key", F.col("value").cast("float").cast("double").alias("value"))
+    asking = texts.select("block", F.lit(TEXTS).alias("kind"), F.struct("doc_id", "learn", "text").alias("doc"))
+    rows = counts.unionByName(letters).unionByName(asking, allowMissingColumns=True)
+    rows = rows.select("block", (F.col("block") * 4 + F.col("kind")).alias("place"), "key", "value", "doc")
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, known = None, {}
+        for batch in batches:
+            place = batch.column("place").to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(place)) + 1), len(place)]
+            for start, end in pairwise(edges if len(place) else []):
+                if place[start] // 4 != block:
+                    block, known = place[start] // 4, {WORDS: [], LETTERS: []}
+                part, kind = batch.slice(start, end - start), place[start] % 4
+                if kind != TEXTS:
+                    known[kind].append((part.column("key").to_numpy(), part.column("value").to_numpy()))
+                    continue
+                known = {k: [tuple(np.concatenate(x) for x in zip(*v, strict=True))] for k, v in known.items() if v}
+                for docs in slices((d["text"], d["doc_id"], d["learn"]) for d in (x.as_py() for x in part.column("doc"))):
+                    yield scored(docs, known)
+
+    def scored(docs: list[tuple], known: dict[int, list]) -> pa.RecordBatch:
+        # In order, neighbours are looked up together, which is much faster.
+        spelled = np.sort(spell([d[0] for d in docs]))
+        chances = _looked_up(known[LETTERS], spelled >> np.uint64(TEXT_BITS))
+        scores = np.bincount((spelled & TEXT_MASK).astype(np.int64), chances, len(docs))
+        rows = []
+        for (text, doc_id, learned), score in zip(docs, scores, strict=True):
+            hashes = word_hashes(text or "")
+            n = _looked_up(known[WORDS], hashes) if len(hashes) else np.empty(0)
+            base = np.log10((n + smoothing) / norm).sum() + end_base
+            rows.append((doc_id, not learned, len(n) + 1, int((n > 0).sum()) + (ends > 0), all_tokens, base, score))
+        kinds = [pa.int64(), pa.bool_(), *[pa.int64()] * 3, *[pa.float64()] * 2]
+        names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
 
-def _sorted(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    return keys[order], values[order]
+    schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+    return rows.repartition("block").drop("block").sortWithinPartitions("place", "key").mapInArrow(judge, schema)
 
 
-def _looked_up(known: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> np.ndarray:
-    return known[1][np.searchsorted(known[0], keys)] if len(keys) else np.empty(0)
+def _looked_up(known: list[tuple[np.ndarray, np.ndarray]], keys: np.ndarray) -> np.ndarray:
+    """The values of keys, which are all known; known keys are sorted as signed numbers."""
+    return known[0][1][np.searchsorted(known[0][0], keys.view(np.int64))].astype(np.float64)
 
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
