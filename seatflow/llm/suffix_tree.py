@@ -148,12 +148,14 @@ def count_parts(texts: DataFrame) -> DataFrame:
             for part in slices(rows):
                 learn = np.array([r[1] for r in part])
                 hashes = [word_hashes(r[0]) for r in part]
-                words.append(_summed(np.concatenate(hashes), np.repeat(learn, [len(h) for h in hashes])))
                 letters = spell([r[0] for r in part])
                 learned = learn[(letters & TEXT_MASK).astype(np.int64)]
-                for n, chosen in ((1, learned), (0, ~learned)):
-                    found, times = np.unique(letters[chosen] >> np.uint64(TEXT_BITS), return_counts=True)
-                    grams.append((found, n * times))
+                letters >>= np.uint64(TEXT_BITS)
+                for n, chosen in ((1, True), (0, False)):
+                    some = [h for h, x in zip(hashes, learn, strict=True) if x == chosen]
+                    for found, keys in ((words, np.concatenate([letters[:0], *some])), (grams, letters[learned == chosen])):
+                        distinct, times = np.unique(keys, return_counts=True)
+                        found.append((distinct, n * times))
             for is_word, found in ((True, words), (False, grams)):
                 keys, n = _summed(*(np.concatenate(x) for x in zip(*found, strict=True)))
                 yield pa.RecordBatch.from_pydict({"block": np.full(len(keys), block), "word": np.full(len(keys), is_word), "key": keys.view(np.int64), "n": n})
@@ -224,43 +226,49 @@ def score_texts(docs: DataFrame, learn: Column, smoothing: float = 0.1) -> DataF
     rows = rows.select("block", (F.col("block") * 4 + F.col("kind")).alias("place"), "key", "value", "doc")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, known = None, {}
+        block, found, known = None, {}, None
         for batch in batches:
             place = batch.column("place").to_numpy()
             edges = [0, *(np.flatnonzero(np.diff(place)) + 1), len(place)]
             for start, end in pairwise(edges if len(place) else []):
                 if place[start] // 4 != block:
-                    block, known = place[start] // 4, {WORDS: [], LETTERS: []}
+                    block, found, known = place[start] // 4, {WORDS: [], LETTERS: []}, None
                 part, kind = batch.slice(start, end - start), place[start] % 4
                 if kind != TEXTS:
-                    known[kind].append((part.column("key").to_numpy(), part.column("value").to_numpy()))
+                    found[kind].append((part.column("key").to_numpy(), part.column("value").to_numpy()))
                     continue
-                known = {k: [tuple(np.concatenate(x) for x in zip(*v, strict=True))] for k, v in known.items() if v}
-                for docs in slices((d["text"], d["doc_id"], d["learn"]) for d in (x.as_py() for x in part.column("doc"))):
+                known = known or {k: _sorted(*(np.concatenate(x) for x in zip(*v, strict=True))) for k, v in found.items() if v}
+                for docs in slices(zip(*(part.column("doc").field(f).to_pylist() for f in ("text", "doc_id", "learn")), strict=True)):
                     yield scored(docs, known)
 
-    def scored(docs: list[tuple], known: dict[int, list]) -> pa.RecordBatch:
+    def scored(docs: list[tuple], known: dict[int, tuple]) -> pa.RecordBatch:
         # In order, neighbours are looked up together, which is much faster.
         spelled = np.sort(spell([d[0] for d in docs]))
         chances = _looked_up(known[LETTERS], spelled >> np.uint64(TEXT_BITS))
         scores = np.bincount((spelled & TEXT_MASK).astype(np.int64), chances, len(docs))
-        rows = []
-        for (text, doc_id, learned), score in zip(docs, scores, strict=True):
-            hashes = word_hashes(text or "")
-            n = _looked_up(known[WORDS], hashes) if len(hashes) else np.empty(0)
-            base = np.log10((n + smoothing) / norm).sum() + end_base
-            rows.append((doc_id, not learned, len(n) + 1, int((n > 0).sum()) + (ends > 0), all_tokens, base, score))
+        hashes = [word_hashes(d[0] or "") for d in docs]
+        sizes = np.fromiter(map(len, hashes), np.int64, len(docs))
+        n = _looked_up(known[WORDS], np.concatenate(hashes)) if sizes.any() else np.empty(0)
+        text = np.repeat(np.arange(len(docs)), sizes)
+        base = np.bincount(text, np.log10((n + smoothing) / norm), len(docs)) + end_base
+        seen = np.bincount(text[n > 0], minlength=len(docs)) + int(ends > 0)
+        columns = [[d[1] for d in docs], [not d[2] for d in docs], sizes + 1, seen, np.full(len(docs), all_tokens), base, scores]
         kinds = [pa.int64(), pa.bool_(), *[pa.int64()] * 3, *[pa.float64()] * 2]
         names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
     schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    return rows.repartition("block").drop("block").sortWithinPartitions("place", "key").mapInArrow(judge, schema)
+    return rows.repartition("block").drop("block").sortWithinPartitions("place").mapInArrow(judge, schema)
 
 
-def _looked_up(known: list[tuple[np.ndarray, np.ndarray]], keys: np.ndarray) -> np.ndarray:
+def _sorted(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys)
+    return keys[order], values[order]
+
+
+def _looked_up(known: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> np.ndarray:
     """The values of keys, which are all known; known keys are sorted as signed numbers."""
-    return known[0][1][np.searchsorted(known[0][0], keys.view(np.int64))].astype(np.float64)
+    return known[1][np.searchsorted(known[0], keys.view(np.int64))]
 
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
