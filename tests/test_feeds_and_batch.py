@@ -107,6 +107,23 @@ def test_batch_load_is_idempotent(spark, small_dir, tmp_path):
     assert sizes == {t: spark.read.parquet(f"{target}/{t}").count() for t in tables}
 
 
+def test_snapshots_wait_for_schedules_of_a_later_load(spark, small_dir, tmp_path):
+    inputs, target = read_inputs(spark, small_dir), str(tmp_path / "warehouse")
+    late = F.crc32(F.col("source_file").cast("binary")) % 2 == 0
+    positions = lambda df: {tuple(r) for r in df.select("source_file", "record_index").collect()}
+    run_batch_load(spark, inputs.routes, inputs.operators, inputs.schedules.filter(~late), inputs.occupancy, target)
+    want = positions(jobs.ingest_occupancy(spark, small_dir))
+    early = positions(spark.read.parquet(f"{target}/occupancy"))
+    assert 0 < len(early) < len(want)
+    run_batch_load(spark, inputs.routes, inputs.operators, inputs.schedules, inputs.occupancy, target)
+    stored = spark.read.parquet(f"{target}/occupancy")
+    assert positions(stored) == want and stored.count() == len(want) == stored.select("id").distinct().count()
+    # Both loads have the same time, and both log what they found.
+    logged = spark.read.parquet(f"{target}/quality_log")
+    both = [set(jobs.Q.batch_quality_issues(inputs.schedules.filter(x), y).toPandas().issue_type) for x, y in ((~late, inputs.occupancy), (late, inputs.occupancy.limit(0)))]
+    assert sorted(logged.toPandas().issue_type) == sorted([*both[0], *both[1]])
+
+
 def test_changed_inputs_are_loaded_again(spark, small_dir, tmp_path):
     import shutil
 
