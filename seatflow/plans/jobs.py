@@ -4,7 +4,8 @@ one report or table as a lazy DataFrame.
 The stored tables a job needs are derived from the raw inputs by the batch
 load (``build_stored``) as of ``as_of``, so the work of every job grows with
 the data it is given. Callers act on the result (write, count, collect a
-small report); nothing here triggers a Spark action.
+small report). Jobs whose result is kept, such as rejects, new snapshots and
+recorded quotes, write it as a table first.
 """
 
 from __future__ import annotations
@@ -79,7 +80,7 @@ def _schedule_ingest(spark, data_dir, as_of=None):
 
 def quarantine_schedules(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Schedule feed records not stored, with every reason."""
-    return _schedule_ingest(spark, data_dir, as_of).rejects
+    return _as_table(_schedule_ingest(spark, data_dir, as_of).rejects, "rejected-schedules")
 
 
 def _occupancy_ingest(spark, data_dir, as_of=None):
@@ -89,7 +90,7 @@ def _occupancy_ingest(spark, data_dir, as_of=None):
 
 def quarantine_occupancy(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Occupancy feed records not stored, with every rule they break."""
-    return _occupancy_ingest(spark, data_dir, as_of).rejects
+    return _as_table(_occupancy_ingest(spark, data_dir, as_of).rejects, "rejected-occupancy")
 
 
 # ------------------------------------------------------------------ analytics
@@ -239,7 +240,7 @@ def quote_fares(spark, data_dir):
 
 def record_quotes(spark, data_dir):
     """Served quotes in the pricing-results layout, unrounded."""
-    return P.pricing_results(_requests(spark, data_dir), _stored(spark, data_dir))
+    return _as_table(P.pricing_results(_requests(spark, data_dir), _stored(spark, data_dir)), "pricing-results")
 
 
 def suggest_fares(spark, data_dir):
@@ -263,7 +264,7 @@ def formula_comparison(spark, data_dir):
 def batch_quality_issues(spark, data_dir, as_of=None):
     """One data-quality log row per failing batch rule."""
     inputs = read_inputs(spark, data_dir)
-    return Q.batch_quality_issues(inputs.schedules, inputs.occupancy, as_of)
+    return _as_table(Q.batch_quality_issues(inputs.schedules, inputs.occupancy, as_of), "quality-log")
 
 
 def quality_issue_summary(spark, data_dir, as_of=None, days_back=7):
@@ -402,12 +403,12 @@ def schedule_occupancy_summary(spark, data_dir):
 
 def upsert_routes(spark, data_dir, as_of=None):
     """The routes snapshot after applying route change requests."""
-    return M.upsert_routes(_stored(spark, data_dir, as_of).routes, read_inputs(spark, data_dir).route_changes)
+    return _as_table(M.upsert_routes(_stored(spark, data_dir, as_of).routes, read_inputs(spark, data_dir).route_changes), "routes")
 
 
 def upsert_operators(spark, data_dir, as_of=None):
     """The operators snapshot after applying operator change requests."""
-    return M.upsert_operators(_stored(spark, data_dir, as_of).operators, read_inputs(spark, data_dir).operator_changes)
+    return _as_table(M.upsert_operators(_stored(spark, data_dir, as_of).operators, read_inputs(spark, data_dir).operator_changes), "operators")
 
 
 # ------------------------------------------------------------------ forecasts and replays
