@@ -235,9 +235,10 @@ def score_texts(docs: DataFrame, learn: Column, smoothing: float = 0.1) -> DataF
                     block, found, known = place[start] // 4, {WORDS: [], LETTERS: []}, None
                 part, kind = batch.slice(start, end - start), place[start] % 4
                 if kind != TEXTS:
-                    found[kind].append((part.column("key").to_numpy(), part.column("value").to_numpy()))
+                    # Copies let go of the batch, which holds more than these columns.
+                    found[kind].append((part.column("key").to_numpy().copy(), part.column("value").to_numpy().copy()))
                     continue
-                known = known or {k: _sorted(*(np.concatenate(x) for x in zip(*v, strict=True))) for k, v in found.items() if v}
+                known = known or {k: _sorted(*(np.concatenate(x) for x in zip(*found.pop(k), strict=True))) for k in [*found] if found[k]}
                 for docs in slices(zip(*(part.column("doc").field(f).to_pylist() for f in ("text", "doc_id", "learn")), strict=True)):
                     yield scored(docs, known)
 
