@@ -46,6 +46,9 @@ BLOCK_BYTES = 32 << 20
 #: Bytes of text that are spelled at once.
 SPELLED_BYTES = 1 << 20
 
+#: A task that counts holds about so many words and grams, and sends on so many at a time.
+HELD_KEYS, SENT_ROWS = 10_000_000, 1 << 16
+
 
 def spell(texts: list[str | None]) -> np.ndarray:
     """Every letter of the texts with the DEPTH before it as one number, followed by the number of its text.
@@ -116,49 +119,66 @@ def in_blocks(docs: DataFrame, learn: Column) -> DataFrame:
     return texts.join(full, "range", "left").select("doc_id", "learn", "text", F.shiftrightunsigned(F.xxhash64("range", part), 4).alias("block"))
 
 
-def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    found, which = np.unique(keys, return_inverse=True)
-    return found, np.bincount(which, n, len(found)).astype(np.int64)
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order and the sum of n for each, from parts (keys, n) that are in order themselves."""
+    keys, n = (np.concatenate(x) for x in zip(*parts, strict=True))
+    if len(parts) == 1 or not len(keys):
+        return keys, n
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], np.add.reduceat(n[order], first)
 
 
 def count_parts(texts: DataFrame) -> DataFrame:
     """The words and grams of each block of texts, as 64-bit keys, with n, how often they occur where learn is true.
 
     word tells words, by their hash, from grams (see spell). A block's keys may
-    come in several rows, one from each task that reads it.
+    come in several rows: from each task that reads it, and whenever a task
+    holds HELD_KEYS.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[int, list[tuple[str, bool]]] = {}
+        counts: dict[tuple[int, bool], list[tuple[np.ndarray, np.ndarray]]] = {}
         held = 0
         for batch in batches:
             for block, learn, text in zip(*(batch.column(c) for c in ("block", "learn", "text")), strict=True):
                 text = text.as_py() or ""
                 waiting.setdefault(block.as_py(), []).append((text, learn.as_py()))
                 held += len(text) + 64
-                if held >= BLOCK_BYTES:
-                    yield from counted(waiting)
+                if held >= SPELLED_BYTES:
+                    absorb(waiting, counts)
                     held = 0
-        yield from counted(waiting)
+            if sum(len(keys) for found in counts.values() for keys, _ in found) > HELD_KEYS:
+                yield from emptied(counts)
+        absorb(waiting, counts)
+        yield from emptied(counts)
 
-    def counted(waiting: dict[int, list[tuple[str, bool]]]) -> Iterator[pa.RecordBatch]:
+    def absorb(waiting: dict[int, list[tuple[str, bool]]], counts: dict[tuple[int, bool], list[tuple[np.ndarray, np.ndarray]]]) -> None:
         while waiting:
             block, rows = waiting.popitem()
-            words, grams = [], []
-            for part in slices(rows):
-                learn = np.array([r[1] for r in part])
-                hashes = [word_hashes(r[0]) for r in part]
-                letters = spell([r[0] for r in part])
+            for part in slices((text, learn, word_hashes(text)) for text, learn in rows):
+                letters, learn = spell([r[0] for r in part]), np.array([r[1] for r in part])
                 learned = learn[(letters & TEXT_MASK).astype(np.int64)]
                 letters >>= np.uint64(TEXT_BITS)
                 for n, chosen in ((1, True), (0, False)):
-                    some = [h for h, x in zip(hashes, learn, strict=True) if x == chosen]
-                    for found, keys in ((words, np.concatenate([letters[:0], *some])), (grams, letters[learned == chosen])):
+                    said = np.concatenate([letters[:0], *(r[2] for r in part if r[1] == chosen)])
+                    for is_word, keys in ((True, said), (False, letters[learned == chosen])):
                         distinct, times = np.unique(keys, return_counts=True)
-                        found.append((distinct, n * times))
-            for is_word, found in ((True, words), (False, grams)):
-                keys, n = _summed(*(np.concatenate(x) for x in zip(*found, strict=True)))
-                yield pa.RecordBatch.from_pydict({"block": np.full(len(keys), block), "word": np.full(len(keys), is_word), "key": keys.view(np.int64), "n": n})
+                        counts.setdefault((block, is_word), []).append((distinct, n * times))
+            for is_word in (True, False):
+                found = counts[block, is_word]
+                if len(found) >= 8:
+                    counts[block, is_word] = [_summed(found)]
+
+    def emptied(counts: dict[tuple[int, bool], list[tuple[np.ndarray, np.ndarray]]]) -> Iterator[pa.RecordBatch]:
+        while counts:
+            (block, is_word), found = counts.popitem()
+            keys, n = _summed(found)
+            for at in range(0, len(keys), SENT_ROWS):
+                some = keys[at : at + SENT_ROWS].view(np.int64)
+                yield pa.RecordBatch.from_pydict({"block": np.full(len(some), block), "word": np.full(len(some), is_word), "key": some, "n": n[at : at + SENT_ROWS]})
 
     return texts.select("block", "learn", "text").mapInArrow(run, "block bigint, word boolean, key bigint, n bigint")
 
