@@ -31,16 +31,17 @@ def byte_encoder(path: str) -> tiktoken.Encoding:
     """The encoder of a byte-level BPE vocabulary file in JSON.
 
     Ids in such a file are merge ranks, so the faster encoder of tiktoken
-    gives the same ids. The file writes printable bytes as themselves and the
+    gives the same ids. Special tokens are those that the file adds, and count
+    as such within a text. The file writes printable bytes as themselves and the
     others, in order, as the characters from U+0100 on.
     """
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
     plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(x for x in range(256) if x not in plain)}
-    special = {t["content"] for t in spec.get("added_tokens", ())}
+    special = {t["content"]: t["id"] for t in spec.get("added_tokens", ())}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 class Bins:
@@ -96,7 +97,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_i
         for batch in batches:
             rows = []
             for doc_id, text, pack in zip(*(c.to_pylist() if i == 1 else c for i, c in enumerate(batch.columns)), strict=True):
-                ids = np.append(encoder.encode_to_numpy(text or "").astype("<u4"), np.array([end_id], "<u4"))
+                ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all").astype("<u4"), np.array([end_id], "<u4"))
                 rows += [(doc_id.as_py(), at, len(part := ids[at : at + capacity]), zlib.crc32(part.tobytes()), len(ids), pack.as_py()) for at in range(0, len(ids), capacity)]
             columns = zip(*rows, strict=True) if rows else [[]] * 6
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "pack"])

@@ -184,8 +184,8 @@ def test_fingerprints(docs):
 
 def test_packing_is_a_round_trip(docs):
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    tokenizer.encode_special_tokens = True
-    unique = docs.dropDuplicates(["doc_id"])
+    marked = docs.limit(1).withColumn("doc_id", F.lit(99).cast("bigint")).withColumn("text", F.lit("one <|endoftext|>two<|endoftext|>"))
+    unique = docs.dropDuplicates(["doc_id"]).unionByName(marked)
     pieces = packing.pack_documents(unique, VOCABULARY).toPandas()
     for r in unique.collect():
         ids = [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 0]
