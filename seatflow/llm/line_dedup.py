@@ -75,6 +75,8 @@ def remove_repeated_chunks(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
     own = ["_doc", "_text"]
     texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text")
     units = texts.select(F.col("doc_id").alias("_doc"), F.xxhash64("text").alias("_text"), F.inline(chunks(F.col("text"), least_words)))
+    # Written, as it is read twice and takes longer to find than to store.
+    units = written(units)
 
     found = units.groupBy("lines").agg(F.min(F.struct(*own, "start", "end")).alias("_first"), F.count("*").alias("_count")).where("_count > 1")
     elsewhere = F.struct(*own) > F.struct("_first._doc", "_first._text")
