@@ -55,10 +55,11 @@ def map_texts(df: DataFrame, compute: Callable[[list[str]], list], fields: str)
     """df without its column text, with the columns that compute makes of the texts.
 
     compute gets a list of whole texts (null as an empty text) and returns a
-    list or array for each field of the DDL string fields.
+    list or array for each field of the DDL string fields. Columns of df with
+    the name of such a field are replaced.
     """
-    kept = [f for f in df.schema.fields if f.name != "text"]
     made = T.StructType.fromDDL(fields).fields
+    kept = [f for f in df.schema.fields if f.name not in {"text", *(m.name for m in made)}]
     names = [f.name for f in kept]
     out = [f.name for f in made]
     types = [_arrow_type(f.dataType) for f in made]

@@ -1,7 +1,7 @@
 """Fingerprints of documents: every shingle hash below a fixed fraction of the hash range.
 
 The fraction is the same for all texts, so a long text has a long fingerprint.
-Fingerprints merge by union, and their overlap estimates how much of a text
+Fingerprints merge by union (``merged``), and their overlap estimates how much of a text
 another one holds, however different in length the two are.
 """
 
@@ -28,6 +28,17 @@ def named(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
+def below_limit(hashes: Column, scale: int = SCALE) -> Column:
+    """The distinct hashes below the limit, in order; if there are none, the smallest stands in for them."""
+    low = F.filter(hashes, lambda x: x < -(1 << 63) + (1 << 64) // scale)
+    return F.when((F.size(low) == 0) & (F.size(hashes) > 0), F.array(F.array_min(hashes))).otherwise(F.array_sort(F.array_distinct(low)))
+
+
+def merged(a: Column, b: Column, scale: int = SCALE) -> Column:
+    """The fingerprint of all shingles that the texts of fingerprints a and b have: the same as if made from them at once."""
+    return named(F.concat(a, b), lambda both: below_limit(both, scale))
+
+
 def fingerprint(text: Column, scale: int = SCALE) -> Column:
     """The kept hashes of a text's distinct shingles, in order, as an array of longs.
 
@@ -35,18 +46,13 @@ def fingerprint(text: Column, scale: int = SCALE) -> Column:
     the limit, the smallest is kept, so any text with a word has a fingerprint;
     one without is empty.
     """
-    limit = -(1 << 63) + (1 << 64) // scale
     hashes = F.transform(F.filter(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), lambda w: w != ""), lambda w: F.xxhash64(w))
 
     def shingles(h: Column) -> Column:
         last = F.greatest(F.size(h) - SHINGLE_WORDS, F.lit(0))
         return F.when(F.size(h) > 0, F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*(F.get(h, i + k) for k in range(SHINGLE_WORDS))))).otherwise(F.array().cast("array<bigint>"))
 
-    def keep(all_hashes: Column) -> Column:
-        low = F.filter(all_hashes, lambda x: x < limit)
-        return F.when((F.size(low) == 0) & (F.size(all_hashes) > 0), F.array(F.array_min(all_hashes))).otherwise(F.array_sort(F.array_distinct(low)))
-
-    return named(hashes, lambda h: named(shingles(h), keep))
+    return named(hashes, lambda h: named(shingles(h), lambda every: below_limit(every, scale)))
 
 
 def likeness(a: Column, b: Column) -> Column:

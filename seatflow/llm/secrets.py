@@ -54,11 +54,19 @@ def known_spans(text: str) -> Iterator[tuple[int, int, int]]:
     yield from ((m.start(), 2, m.end()) for m in HEX.finditer(text))
 
 
+def adds_bytes(text: str, start: int, end: int, compressor: zstandard.ZstdCompressor, bytes_per_char: float) -> bool:
+    """Whether a part of text takes so many bytes a character more than its surroundings alone."""
+    before, after = text[max(0, start - AROUND) : start], text[end : end + AROUND]
+    without = len(compressor.compress((before + after).encode("utf-8", "replace")))
+    added = len(compressor.compress((before + text[start:end] + after).encode("utf-8", "replace"))) - without
+    return added >= bytes_per_char * (end - start)
+
+
 def novel_spans(text: str, compressor: zstandard.ZstdCompressor, bytes_per_char: float) -> Iterator[tuple[int, int, int]]:
     """(start, kind, end) of strings near a sensitive word that add too many bytes to their surroundings.
 
     A string that holds sensitive words is measured whole and, if that explains
-    it, from the end of each of them.
+    it, in pieces: what follows each of them, up to the next.
     """
     lower = text.lower()
     if not any(w in lower for w in CONTEXT_WORDS):
@@ -70,14 +78,14 @@ def novel_spans(text: str, compressor: zstandard.ZstdCompressor, bytes_per_char:
         at = bisect_left(ends, first - REACH)
         if at == len(words) or words[at][0] > end + REACH:
             continue
-        inner = ends[bisect_left(ends, first + 1) : bisect_left(ends, end - 15)]
-        for start in (first, *inner):
-            before, after = text[max(0, start - AROUND) : start], text[end : end + AROUND]
-            without = len(compressor.compress((before + after).encode("utf-8", "replace")))
-            added = len(compressor.compress((before + text[start:end] + after).encode("utf-8", "replace"))) - without
-            if added >= bytes_per_char * (end - start):
-                yield start, 3, end
-                break
+        if adds_bytes(text, first, end, compressor, bytes_per_char):
+            yield first, 3, end
+            continue
+        inner = words[bisect_left(ends, first + 1) : bisect_left(ends, end - 15)]
+        stops = [*(start for start, _ in inner[1:]), end]
+        for (_, start), stop in zip(inner, stops, strict=False):
+            if stop - start >= 16 and adds_bytes(text, start, stop, compressor, bytes_per_char):
+                yield start, 3, stop
 
 
 def scan_secrets(docs: DataFrame, identifiers: Iterable[str] | None = None, bytes_per_char: float = 0.7) -> DataFrame:

@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -62,6 +63,15 @@ def test_secrets_behind_names_and_before_words(spark):
     assert [places[r.doc_id] in r.spans.split(",") for r in sorted(rows, key=lambda r: r.doc_id)] == [True] * 4 + [False]
 
 
+def test_secrets_in_long_strings(spark):
+    key = "Zx9Qw3Rt7Yp2Lk8Vb4Nm6Cd1"  # made up for this test
+    words = "secret_of_the_house_" * 20_000
+    rows = spark.createDataFrame([(0, words), (1, f"{words}token{key}")], "doc_id bigint, text string")
+    start = time.monotonic()
+    found = [r.spans for r in secrets.scan_secrets(rows).orderBy("doc_id").collect()]
+    assert found == ["", f"novel:{len(words) + 5}:{len(words) + 5 + len(key)}"] and time.monotonic() - start < 30
+
+
 def test_scores_match_counts(docs):
     rows = suffix_tree.score_texts(docs, F.col("doc_id") != 2).collect()
     texts = [(r.doc_id, (r.text or "").encode().lower().split()) for r in docs.collect()]
@@ -182,6 +192,17 @@ def test_fingerprints(docs):
     assert rows[0].fingerprint == rows[1].fingerprint != rows[10].fingerprint and rows[0].near_next == 1
 
 
+def test_fingerprints_merge(spark):
+    rows = []
+    for i in range(200):
+        words = prose(i, 6 + i).split()
+        cut = 1 + i % (len(words) - 5)
+        rows.append((" ".join(words), " ".join(words[: cut + 4]), " ".join(words[cut:])))
+    whole, one, two = (fingerprints.fingerprint(F.col(c)) for c in ("whole", "one", "two"))
+    table = spark.createDataFrame([*rows, ("a b", "a b", "")], "whole string, one string, two string")
+    assert table.where(fingerprints.merged(one, two) == whole).count() == len(rows) + 1
+
+
 def test_packing_is_a_round_trip(docs):
     tokenizer = Tokenizer.from_file(VOCABULARY)
     marked = docs.limit(1).withColumn("doc_id", F.lit(99).cast("bigint")).withColumn("text", F.lit("one <|endoftext|>two<|endoftext|>"))
@@ -203,6 +224,8 @@ def test_languages(spark, docs, empty):
     model = language.LanguageModel(language.count_trigrams(table))
     assert model.predict(["the with of", "der und", "une les", "", "12 !"])[0] == ["en", "de", "fr", "und", "und"]
     assert language.LanguageModel(language.count_trigrams(empty)).predict(["a"])[0] == ["und"]
+    clashing = docs.select("doc_id", "text", F.lit("old").alias("score"), F.lit("old").alias("lang_pred"))
+    assert language.predict_languages(clashing, model).columns == ["doc_id", "lang_pred", "score"]
 
 
 def test_mix_reaches_targets(spark):
@@ -257,6 +280,15 @@ def test_quality_rejects_junk(spark):
     assert {r.doc_id for r in rows if not r.accepted} == {1000, 1001}
 
 
+def test_quality_of_tables_with_its_own_names(spark, docs, empty):
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(5)], "doc_id bigint, quality int, toxic int")
+    names = ["surprise", "n_signs", "accepted", "_lang", "_n", "a.b"]
+    rated = quality.rate_quality(docs.select("*", *(F.lit("old").alias(n) for n in names)), labels)
+    kept = [c for c in [*docs.columns, *names] if c not in ("text", "accepted")]
+    assert rated.columns == [*kept, "perplexity", "highest", "accepted"] and rated.where("surprise = 'old' and accepted is not null").count() == docs.count()
+    assert quality.rate_quality(empty, labels).count() == 0 and quality.accepted_documents(docs, labels.limit(0)).count() == docs.count()
+
+
 def test_model_sums_to_one():
     counts = np.zeros(quality.SIGNS**4, np.int32)
     np.add.at(counts, np.random.default_rng(1).zipf(1.4, 50_000) % len(counts), 1)
