@@ -524,57 +524,14 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict) ->
     """Exact continuous percentiles of ``value`` per group, and the group size.
 
     For probability p the position is p (n - 1) in ascending order, and the
-    result interpolates linearly between the neighbouring values. Computed
-    from a histogram of (group, value) counts -- a partial aggregation, so
-    repeated values shrink map-side -- whose running counts give every
-    value's rank range. The only per-group window runs over distinct values,
-    not rows: for fares (2 decimals, below the 100,000 cap) that is at most
-    10^7 rows per group however many snapshots the group has.
+    result interpolates linearly between the neighbouring values. One
+    aggregation keeps a count per distinct value, partly before the shuffle:
+    for fares (2 decimals, below the 100,000 cap) at most 10^7 counts per group
+    however many snapshots the group has. Nulls don't count.
     """
-    hist = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = hist.withColumn("_hi", F.sum("_c").over(running)).withColumn("_lo", F.col("_hi") - F.col("_c"))
-    sizes = hist.groupBy(*keys).agg(F.sum("_c").alias("n"))
-    wanted = []
-    for name, p in probs.items():
-        pos = F.lit(float(p)) * (F.col("n") - 1)
-        wanted.append(
-            sizes.select(
-                *keys,
-                "n",
-                F.lit(name).alias("_q"),
-                pos.alias("_pos"),
-                F.floor(pos).cast("long").alias("_k0"),
-                F.ceil(pos).cast("long").alias("_k1"),
-            )
-        )
-    targets = wanted[0]
-    for w in wanted[1:]:
-        targets = targets.unionByName(w)
-
-    def value_at(k: str, alias: str) -> DataFrame:
-        return (
-            targets.join(ranked, keys)
-            .filter((F.col(k) >= F.col("_lo")) & (F.col(k) < F.col("_hi")))
-            .select(*keys, "_q", F.col(value).alias(alias))
-        )
-
-    lo, hi = value_at("_k0", "_v0"), value_at("_k1", "_v1")
-    interp = (
-        targets.join(lo, [*keys, "_q"])
-        .join(hi, [*keys, "_q"])
-        .select(
-            *keys,
-            "n",
-            "_q",
-            F.when(F.col("_k0") == F.col("_k1"), F.col("_v0"))
-            .otherwise(
-                (F.col("_k1") - F.col("_pos")) * F.col("_v0") + (F.col("_pos") - F.col("_k0")) * F.col("_v1")
-            )
-            .alias("_x"),
-        )
-    )
-    return interp.groupBy(*keys, "n").pivot("_q", list(probs)).agg(F.first("_x"))
+    at = F.percentile(value, F.array(*(F.lit(float(p)) for p in probs.values())))
+    found = df.filter(F.col(value).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), at.alias("_at"))
+    return found.select(*keys, "n", *(F.get("_at", F.lit(i)).alias(name) for i, name in enumerate(probs)))
 
 
 def fare_outliers(stored: Stored, min_group: int = 10) -> DataFrame:

@@ -178,7 +178,12 @@ def quote_fares(
     requests: DataFrame, stored: Stored | None, tariff: QuoteTariff = QUOTE_TARIFF, history=None, routes=None
 ) -> DataFrame:
     """The served quote for every valid request, rounded as published."""
-    return priced_quotes(requests, stored, tariff, history, routes).select(
+    return published_quotes(priced_quotes(requests, stored, tariff, history, routes), tariff)
+
+
+def published_quotes(priced: DataFrame, tariff: QuoteTariff = QUOTE_TARIFF) -> DataFrame:
+    """Results of ``priced_quotes`` as customers see them: rounded."""
+    return priced.select(
         "request_id",
         "route_id",
         "seat_type",
@@ -198,7 +203,12 @@ def pricing_results(
     requests: DataFrame, stored: Stored | None, tariff: QuoteTariff = QUOTE_TARIFF, history=None, routes=None
 ) -> DataFrame:
     """Served quotes in the pricing-results layout, before any rounding."""
-    return priced_quotes(requests, stored, tariff, history, routes).select(
+    return result_rows(priced_quotes(requests, stored, tariff, history, routes), tariff)
+
+
+def result_rows(priced: DataFrame, tariff: QuoteTariff = QUOTE_TARIFF) -> DataFrame:
+    """Results of ``priced_quotes`` in the pricing-results layout."""
+    return priced.select(
         "request_id",
         F.lit(None).cast("long").alias("schedule_id"),
         "seat_type",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from seatflow.operators.analytics import history_points
-from seatflow.operators.pricing import QUOTE_FARES_SQL, invalid_quote_requests, pricing_results, quote_fares
+from seatflow.operators.pricing import QUOTE_FARES_SQL, invalid_quote_requests, priced_quotes, published_quotes, result_rows
 from seatflow.plans.batch import append, read_existing
 from seatflow.plans.stored import Stored
 from seatflow.session import configure_session
@@ -41,11 +41,12 @@ class QuoteBatchPricer:
         routes = spark.read.parquet(f"{t}/routes")
         history = spark.read.parquet(f"{t}/history")
         requests = batch.dropDuplicates(["request_id"])
-        append(_new(quote_fares(requests, None, history=history, routes=routes), spark, f"{t}/quotes"), f"{t}/quotes")
-        append(
-            _new(pricing_results(requests, None, history=history, routes=routes), spark, f"{t}/pricing_results"),
-            f"{t}/pricing_results",
-        )
+        priced = priced_quotes(requests, None, history=history, routes=routes).persist()
+        try:
+            append(_new(published_quotes(priced), spark, f"{t}/quotes"), f"{t}/quotes")
+            append(_new(result_rows(priced), spark, f"{t}/pricing_results"), f"{t}/pricing_results")
+        finally:
+            priced.unpersist()
         append(_new(invalid_quote_requests(requests, routes), spark, f"{t}/invalid_requests"), f"{t}/invalid_requests")
 
 
