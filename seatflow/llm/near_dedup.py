@@ -7,6 +7,9 @@ pairs grow with the rows and never with the square of a bucket. A pair's
 signatures are then compared in batches; it is dropped as soon as its
 posterior chance of being similar enough falls below a chosen miss
 probability. What is left is confirmed on the full shingle sets.
+
+Those few links hold most groups together. Where a bucket still holds texts of
+different groups, all of these are compared, so that no link is lost.
 """
 
 from __future__ import annotations
@@ -86,23 +89,66 @@ def bucket_pairs(sets: DataFrame, depths: tuple[int, ...]) -> DataFrame:
     return met.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b"), "n").groupBy("a", "b").agg(F.max("n").alias("n"))
 
 
+def centre_pairs(sets: DataFrame) -> DataFrame:
+    """Pairs a < b of doc_id in which one is the centre of a bucket of more than three that holds both.
+
+    The centre is the text with the most company over all its buckets. An
+    original has more of it than its edited copies, which may each resemble
+    the original but not one another.
+    """
+    rows = sets.select("doc_id", F.posexplode("bands").alias("band", "key"))
+    sizes = rows.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 3")
+    company = written(rows.join(sizes, ["band", "key"]).groupBy("doc_id").agg(F.sum("n").alias("company")))
+    centres = rows.join(company, "doc_id").groupBy("band", "key").agg(F.max_by("doc_id", F.struct("company", "doc_id")).alias("centre"), F.count("*").alias("n"))
+    met = rows.join(centres.where("n > 3"), ["band", "key"]).where("doc_id <> centre")
+    return met.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
+
+
 def members_of(pairs: DataFrame) -> DataFrame:
     """Every doc_id that is in a pair."""
     return pairs.select(F.col("a").alias("doc_id")).distinct().unionByName(pairs.select(F.col("b").alias("doc_id")).distinct()).distinct()
 
 
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs a < b of doc_id that may be similar.
+def candidate_pairs(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs a < b of doc_id that may be similar, and doc_id and bands of all texts in buckets of more than three.
 
     In a bucket of up to three, everyone meets. Texts from larger ones are also
     sorted into narrower buckets, where the first is the more similar the more
     bands agree, so a text on the fringe of a large group still meets
-    those few that it resembles.
+    those few that it resembles. Besides, everyone there meets the centre.
     """
     wide = written(bucket_pairs(sets, (1,)))
     crowded = members_of(wide.where("n > 3"))
     inner = written(sets.select("doc_id", "bands").join(crowded, "doc_id", "left_semi"))
-    return wide.select("a", "b").unionByName(bucket_pairs(inner, DEPTHS).select("a", "b")).distinct()
+    narrow = bucket_pairs(inner, DEPTHS).select("a", "b")
+    return wide.select("a", "b").unionByName(narrow).unionByName(centre_pairs(inner)).distinct(), inner
+
+
+def least_bands(similarity: float, miss: float) -> int:
+    """In how many bands a pair must agree, if similar ones may fail to with a chance of miss."""
+    agree, k = similarity**ROWS, 0
+    chance = (1 - agree) ** BANDS
+    while chance <= miss:
+        k += 1
+        chance += comb(BANDS, k) * agree**k * (1 - agree) ** (BANDS - k)
+    return k
+
+
+def pairs_between_groups(crowded: DataFrame, groups: DataFrame, least: int) -> DataFrame:
+    """All pairs a < b of texts from different groups that share at least so many buckets of more than three.
+
+    crowded (doc_id, bands) holds all texts of such buckets; groups has node
+    and component. In each bucket, those outside its largest group meet
+    everyone of another group, so a group that is whole costs nothing.
+    """
+    of = groups.select(F.col("node").alias("doc_id"), "component")
+    rows = crowded.join(of, "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("own"), F.posexplode("bands").alias("band", "key"))
+    parts = rows.groupBy("band", "key", "own").agg(F.count("*").alias("n"))
+    mixed = parts.groupBy("band", "key").agg(F.max_by("own", F.struct("n", "own")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("groups"))
+    rows = written(rows.join(mixed.where("n > 3 and groups > 1").select("band", "key", "main"), ["band", "key"]))
+    outside = rows.where("own <> main").select("band", "key", F.col("doc_id").alias("x"), F.col("own").alias("_own"))
+    met = rows.join(outside, ["band", "key"]).where("own <> _own and (own = main or x < doc_id)")
+    return met.groupBy(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).agg(F.count("*").alias("n")).where(F.col("n") >= least).select("a", "b")
 
 
 def prune_pairs(pairs: DataFrame, sets: DataFrame, similarity: float, miss: float) -> DataFrame:
@@ -156,8 +202,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: fl
     without words, or null, is alone. Rows with one doc_id form one document
     as far as links go. A row without doc_id is alone, with component_id null.
 
-    Confirming is done in two rounds: first each text with its most similar
-    partner, then only those pairs that lie between different groups.
+    Confirming is done in rounds: first each text with its most similar
+    partner, then only those pairs that lie between different groups, and last
+    all pairs between the groups that still meet in a bucket.
     """
     source = docs.select("doc_id", "text")
     sets = written(map_texts(source, lambda texts: signatures(texts, words), "n_shingles bigint, set_a bigint, set_b bigint, signature binary, bands array<bigint>"))
@@ -170,7 +217,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: fl
     lone = members.where("n_shingles > 0 and doc_id = _first").select("doc_id").distinct()
     distinct_sets = sets.where("n_shingles > 0").join(lone, "doc_id", "left_semi")
 
-    likely = written(prune_pairs(written(candidate_pairs(distinct_sets)), distinct_sets, percent / 100, miss))
+    candidates, crowded = candidate_pairs(distinct_sets)
+    likely = written(prune_pairs(written(candidates), distinct_sets, percent / 100, miss))
     involved = members_of(likely)
     involved = F.broadcast(involved) if likely.count() <= BROADCAST_IDS // 2 else involved
     texts = written(source.join(involved, "doc_id", "left_semi"))
@@ -188,6 +236,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: fl
     own = members.where("doc_id <> _first").select(F.col("doc_id").alias("a"), F.col("_first").alias("b"))
     known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
     components = connected_components(known.unionByName(more).unionByName(own))
+
+    between = written(pairs_between_groups(crowded, components, least_bands(percent / 100, miss)))
+    rest = written(prune_pairs(between, distinct_sets, percent / 100, miss))
+    if not rest.isEmpty():
+        texts = written(source.join(members_of(rest), "doc_id", "left_semi"))
+        known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        components = connected_components(known.unionByName(confirm_pairs(rest, texts, words, percent)))
     labelled = members.join(components.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
     component = F.coalesce("component", "doc_id")
     return labelled.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(False)).alias("kept"))

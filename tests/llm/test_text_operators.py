@@ -144,6 +144,16 @@ def test_near_duplicates(docs, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_groups_in_one_bucket_are_compared_in_full(spark):
+    # Ids 0 to 4 agree in all bands, id 5 in four of them; 6 and 7 are in the group of 0.
+    bands = [(i, [b if i != 5 or b < 4 else 1000 + b for b in range(near_dedup.BANDS)]) for i in range(8)]
+    crowded = spark.createDataFrame(bands, "doc_id bigint, bands array<bigint>")
+    groups = spark.createDataFrame([(i, 0) for i in (0, 1, 2, 3, 4, 6, 7)], "node bigint, component bigint")
+    pairs = {tuple(r) for r in near_dedup.pairs_between_groups(crowded, groups, 4).collect()}
+    assert pairs == {(0, 5), (1, 5), (2, 5), (3, 5), (4, 5), (5, 6), (5, 7)}
+    assert near_dedup.pairs_between_groups(crowded, groups, 5).isEmpty() and near_dedup.least_bands(0.8, 1e-4) == 4
+
+
 def test_pruning_keeps_expected_matches():
     least = near_dedup.least_matches(0.8, 1e-4)
     assert all(m < 0.8 * n for m, n in zip(least, range(near_dedup.BATCH, 129, near_dedup.BATCH), strict=True)) and least[-1] > 70
