@@ -144,6 +144,25 @@ def test_near_duplicates(docs, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def edited_copies(words: list[str], copies: int, changes: int, seed: int) -> list[str]:
+    """Copies that differ from words in other places each, so that they resemble the original more than one another."""
+    rng = random.Random(seed)
+    texts = []
+    for i in range(copies):
+        text = list(words)
+        for at in rng.sample(range(0, len(words), 10), changes):
+            text[at] = f"edit{i}x{at}"
+        texts.append(" ".join(text))
+    return texts
+
+
+def test_edited_copies_join_their_original(spark):
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(words), *edited_copies(words, 400, 10, 3)]
+    rows = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), words=4).collect()
+    assert {r.component_id for r in rows} == {0}
+
+
 def test_groups_in_one_bucket_are_compared_in_full(spark):
     # Ids 0 to 4 agree in all bands, id 5 in four of them; 6 and 7 are in the group of 0.
     bands = [(i, [b if i != 5 or b < 4 else 1000 + b for b in range(near_dedup.BANDS)]) for i in range(8)]
