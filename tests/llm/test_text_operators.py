@@ -309,6 +309,15 @@ def test_quality_rejects_junk(spark):
     assert {r.doc_id for r in rows if not r.accepted} == {1000, 1001}
 
 
+def test_quality_learns_from_all_trusted_documents(spark, monkeypatch):
+    rows = spark.range(25_000).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.lit("a few words").alias("text"))
+    labels = rows.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    learned, fit = [], quality.fit
+    monkeypatch.setattr(quality, "fit", lambda trusted: learned.append(trusted.count()) or fit(trusted))
+    quality.rate_quality(rows, labels)
+    assert learned == [rows.where("pmod(xxhash64(5, doc_id), 5) <> 0").count()]
+
+
 def test_quality_of_tables_with_its_own_names(spark, docs, empty):
     labels = spark.createDataFrame([(i, 1, 0) for i in range(5)], "doc_id bigint, quality int, toxic int")
     names = ["surprise", "n_signs", "accepted", "_lang", "_n", "a.b"]
