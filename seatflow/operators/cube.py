@@ -8,21 +8,22 @@ from pyspark.sql import functions as F
 from seatflow.functions.numeric import binary_sum, py_round, rounded_mean
 from seatflow.operators.analytics import _STATS_OUT, _STATS_SUMS
 from seatflow.plans.stored import STORED_TABLES_SQL as _S
-from seatflow.plans.stored import Stored, facts
+from seatflow.plans.stored import Stored
 
 
 def occupancy_cube(stored: Stored) -> DataFrame:
     """``occupancy_stats`` for every filter by route, date and seat type that any snapshot matches.
 
     A null route_id, date or seat_type means all. Snapshots are first summed
-    per schedule and seat type, and per schedule. A schedule has one route and
+    per schedule and seat type, before they meet the schedules, so that a busy
+    schedule brings a few sums to one task and not all its snapshots. Then
+    they are summed per schedule. A schedule has one route and
     one date, so counting those sums counts each schedule once in every row:
     no distinct count is needed, and the eight groupings only read the sums.
     Snapshots of a schedule without a date count in the rows for all dates.
     """
     rate = F.coalesce(F.col("occupancy_rate"), F.lit(0.0))
-    trip = ["route_id", "date", "schedule_id"]
-    by_seat = facts(stored).groupBy(*trip, "seat_type").agg(
+    sums = stored.occupancy.groupBy("schedule_id", "seat_type").agg(
         F.count(F.lit(1)).alias("n"),
         binary_sum(rate).alias("rates"),
         F.min(rate).alias("min_rate"),
@@ -36,9 +37,11 @@ def occupancy_cube(stored: Stored) -> DataFrame:
     )
     together = [
         (F.min if c.startswith("min") else F.max if c.startswith("max") else F.sum)(c).alias(c)
-        for c in by_seat.columns
-        if c not in (*trip, "seat_type")
+        for c in sums.columns
+        if c not in ("schedule_id", "seat_type")
     ]
+    trip = ["route_id", "date", "schedule_id"]
+    by_seat = sums.join(stored.schedules.select(*trip), "schedule_id").groupBy(*trip, "seat_type").agg(*together)
     whole = by_seat.groupBy(*trip).agg(*together)
     parts = by_seat.unionByName(whole, allowMissingColumns=True)
     sets = [["seat_type"], ["seat_type", "route_id"], ["seat_type", "date"], ["seat_type", "route_id", "date"]]

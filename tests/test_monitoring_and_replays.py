@@ -7,7 +7,7 @@ import pytest
 from seatflow.operators import cube, lookups, monitoring, pricing, replay, validation
 from seatflow.operators.merge import upsert_operators
 from seatflow.plans import jobs
-from seatflow.plans.stored import Stored
+from seatflow.plans.stored import Stored, materialized_stored
 from tests.support import assert_same
 
 CASES = [
@@ -38,6 +38,11 @@ def test_cube_answers_filters(spark, sf_dir, filters):
     assert cells.select(*measures).collect() == jobs.occupancy_stats(spark, sf_dir, **filters).select(*measures).collect()
 
 
+def test_cube_sums_snapshots_before_the_join(spark, sf_dir):
+    plan = cube.occupancy_cube(materialized_stored(spark, sf_dir))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [schedule_id" in plan[plan.rindex("Join Inner"):]
+
+
 def test_each_constraint_is_broken_alone(spark):
     t = "2024-05-01T08:00:00", "2024-05-01T09:00:00", "2024-05-01"
     routes = [(1, "A", "B", 5.0), (2, None, "B", 5.0), (3, "A", "", 5.0), (4, "A", "B", 0.0), (5, "A", "B", float("nan")), (4, "A", "B", 0.0)]
