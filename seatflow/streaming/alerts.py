@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from seatflow.operators.ingest import normalize_seat_type, occupancy_fields, occupancy_record_rules
 from seatflow.operators.rules import reasons
+from seatflow.plans.batch import read_existing
 from seatflow.plans.stored_sql import sql_feed_time
 from seatflow.session import configure_session
 
@@ -34,36 +30,26 @@ def high_snapshots(records: DataFrame, limit: float = HIGH_RATE) -> DataFrame:
     return rows.filter(rate > limit).select("schedule_id", normalize_seat_type("seat_type").alias("seat_type"), F.col("landed_at").alias("alerted_at"))
 
 
-def _first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The earliest row of each schedule and seat type in a task, so that a busy schedule sends few rows on."""
-    seen = None
-    for batch in batches:
-        rows = pa.Table.from_batches([batch] if seen is None else [*seen.to_batches(), batch])
-        first = rows.group_by(["schedule_id", "seat_type"]).aggregate([("alerted_at", "min")])
-        seen = first.rename_columns({"alerted_at_min": "alerted_at"}).select(["schedule_id", "seat_type", "alerted_at"]).cast(batch.schema)
-    if seen is not None:
-        yield from seen.to_batches()
-
-
-def _raise_once(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if not state.exists:
-        state.update((True,))
-        yield pd.DataFrame({"schedule_id": [key[0]], "seat_type": [key[1]], "alerted_at": [min(r.alerted_at.min() for r in rows)]})
+def raise_alerts(snapshots: DataFrame, alerts_path: str) -> None:
+    """Append an alert for every schedule and seat type of these high snapshots that has none yet."""
+    first = snapshots.groupBy("schedule_id", "seat_type").agg(F.min("alerted_at").alias("alerted_at"))
+    raised = read_existing(snapshots.sparkSession, alerts_path)
+    new = first if raised is None else first.join(raised.select("schedule_id", "seat_type"), ["schedule_id", "seat_type"], "left_anti")
+    new.write.mode("append").parquet(alerts_path)
 
 
 def start_demand_alerts(stream: DataFrame, alerts_path: str, checkpoint: str, *, limit: float = HIGH_RATE, available_now: bool = False) -> StreamingQuery:
     """Append one alert per schedule and seat type to the table at ``alerts_path``.
 
     ``stream`` carries occupancy records with ``landed_at``, its files in
-    landing order. The first high snapshot raises the alert; which pairs have
-    one is kept as state in ``checkpoint``, so later high snapshots, a drop
-    below the limit, repeated deliveries and restarts change nothing. Spark's
-    file sink records each micro-batch with its files, so none counts twice.
+    landing order. The first high snapshot raises the alert. Each micro-batch
+    adds only pairs that the table lacks, so later high snapshots, a drop below
+    the limit, repeated deliveries and restarts change nothing, also if a
+    micro-batch runs again.
     """
     configure_session(stream.sparkSession)
-    first = high_snapshots(stream, limit).mapInArrow(_first_of_each, ALERT)
-    alerts = first.groupBy("schedule_id", "seat_type").applyInPandasWithState(_raise_once, ALERT, "raised boolean", "append", GroupStateTimeout.NoTimeout)
-    writer = alerts.writeStream.outputMode("append").format("parquet").option("path", alerts_path).option("checkpointLocation", checkpoint)
+    high = high_snapshots(stream, limit)
+    writer = high.writeStream.foreachBatch(lambda batch, _: raise_alerts(batch, alerts_path)).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
