@@ -312,10 +312,16 @@ def test_quality_rejects_junk(spark):
 def test_quality_learns_from_all_trusted_documents(spark, monkeypatch):
     rows = spark.range(25_000).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.lit("a few words").alias("text"))
     labels = rows.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
-    learned, fit = [], quality.fit
-    monkeypatch.setattr(quality, "fit", lambda trusted: learned.append(trusted.count()) or fit(trusted))
+    used, fit = [], quality.fit
+
+    def counted(trusted):
+        model, known = fit(trusted)
+        used.append((trusted.count(), known.count()))
+        return model, known
+
+    monkeypatch.setattr(quality, "fit", counted)
     quality.rate_quality(rows, labels)
-    assert learned == [rows.where("pmod(xxhash64(5, doc_id), 5) <> 0").count()]
+    assert used == [(25_000, 25_000)]
 
 
 def test_quality_of_tables_with_its_own_names(spark, docs, empty):
