@@ -9,7 +9,8 @@ posterior chance of being similar enough falls below a chosen miss
 probability. What is left is confirmed on the full shingle sets.
 
 Those few links hold most groups together. Where a bucket still holds texts of
-different groups, all of these are compared, so that no link is lost.
+different groups, those that share one of their rarest shingles are compared.
+Similar texts always do, so no link is lost.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatflow.llm.common import map_texts, read_table, scramble, shingle_set, written
@@ -134,21 +135,63 @@ def least_bands(similarity: float, miss: float) -> int:
     return k
 
 
-def pairs_between_groups(crowded: DataFrame, groups: DataFrame, least: int) -> DataFrame:
-    """All pairs a < b of texts from different groups that share at least so many buckets of more than three.
+def mixed_texts(crowded: DataFrame, groups: DataFrame, least: int) -> DataFrame:
+    """doc_id and group (own) of texts that share at least so many buckets of more than three with other groups.
 
     crowded (doc_id, bands) holds all texts of such buckets; groups has node
-    and component. In each bucket, those outside its largest group meet
-    everyone of another group, so a group that is whole costs nothing.
+    and component. A group that is whole costs nothing.
     """
     of = groups.select(F.col("node").alias("doc_id"), "component")
     rows = crowded.join(of, "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("own"), F.posexplode("bands").alias("band", "key"))
-    parts = rows.groupBy("band", "key", "own").agg(F.count("*").alias("n"))
-    mixed = parts.groupBy("band", "key").agg(F.max_by("own", F.struct("n", "own")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("groups"))
-    rows = written(rows.join(mixed.where("n > 3 and groups > 1").select("band", "key", "main"), ["band", "key"]))
-    outside = rows.where("own <> main").select("band", "key", F.col("doc_id").alias("x"), F.col("own").alias("_own"))
-    met = rows.join(outside, ["band", "key"]).where("own <> _own and (own = main or x < doc_id)")
-    return met.groupBy(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).agg(F.count("*").alias("n")).where(F.col("n") >= least).select("a", "b")
+    mixed = rows.groupBy("band", "key").agg(F.min("own").alias("_low"), F.max("own").alias("_high"), F.count("*").alias("n")).where("n > 3 and _low <> _high")
+    return rows.join(mixed.select("band", "key"), ["band", "key"]).groupBy("doc_id", "own").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("doc_id", "own")
+
+
+def rare_shingles(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The rarest shingles of texts (doc_id, own, text), one of which any two similar texts of different groups share.
+
+    Shingles have one order for all texts, from rare to frequent. Two texts
+    that share so many shingles as percent asks for must share one that has
+    at least as many from there on (rest) in both. How many these are depends
+    on both sizes, so a text has rows for every size class of a smaller
+    partner (larger is true), and for its own class to meet larger ones.
+    """
+
+    def shingles(texts: list[str]) -> list[list]:
+        sets = [shingle_set(text, words).astype(np.int64) for text in texts]
+        return [[len(x) for x in sets], sets]
+
+    def size_class(size: Column) -> Column:
+        return F.floor(F.log2(size) * 10)
+
+    sets = written(map_texts(texts.withColumn("version", F.xxhash64("text")), shingles, "size bigint, shingles array<bigint>").where("size > 0"))
+    rows = sets.select("doc_id", "own", "version", "size", F.explode("shingles").alias("shingle"))
+    # Those of a single group come first in the order; no pair needs them.
+    shared = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("own").alias("_low"), F.max("own").alias("_high")).where("_low <> _high")
+    order = Window.partitionBy("doc_id", "version").orderBy(F.desc("n"), F.desc("shingle"))
+    rows = rows.join(shared.select("shingle", "n"), "shingle").withColumn("rest", F.dense_rank().over(order))
+    smallest = F.greatest(F.floor(F.col("size") * percent / 100), F.lit(1))
+    rows = rows.where((100 + percent) * F.col("rest") >= percent * (F.col("size") + smallest))
+    classes = F.transform(F.sequence(size_class(smallest), size_class(F.col("size"))), lambda c: F.struct(c.alias("class"), F.lit(True).alias("larger"), F.greatest(F.floor(F.pow(F.lit(2.0), c / 10)), smallest).alias("partner")))
+    own_class = F.array(F.struct(size_class(F.col("size")).alias("class"), F.lit(False).alias("larger"), F.col("size").alias("partner")))
+    rows = rows.select("doc_id", "own", "size", "rest", "shingle", F.inline(F.concat(classes, own_class)))
+    return rows.where((100 + percent) * F.col("rest") >= percent * (F.col("size") + F.col("partner"))).drop("partner")
+
+
+def pairs_between_groups(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs a < b of texts (doc_id, own, text) from different groups (own) that may be similar; none that is gets lost.
+
+    For each shingle, those outside its largest group meet everyone of another group.
+    """
+    key = ["shingle", "class"]
+    rows = written(rare_shingles(texts, words, percent))
+    parts = rows.groupBy(*key, "own").agg(F.count("*").alias("n"))
+    mixed = parts.groupBy(*key).agg(F.max_by("own", F.struct("n", "own")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
+    rows = written(rows.join(mixed.drop("groups"), key))
+    outside = rows.where("own <> main").select(*key, F.col("doc_id").alias("x"), *(F.col(c).alias(f"_{c}") for c in ("own", "size", "rest", "larger")))
+    enough = (100 + percent) * F.least("rest", "_rest") >= percent * (F.col("size") + F.col("_size"))
+    met = rows.join(outside, key).where("own <> _own and larger <> _larger and (own = main or x < doc_id)").where(enough)
+    return met.select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).distinct()
 
 
 def prune_pairs(pairs: DataFrame, sets: DataFrame, similarity: float, miss: float) -> DataFrame:
@@ -204,7 +247,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: fl
 
     Confirming is done in rounds: first each text with its most similar
     partner, then only those pairs that lie between different groups, and last
-    all pairs between the groups that still meet in a bucket.
+    those between the groups that still meet in a bucket.
     """
     source = docs.select("doc_id", "text")
     sets = written(map_texts(source, lambda texts: signatures(texts, words), "n_shingles bigint, set_a bigint, set_b bigint, signature binary, bands array<bigint>"))
@@ -237,8 +280,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: fl
     known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
     components = connected_components(known.unionByName(more).unionByName(own))
 
-    between = written(pairs_between_groups(crowded, components, least_bands(percent / 100, miss)))
-    rest = written(prune_pairs(between, distinct_sets, percent / 100, miss))
+    mixed = written(mixed_texts(crowded, components, least_bands(percent / 100, miss)))
+    rest = written(pairs_between_groups(source.join(mixed, "doc_id"), words, percent))
     if not rest.isEmpty():
         texts = written(source.join(members_of(rest), "doc_id", "left_semi"))
         known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))

@@ -168,9 +168,25 @@ def test_groups_in_one_bucket_are_compared_in_full(spark):
     bands = [(i, [b if i != 5 or b < 4 else 1000 + b for b in range(near_dedup.BANDS)]) for i in range(8)]
     crowded = spark.createDataFrame(bands, "doc_id bigint, bands array<bigint>")
     groups = spark.createDataFrame([(i, 0) for i in (0, 1, 2, 3, 4, 6, 7)], "node bigint, component bigint")
-    pairs = {tuple(r) for r in near_dedup.pairs_between_groups(crowded, groups, 4).collect()}
+    mixed = near_dedup.mixed_texts(crowded, groups, 4)
+    assert {tuple(r) for r in mixed.collect()} == {(i, 5 if i == 5 else 0) for i in range(8)}
+    assert near_dedup.least_bands(0.8, 1e-4) == 4 and 5 not in {r.doc_id for r in near_dedup.mixed_texts(crowded, groups, 5).collect()}
+    words = [f"w{i}" for i in range(100)]
+    texts = spark.createDataFrame([(i, " ".join(words[: 90 + i])) for i in range(8)], "doc_id bigint, text string")
+    pairs = {tuple(r) for r in near_dedup.pairs_between_groups(texts.join(mixed, "doc_id"), 4, 80).collect()}
     assert pairs == {(0, 5), (1, 5), (2, 5), (3, 5), (4, 5), (5, 6), (5, 7)}
-    assert near_dedup.pairs_between_groups(crowded, groups, 5).isEmpty() and near_dedup.least_bands(0.8, 1e-4) == 4
+
+
+def test_pairs_between_groups_hold_all_links_and_few_others(spark):
+    words = [f"w{i}" for i in range(200)]
+    far = edited_copies(words, 150, 9, 5)  # 0.69 like the original, less like one another
+    near = [" ".join([*far[i].split()[: 170 + 3 * i], *(f"end{i}x{k}" for k in range(5))]) for i in range(10)]
+    texts = list(enumerate([*far, *near, near[0]]))
+    sets = [set(near_dedup.shingle_set(text, 4).tolist()) for _, text in texts]
+    links = {(a, b) for b in range(len(sets)) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    rows = spark.createDataFrame([(i, i, text) for i, text in texts] * 2, "doc_id bigint, own bigint, text string")
+    pairs = {tuple(r) for r in near_dedup.pairs_between_groups(rows, 4, 80).collect()}
+    assert len(links) > 10 and links <= pairs and len(pairs) < len(texts) * 3
 
 
 def test_pruning_keeps_expected_matches():
